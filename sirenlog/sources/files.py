@@ -1,0 +1,70 @@
+"""The few file operations that jobs need besides reading and writing tables."""
+
+import json
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from sirenlog.errors import StorageConflict
+from sirenlog.session import checkpoint_root
+
+
+class Folder:
+    """A folder on whichever Hadoop file system its path names."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/") or "/"
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def _at(self, name: str = ""):
+        return self._hadoop_path(self / name)
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the entry `name`, or else the folder itself, is there."""
+        return self._system.exists(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted entries of the subfolder `name`, or of the folder; none if it is absent."""
+        if not self.exists(name):
+            return []
+        return sorted(item.getPath().getName() for item in self._system.listStatus(self._at(name)))
+
+    def read_note(self, name: str) -> dict:
+        """The content of a small JSON file."""
+        stream = self._system.open(self._at(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, note: dict) -> None:
+        """Write a small JSON file, over an earlier one if there is one."""
+        stream = self._system.create(self._at(name), True)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+
+    def publish_note(self, name: str, note: dict) -> None:
+        """Write a new small JSON file so that it appears whole or not at all."""
+        draft = f".draft-{uuid4().hex}"
+        self.write_note(draft, note)
+        self._system.mkdirs(self._at(name).getParent())
+        if self.exists(name) or not self._system.rename(self._at(draft), self._at(name)):
+            raise StorageConflict(f"another job has already written {self / name}")
+
+    def make_temporary(self, prefix: str) -> str:
+        """Make a subfolder with a name of its own, which goes when the application ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._system.mkdirs(self._at(name))
+        self._system.deleteOnExit(self._at(name))
+        return self / name
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path on shared storage, for data that need last only as long as the application."""
+    return f"{Folder(spark, checkpoint_root(spark)).make_temporary('sirenlog')}/{name}"
