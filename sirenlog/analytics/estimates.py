@@ -70,10 +70,11 @@ def dominant_locations(normalised: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     slots = F.lit(ceil(2 * _OVERCOUNT * one_in))
     partial = (
-        normalised.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        where_computed(normalised, F.col("ubicacion").isNotNull())
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(
-            F.count("ubicacion").alias("n_rows"),
+            F.count("*").alias("n_rows"),
             F.call_function("approx_top_k_accumulate", "ubicacion", slots).alias("sketch"),
         )
     )

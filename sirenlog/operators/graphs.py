@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed, written
 
+# Bounds on the jumps that speed up `distances`: they keep their number linear in the nodes, and
+# stop them from circling a ring for ever.
+_JUMPS_THROUGH_A_NODE = 8
+_LONGEST_JUMP = 1 << 20
+
 
 def simple_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, whichever way it was given, and none from a node to itself."""
@@ -77,14 +82,41 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """One row per `node` that can be reached from a node of `starts`, with the fewest `hops`.
 
-    All starts advance together. A neighbour of the front is new unless it lies in the last two
-    levels, so earlier levels are not read again.
+    Each pass lets known distances spread over one more step, until none improves. Steps are the
+    edges and also jumps that double in length from pass to pass, so a chain of n nodes takes about
+    log n passes. Every jump is a real walk: it can only speed the search up, never change its result.
     """
-    arcs = both_ways(edges)
-    levels = [checkpointed(starts.select("node").distinct())]
-    while not levels[-1].isEmpty():
-        reached = lookup(arcs, levels[-1], ["node"], "semi").select(F.col("other").alias("node"))
-        known = reduce(DataFrame.union, levels[-2:])
-        levels.append(checkpointed(lookup(reached.distinct(), known, ["node"], "anti")))
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
+    jumps = [both_ways(edges).withColumn("length", F.lit(1))]
+    known = starts.select("node", F.lit(0).alias("hops")).distinct()
+    while True:
+        walked = lookup(reduce(DataFrame.union, jumps), known, ["node"], "inner").select(
+            F.col("other").alias("node"), (F.col("hops") + F.col("length")).alias("hops")
+        )
+        spread = written(
+            known.withColumn("before", F.col("hops"))
+            .unionByName(walked, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("before").alias("before"))
+        )
+        known = spread.drop("before")
+        if spread.where(~F.col("hops").eqNullSafe(F.col("before"))).isEmpty():
+            return known
+        jumps.append(written(_doubled(jumps[-1])))
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Two jumps in a row as one, through nodes that have few; hubs are crossed by their edges."""
+    narrow = jumps.groupBy("node").count().where(F.col("count") <= _JUMPS_THROUGH_A_NODE)
+    ends = (
+        lookup(jumps, narrow, ["node"], "semi")
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("other", "length")).alias("ends"))
+    )
+    return (
+        ends.select(F.explode("ends").alias("a"), "ends")
+        .withColumn("b", F.explode("ends"))
+        .where(F.col("a.other") != F.col("b.other"))
+        .groupBy(F.col("a.other").alias("node"), F.col("b.other").alias("other"))
+        .agg(F.min(F.col("a.length") + F.col("b.length")).alias("length"))
+        .where(F.col("length") <= _LONGEST_JUMP)
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sirenlog.functions.times import local_date, utc_stamp
 from sirenlog.functions.units import SEPARATOR, unit_list
 from sirenlog.plans import facts, features, mixed_files, report
+from sirenlog.plans.addresses import addresses_of
 from sirenlog.plans.curate import curate_stage
 from sirenlog.plans.ingest import ingest_stage
 from sirenlog.plans.normalise import normalise, normalise_stage
@@ -123,6 +124,11 @@ def classify_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.types_by_rule_table(_posts(spark, data_dir), rule_table)
 
 
+def address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's street, number, cross street and town, and a query for a map."""
+    return addresses_of(_posts(spark, data_dir))
+
+
 def latest_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post as it was last fetched."""
     return facts.latest_versions(_posts(spark, data_dir))

@@ -5,7 +5,10 @@ that several readings share get a column of their own first, so that they are co
 here looks beyond its own row, so it serves streams as well as tables.
 """
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlog.functions import places, text, units
@@ -35,20 +38,30 @@ def with_readings(posts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     * `tipo_incidente`, `ubicacion`, `unidades`: type, location and units for the standard tables.
     * `place`, `codes`, `is_dispatch`: the stricter readings on which analyses match posts.
     """
-    cleaned = with_clean_text(posts) if "text" in posts.columns else posts
+    read = with_clean_text(posts) if "text" in posts.columns else posts
+    for layer in _layers(posts.sparkSession.sparkContext, rules):
+        read = read.withColumns(layer)
+    return read
+
+
+@lru_cache(maxsize=8)
+def _layers(context: SparkContext, rules: Rules) -> tuple[dict[str, Column], ...]:
+    """The readings, in groups of which each builds on those before.
+
+    Putting them together takes hundreds of calls into the JVM of `context`, so it is done once.
+    """
     clean, core, upper = F.col("text_clean"), F.col("text_core"), F.col("core_upper")
     unit_text = F.upper(clean) if rules.units_from_dispatch_prefix else upper
-    readings = {
-        "tipo_incidente": incident_type(F.col("rule_text"), rules),
-        "ubicacion": places.location(core, rules),
-        "unidades": units.unit_list(unit_text, rules),
-        "place": places.place_key(upper, rules),
-        "codes": units.dispatched_codes(F.upper(clean), rules),
-        "is_dispatch": text.has_dispatch_prefix(clean),
-    }
     return (
-        cleaned.withColumn("text_core", text.without_dispatch_prefix(clean))
-        .withColumn("core_upper", F.upper(core))
-        .withColumn("rule_text", text.fold_accents(upper) if rules.fold_accents else upper)
-        .withColumns(readings)
+        {"text_core": text.without_dispatch_prefix(clean)},
+        {"core_upper": F.upper(core)},
+        {"rule_text": text.fold_accents(upper) if rules.fold_accents else upper},
+        {
+            "tipo_incidente": incident_type(F.col("rule_text"), rules),
+            "ubicacion": places.location(core, rules),
+            "unidades": units.unit_list(unit_text, rules),
+            "place": places.place_key(upper, rules),
+            "codes": units.dispatched_codes(F.upper(clean), rules),
+            "is_dispatch": text.has_dispatch_prefix(clean),
+        },
     )

@@ -61,7 +61,7 @@ RADIO_CODE = r"10(?:-[0-9]+){1,2}"
 LOOSE_RADIO_CODE = r"10[- ]?[0-9]+(?:[- ]?[0-9]+)?"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Rules:
     """How type, location and units are taken from a post.
 

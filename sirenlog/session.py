@@ -1,7 +1,8 @@
 """Spark sessions for the command line, and the shared folder that holds intermediate data."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,19 @@ def start_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those of `settings` for which the session has no choice of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor can reach and which outlives them.
 

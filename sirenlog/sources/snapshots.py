@@ -16,9 +16,13 @@ from sirenlog.errors import StorageConflict
 from sirenlog.operators.columns import no_rows
 from sirenlog.operators.lineage import checkpointed
 from sirenlog.parameters import require_text
+from sirenlog.session import default_settings
 from sirenlog.sources.files import Folder
 from sirenlog.sources.partitioning import Partitioning
 
+# A file takes time however small it is, so even a small change is written by many tasks.
+_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class SnapshotTable:
     """The table at `path`, as of its latest snapshot when opened; for one writer at a time.
@@ -65,7 +69,8 @@ class SnapshotTable:
         change = f"data/{uuid4().hex}"
         # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
         placed = rows.select(*self.schema.names, self.partitioning.value.alias("part"))
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder / change)
+        with default_settings(placed.sparkSession, _WRITE_IN_PARALLEL):
+            placed.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder / change)
 
         folders = {part: names for part, names in self.folders.items() if part not in replacing}
         for name in self.folder.names(change):

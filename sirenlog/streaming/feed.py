@@ -1,7 +1,6 @@
 """A folder that is read as a stream, and the running of a job over its batches."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sirenlog.parameters import require_text
+from sirenlog.session import default_settings
 
 # State grows with the posts seen, so it belongs on disk. The session's own choices come first.
 _STATE_DEFAULTS = {
@@ -50,18 +50,6 @@ class Feed:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-        with _state_defaults(stream.sparkSession):
+        # A query copies the session's settings when it starts, so they need hold only that long.
+        with default_settings(stream.sparkSession, _STATE_DEFAULTS):
             return writer.option("checkpointLocation", self.progress).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need hold only that long."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
