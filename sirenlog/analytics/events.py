@@ -16,12 +16,13 @@ _POST = ("tweet_id", "account", "second")
 def event_groups(facts: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
     """Each post's group, named after its earliest post. `facts` must have kept their `text`.
 
-    Posts are tied if they share a place or a link within `gap` seconds. Such pairs are never listed.
-    The mentions of each place and link are chained into sessions instead, each session stands in the
-    graph as its earliest post, and only a post in several sessions adds an edge.
+    Posts are tied if they share a place or a link within `gap` seconds. Such pairs are never
+    listed. The mentions of each place and link are chained into sessions instead, each session
+    stands in the graph as its earliest post, and only a post in several sessions adds an edge.
     """
     ties = F.array_append(links(F.coalesce("text", F.lit(""))), F.col("place")).alias("ties")
-    posts = checkpointed(facts.withColumn("second", F.unix_seconds("posted_at")).select(*_POST, ties))
+    timed = facts.withColumn("second", F.unix_seconds("posted_at"))
+    posts = checkpointed(timed.select(*_POST, ties))
     mentions = posts.select(
         *_POST, slot_of(F.col("second"), gap).alias("slot"), F.explode("ties").alias("tie")
     )

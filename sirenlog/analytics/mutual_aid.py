@@ -58,7 +58,7 @@ def followings(facts: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
 
 
 def _presence(facts: DataFrame, gap: int) -> DataFrame:
-    """One row per cell and account, whose `posts` hold a count for each of at most `gap` seconds."""
+    """One row per cell and account; its `posts` hold a count for each of at most `gap` seconds."""
     second, own = F.col("second"), F.col("ahead") == 0
     return (
         where_computed(placed_posts(facts), F.col("units") != "")

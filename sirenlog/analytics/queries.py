@@ -1,7 +1,7 @@
 """The analyses, ready to run on a data folder. What they store goes to a scratch folder.
 
-Each starts from the raw posts or the stored runs. Where the fact table or the merged warehouse table
-is kept up to date, pass that to the functions behind these instead.
+Each starts from the raw posts or the stored runs. Where the fact table or the merged warehouse
+table is kept up to date, pass that to the functions behind these instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sirenlog.analytics import estimates, locations, mutual_aid, units, volumes
 from sirenlog.analytics.episodes import episodes_of, peak_load
 from sirenlog.analytics.events import event_groups
+from sirenlog.folders import scratch_path
 from sirenlog.loads.warehouse import current_incidents
+from sirenlog.operators.scans import spread
 from sirenlog.plans.curate import incidents_of
 from sirenlog.plans.facts import facts_of
 from sirenlog.plans.normalise import normalise
 from sirenlog.schemas import INCIDENT_KEY
-from sirenlog.sources.files import scratch_path
 from sirenlog.sources.stages import Stage
 from sirenlog.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def _incident_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table: incidents per local day, author and type."""
-    counts = volumes.daily_counts(incidents_of(_posts(spark, data_dir)))
+    counts = volumes.daily_counts(incidents_of(spread(_posts(spark, data_dir))))
     return Stage(spark, scratch_path(spark, "dashboard")).write(counts)
 
 
@@ -134,7 +135,7 @@ def linked_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many locations each month had, alone and with all before, from stored sketches."""
-    sketches = estimates.monthly_sketches(normalise(_posts(spark, data_dir)))
+    sketches = estimates.monthly_sketches(normalise(spread(_posts(spark, data_dir))))
     stored = Stage(spark, scratch_path(spark, "sketches")).write(sketches)
     return estimates.distinct_locations(stored)
 
@@ -146,4 +147,4 @@ def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that fill a thousandth or more of the raw archive, with estimated counts."""
-    return estimates.dominant_locations(normalise(_posts(spark, data_dir)))
+    return estimates.dominant_locations(normalise(spread(_posts(spark, data_dir))))

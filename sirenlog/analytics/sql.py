@@ -48,7 +48,8 @@ calendar as (
         if(count(*) over w28 = 28, avg(n_incidents) over w28, null) as baseline_28
     from series
     window w7 as (partition by tipo_incidente order by fecha rows 6 preceding),
-        w28 as (partition by tipo_incidente order by fecha rows between 28 preceding and 1 preceding)
+        w28 as (partition by tipo_incidente order by fecha
+            rows between 28 preceding and 1 preceding)
 )
 select *, coalesce(n_incidents >= 5 and n_incidents > 3 * baseline_28, false) as surge from means"""
 

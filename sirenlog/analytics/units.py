@@ -45,7 +45,8 @@ def kinds_by_type(incidents: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """
     pieces = F.array_prepend(split_units(F.coalesce("unidades", F.lit(""))), "")
     described = describe_kind(unit_kind(F.col("piece")), rules).alias("unidad_desc")
-    total = F.sum(F.when(F.col("is_total"), F.col("n_incidents")))
+    whole_type = Window.partitionBy("tipo_incidente")
+    total = F.sum(F.when(F.col("is_total"), F.col("n_incidents"))).over(whole_type)
     return (
         incidents.groupBy("tipo_incidente", "unidades")
         .count()
@@ -54,7 +55,7 @@ def kinds_by_type(incidents: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         .agg(F.sum("count").alias("n_units"), F.max("count").alias("n_incidents"))
         .groupBy("tipo_incidente", "unidad_desc", "is_total")
         .agg(F.sum("n_units").alias("n_units"), F.sum("n_incidents").alias("n_incidents"))
-        .withColumn("share", F.col("n_incidents") / total.over(Window.partitionBy("tipo_incidente")))
+        .withColumn("share", F.col("n_incidents") / total)
         .where(~F.col("is_total"))
         .drop("is_total")
     )

@@ -86,6 +86,7 @@ OPTIONS = {
     "--progress": _needed("folder in which the stream saves its progress"),
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--max-bytes": {"type": int, "help": "most input for one batch"},
+    "--lateness": {"help": "for counts: ignore posts that are this late, such as '60 days'"},
     "--data": _needed("data folder, with one Parquet file or folder per table"),
     "--out": {"help": "store the whole result here"},
     "job": {"choices": STREAMS},
@@ -154,7 +155,8 @@ def _report(spark: SparkSession, args: Args) -> None:
 @_command("extract --base-dir --target --cap")
 def _extract(spark: SparkSession, args: Args) -> None:
     """Store the newest normalised rows, few enough for a spreadsheet."""
-    write_extract(Stage(spark, _path(args, NORMALISED.name)).read(NORMALISED), args.target, args.cap)
+    normalised = Stage(spark, _path(args, NORMALISED.name)).read(NORMALISED)
+    write_extract(normalised, args.target, args.cap)
 
 
 @_command("facts --base-dir --target --zone --rules")
@@ -209,7 +211,7 @@ def _merge_runs(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "stream job --source --format --progress --target --interval --max-bytes "
-    "--profiles --zone --rules --grain"
+    "--profiles --zone --rules --grain --lateness"
 )
 def _stream(spark: SparkSession, args: Args) -> None:
     """Run a streaming job on the files that have landed since it last ran."""

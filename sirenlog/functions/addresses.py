@@ -2,8 +2,8 @@
 
 An address is known by its shape, so no list of incident wording is needed: a route with its
 kilometre, or a street with a number or a cross street, and perhaps a town after a comma. Where a
-street's name starts is clear after a word such as CALLE or after a separator. Otherwise it is taken to
-be one word, with any articles and titles before it.
+street's name starts is clear after a word such as CALLE or after a separator. Otherwise it is taken
+to be one word, with any articles and titles before it.
 """
 
 import unicodedata

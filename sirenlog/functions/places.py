@@ -27,11 +27,10 @@ def place_key(upper_text: Column, rules: Rules = STANDARD) -> Column:
     Only whole tokens go: unit codes, radio codes, incident words, and punctuation or emoji. So
     house numbers survive, and an alarm and its reinforcements get the same key.
     """
-    noise = "|".join(
-        (unit_pattern(rules), rules.radio_code, any_of(rules.incident_words), "[^ ,A-Za-z0-9]+")
-    )
-    kept = whole_token(f"(?!(?:{noise})(?![^ ,]))[^ ,]+")
-    return F.nullif(F.concat_ws(" ", F.regexp_extract_all(upper_text, F.lit(kept), 0)), F.lit(""))
+    noise = (unit_pattern(rules), rules.radio_code, any_of(rules.incident_words), "[^ A-Za-z0-9]*+")
+    space = F.lit(" ")
+    tokens = F.concat(space, F.replace(upper_text, F.lit(","), space), space)
+    return F.nullif(F.trim(F.regexp_replace(tokens, f" (?:{'|'.join(noise)})(?= )", "")), F.lit(""))
 
 
 def radio_code(core_text: Column, rules: Rules = STANDARD) -> Column:

@@ -16,8 +16,8 @@ DISPATCH_PREFIX = f"(?s)^[Ss][Aa][Ll][Ee][Nn]?({_NOT_WORD}.*?)??{_NOT_WORD}[Aa]
 
 def instant(text: str) -> str:
     """A posting time as a UTC timestamp in whole seconds."""
-    clock = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-    return rf"""case when regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[T ]{clock}(Z|[+-]\d\d:\d\d)?')
+    form = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?"
+    return f"""case when regexp_full_match({text}, '{form}')
         then try_cast({text}[:19] as timestamp) - case when {text}[-6] in ('+', '-')
             then to_minutes(({text}[-6] || '1')::int * ({text}[-5:-4]::int * 60 + {text}[-2:]::int))
             else interval 0 minute end end"""
@@ -36,7 +36,8 @@ def cell_date(cell: str) -> str:
 
 def cell_value(cell: str) -> str:
     """A cell without padding, or null if it marks a missing value."""
-    return f"case when trim({cell}, ' ') not in ('', 'nan', 'NaN', 'NaT') then trim({cell}, ' ') end"
+    trimmed = f"trim({cell}, ' ')"
+    return f"case when {trimmed} not in ('', 'nan', 'NaN', 'NaT') then {trimmed} end"
 
 
 def upper(text: str) -> str:

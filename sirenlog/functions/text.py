@@ -14,7 +14,10 @@ _WHITE_SPACE = (
 
 # A link, and the dashes that stand in for a hyphen: en dash, em dash and minus sign.
 _LINK = r"https?://\S+"
-_DASHES = "[–—−]"
+_DASHES = "–—−"
+
+# Any ASCII white space but a single space, which needs no replacing.
+_UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
 
 # "SALE B-1 A " or "SALEN B-1 Y Q-2 A ". Word edges are spelt out because \b treats accented
 # letters differently from one Java version to the next.
@@ -32,6 +35,11 @@ def whole_token(pattern: str, separators: str = " ,") -> str:
     return f"(?<![^{separators}])(?:{pattern})(?![^{separators}])"
 
 
+def replace_if(hint: Column, text: Column, pattern: str, replacement: str) -> Column:
+    """`regexp_replace`, skipped for the rows in which the cheap test `hint` rules a match out."""
+    return F.when(hint, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
 def one_line(text: Column) -> Column:
     """`text` as the raw stage holds it: never null, without line feeds or outer white space."""
     joined = F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" "))
@@ -40,12 +48,15 @@ def one_line(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """`text` with single spaces for runs of ASCII white space, and none at its ends."""
-    return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
+    return F.trim(F.regexp_replace(text, _UNEVEN_SPACE, " "))
 
 
 def clean(text: Column) -> Column:
     """`text` without links, with plain hyphens and single spaces."""
-    return squeeze(F.regexp_replace(F.regexp_replace(text, _LINK, ""), _DASHES, "-"))
+    text = F.regexp_replace(text, _LINK, "")
+    for dash in _DASHES:
+        text = F.replace(text, F.lit(dash), F.lit("-"))
+    return squeeze(text)
 
 
 def links(text: Column) -> Column:
@@ -55,7 +66,8 @@ def links(text: Column) -> Column:
 
 def without_dispatch_prefix(clean_text: Column) -> Column:
     """What follows the opening "SALE ... A " of a reinforcement; other texts stay whole."""
-    return F.regexp_replace(clean_text, _DISPATCH_PREFIX, "")
+    may_have_one = clean_text.startswith("S") | clean_text.startswith("s")
+    return replace_if(may_have_one, clean_text, _DISPATCH_PREFIX, "")
 
 
 def has_dispatch_prefix(clean_text: Column) -> Column:

@@ -13,7 +13,9 @@ SEPARATOR = ", "
 
 def unit_pattern(rules: Rules = STANDARD) -> str:
     """A pattern for one unit code: a known kind, an optional dash and up to three digits."""
-    return any_of(rules.unit_kinds) + "-?[0-9]{1,3}"
+    # Looking ahead for the dash or digit spares most words the comparison with every kind.
+    longest = max(map(len, rules.unit_kinds), default=1)
+    return f"(?=.{{1,{longest}}}[-0-9]){any_of(rules.unit_kinds)}-?[0-9]{{1,3}}"
 
 
 def _as_typed(upper_text: Column, separators: str, rules: Rules) -> Column:

@@ -44,7 +44,7 @@ class Archive:
 
 
 def _later_fetch(rows: DataFrame) -> DataFrame:
-    """Of a post's archived and new row, at most one each, the later fetch; the archived in a tie."""
+    """The later fetch of a post's two rows, the archived and the new; the archived in a tie."""
     both = Window.partitionBy("tweet_id").orderBy(F.desc("ingest_ts"), "written_in")
     whole = both.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = rows.withColumns(

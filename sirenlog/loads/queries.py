@@ -7,14 +7,15 @@ in a scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlog.folders import scratch_path
 from sirenlog.loads import runs, sheet, warehouse
 from sirenlog.loads.archive import Archive
 from sirenlog.loads.authors import profile_history
 from sirenlog.loads.cursors import account_cursors
 from sirenlog.loads.daily_table import DailyTable
+from sirenlog.operators.scans import spread
 from sirenlog.plans.curate import curate
 from sirenlog.plans.ingest import ingest
-from sirenlog.sources.files import scratch_path
 from sirenlog.sources.runs import RunStore
 from sirenlog.sources.sheet import Sheet
 from sirenlog.sources.stages import Stage
@@ -98,7 +99,7 @@ def run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reclassify_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How types move when every run is written again by the operators' keyword table."""
     rule_table = read_table(spark, data_dir, "class_rules")
-    return runs.reclassify(_runs(spark, data_dir), rule_table, scratch_path(spark, "runs"))
+    return runs.reclassify(spread(_runs(spark, data_dir)), rule_table, scratch_path(spark, "runs"))
 
 
 def raw_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def touched_days_refresh(
     spark: SparkSession, data_dir: str, batch_from: str = "2025-06-01"
 ) -> DataFrame:
     """How each day of the daily table grows when the latest fetches are added to it."""
-    posts = read_table(spark, data_dir, "raw_posts")
+    posts = spread(read_table(spark, data_dir, "raw_posts"))
     table = DailyTable(spark, scratch_path(spark, "daily"))
     table.rebuild(posts.where(F.col("ingest_ts") < batch_from))
     return table.growth(table.refresh(posts.where(F.col("ingest_ts") >= batch_from)))

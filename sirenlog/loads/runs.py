@@ -17,7 +17,7 @@ def newest_runs(runs: DataFrame, count: int) -> list[str]:
 
 
 def latest_run(runs: DataFrame) -> DataFrame:
-    """The rows of the newest run. Its name is looked up first, so that the scan skips the others."""
+    """The rows of the newest run. Its name is looked up first, so the scan skips the others."""
     return runs.where(F.col("run_ts").isin(newest_runs(runs, 1)))
 
 

@@ -1,4 +1,4 @@
-"""What the exports and upkeep jobs return, stated in DuckDB SQL over the tables of a data folder."""
+"""What the exports and upkeep jobs return, stated in DuckDB SQL over a data folder's tables."""
 
 from sirenlog.functions import sql
 from sirenlog.plans.sql import (
@@ -53,7 +53,8 @@ group by run_ts"""
 
 RUN_CHANGES = f"""
 with aged as (
-    select *, struct_pack({INCIDENT_KEY}) as incident, dense_rank() over (order by run_ts desc) as age
+    select *, struct_pack({INCIDENT_KEY}) as incident,
+        dense_rank() over (order by run_ts desc) as age
     from curated_runs
     qualify row_number() over (partition by run_ts, {INCIDENT_KEY} order by {_GREATEST}) = 1
 )

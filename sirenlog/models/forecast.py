@@ -1,8 +1,8 @@
 """A forecast of each type's daily incidents, tested on the last days stored.
 
 A day is forecast by the median of the days that resemble it: the most recent ones, and those of the
-same season in earlier years. Weekdays are evened out first and put back afterwards. The median is the
-best guess under absolute error, and one storm among those days doesn't move it.
+same season in earlier years. Weekdays are evened out first and put back afterwards. The median is
+the best guess under absolute error, and one storm among those days doesn't move it.
 """
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,8 @@ def backtest(incidents: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
     target = F.col("target")
     distance = F.col("days_left") - target
-    in_season = (distance > SEASON_DAYS) & ((distance + SEASON_DAYS) % _YEAR_DAYS <= 2 * SEASON_DAYS)
+    near_anniversary = (distance + SEASON_DAYS) % _YEAR_DAYS <= 2 * SEASON_DAYS
+    in_season = near_anniversary & (distance > SEASON_DAYS)
     resembles = in_season | (F.col("days_left") < horizon + RECENT_DAYS)
     levels = (
         history.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))

@@ -8,7 +8,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlog.models.tokens import TokenClassifier, text_tokens
@@ -59,8 +59,12 @@ def learn_types(
         default=rules.unmatched_type,
         one_in=2000,
     )
-    hits = (F.avg((F.col(name) == F.col("truth")).cast("int")) for name in ("predicted", "by_rules"))
-    accuracies = model.apply(examples.where(F.col("split") == "test")).agg(*hits).first()
+    tested = model.apply(examples.where(F.col("split") == "test"))
+    accuracies = tested.agg(_accuracy("predicted"), _accuracy("by_rules")).first()
     log.info("accuracy on the test posts: model %s, keyword rules %s", *accuracies)
     labelled = model.apply(examples).withColumnRenamed("predicted", "tipo_incidente")
     return LearnedTypes(labelled.select("tweet_id", "split", "tipo_incidente"), *accuracies)
+
+
+def _accuracy(guess: str) -> Column:
+    return F.avg((F.col(guess) == F.col("truth")).cast("int"))

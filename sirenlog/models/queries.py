@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sirenlog.folders import scratch_path
 from sirenlog.loads.warehouse import current_incidents
 from sirenlog.models.forecast import backtest
 from sirenlog.models.incident_types import learn_types
 from sirenlog.models.reinforcements import score_episodes
 from sirenlog.models.topics import find_topics
 from sirenlog.plans.facts import facts_of
-from sirenlog.sources.files import scratch_path
 from sirenlog.sources.tables import read_table
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlog.errors import InvalidParameter
+from sirenlog.folders import Folder
 from sirenlog.functions.text import fold_accents
 from sirenlog.operators.lineage import checkpointed
-from sirenlog.sources.files import Folder
 
 # These two bound the size of a model, which every task receives, whatever it was trained on.
 MAX_TOKENS = 1 << 16
@@ -50,7 +50,7 @@ class TokenClassifier:
     ) -> "TokenClassifier":
         """Learn `truth` from `tokens`, store the model in the new folder `path`, and load it.
 
-        Examples with one label only give a model that always says so; none, one that says `default`.
+        If the examples have one label the model always gives that, and `default` if they have none.
         """
         spark = examples.sparkSession
         examples = checkpointed(examples.select("tokens", "truth"))

@@ -28,8 +28,8 @@ def find_topics(
 ) -> DataFrame:
     """Up to `topics` themes, largest first, each with its typical words and an example.
 
-    Posts are compared by their wording and radio code, without the address. Those that have no common
-    word make one further row, without words, so that every unclassified post is counted.
+    Posts are compared by their wording and radio code, without the address. Those that have no
+    common word make one further row, without words, so that every unclassified post is counted.
     """
     worded = checkpointed(_wordings(posts, rules))
     total = worded.agg(F.zeroifnull(F.sum("n_posts"))).first()[0]

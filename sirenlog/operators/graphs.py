@@ -84,7 +84,7 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     Each pass lets known distances spread over one more step, until none improves. Steps are the
     edges and also jumps that double in length from pass to pass, so a chain of n nodes takes about
-    log n passes. Every jump is a real walk: it can only speed the search up, never change its result.
+    log n passes. Every jump is a real walk, so it speeds the search up without changing its result.
     """
     jumps = [both_ways(edges).withColumn("length", F.lit(1))]
     known = starts.select("node", F.lit(0).alias("hops")).distinct()

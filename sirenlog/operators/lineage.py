@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenlog.folders import scratch_path
 from sirenlog.session import checkpoint_root
-from sirenlog.sources.files import scratch_path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

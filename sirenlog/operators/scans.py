@@ -1,0 +1,18 @@
+"""Keeping the cores busy when the input is small and each row is costly."""
+
+from pyspark.sql import DataFrame
+
+# Bounds the tasks, and so the files written, when a large cluster is given a small batch.
+_MAX_FAN_OUT = 8
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A table that was just read, dealt out to more tasks if it would leave half the cores idle.
+
+    Spark sizes a scan's tasks by bytes, and a few megabytes hold seconds' worth of text work. Input
+    that fills the cluster anyway is returned as it is, without a shuffle.
+    """
+    tasks, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if 0 < 2 * tasks <= cores:
+        return scan.repartition(min(cores, _MAX_FAN_OUT * tasks))
+    return scan

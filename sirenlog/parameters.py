@@ -1,5 +1,6 @@
 """Checks that jobs make on their parameters before they touch any data."""
 
+import posixpath
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from sirenlog.errors import InvalidParameter
@@ -12,6 +13,13 @@ def require_text(**values: object) -> None:
         raise InvalidParameter(f"missing required parameters: {', '.join(blank)}")
 
 
+def require_apart(**paths: str) -> None:
+    """Fail unless all paths are given and differ, so that no output can replace an input."""
+    require_text(**paths)
+    if len({posixpath.normpath(path) for path in paths.values()}) < len(paths):
+        raise InvalidParameter(f"{', '.join(paths)} must be different paths")
+
+
 def require_positive(**values: object) -> None:
     """Fail unless each parameter is a whole number above zero."""
     for name, value in values.items():

@@ -14,8 +14,8 @@ from sirenlog.rules import STANDARD, Rules
 def addresses_of(posts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per post id: the parts that its latest text states, and a `map_query` made of them.
 
-    Dispatchers mostly leave out their own town. The query then takes the town that the account names
-    most often, and `town_assumed` says so. A post without an address has nulls.
+    Dispatchers mostly leave out their own town. The query then takes the town that the account
+    names most often, and `town_assumed` says so. A post without an address has nulls.
     """
     fields = address_fields(F.col("address"))
     stated = checkpointed(

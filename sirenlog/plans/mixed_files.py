@@ -1,8 +1,8 @@
 """Stage files of differing layouts, handled together in one job.
 
-Each input row is a file: its `file_id`, its `header` and its lines in `cells`. What would be decided
-from a table's schema (which columns it has, what its duplicate key is) is worked out per file, as
-data. So the number of files and layouts changes nothing about the plan.
+Each input row is a file: its `file_id`, its `header` and its lines in `cells`. What would be
+decided from a table's schema (which columns it has, what its duplicate key is) is worked out per
+file, as data. So the number of files and layouts changes nothing about the plan.
 """
 
 from collections.abc import Sequence

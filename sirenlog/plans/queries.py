@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlog.folders import scratch_path
 from sirenlog.functions.times import local_date, utc_stamp
 from sirenlog.functions.units import SEPARATOR, unit_list
+from sirenlog.operators.scans import spread
 from sirenlog.plans import facts, features, mixed_files, report
 from sirenlog.plans.addresses import addresses_of
 from sirenlog.plans.curate import curate_stage
@@ -13,7 +15,6 @@ from sirenlog.plans.normalise import normalise, normalise_stage
 from sirenlog.plans.readings import with_readings, with_times
 from sirenlog.plans.run import Run
 from sirenlog.rules import ISLAND_ZONE, LEGACY
-from sirenlog.sources.files import scratch_path
 from sirenlog.sources.tables import read_table, table_path
 from sirenlog.sources.warehouse import Warehouse
 
@@ -22,6 +23,11 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_posts")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw posts, for jobs that read their texts before any shuffle."""
+    return spread(_posts(spark, data_dir))
+
+
 def _landed(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "api_pages"), table_path(data_dir, "account_profiles")
 
@@ -62,7 +68,7 @@ def numbered_incident_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_stage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100,000 most recent normalised rows, for opening in a spreadsheet."""
     out = scratch_path(spark, "extract")
-    return report.write_extract(normalise(_posts(spark, data_dir)), out).rows
+    return report.write_extract(normalise(_texts(spark, data_dir)), out).rows
 
 
 def local_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,50 +84,50 @@ def local_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's cleaned text, with and without its dispatch prefix."""
-    return with_readings(_posts(spark, data_dir)).select("tweet_id", "text_clean", "text_core")
+    return with_readings(_texts(spark, data_dir)).select("tweet_id", "text_clean", "text_core")
 
 
 def unit_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's unit list as it is written today, beside the form in older exports."""
     legacy = unit_list(F.col("core_upper"), LEGACY).alias("unidades_legacy")
-    return with_readings(_posts(spark, data_dir)).select("tweet_id", "unidades", legacy)
+    return with_readings(_texts(spark, data_dir)).select("tweet_id", "unidades", legacy)
 
 
 def unit_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per unit that a post names, saying what kind of unit it is."""
-    return features.described_units(_posts(spark, data_dir))
+    return features.described_units(_texts(spark, data_dir))
 
 
 def incident_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's incident type by the built-in keyword rules."""
-    return with_readings(_posts(spark, data_dir)).select("tweet_id", "tipo_incidente")
+    return with_readings(_texts(spark, data_dir)).select("tweet_id", "tipo_incidente")
 
 
 def incident_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's location as the standard tables show it."""
-    return with_readings(_posts(spark, data_dir)).select("tweet_id", "ubicacion")
+    return with_readings(_texts(spark, data_dir)).select("tweet_id", "ubicacion")
 
 
 def dispatched_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """All units that each row sends, also those in its dispatch prefix or between commas."""
     units = F.concat_ws(SEPARATOR, "codes").alias("units")
-    return with_readings(_posts(spark, data_dir)).select("tweet_id", units, "is_dispatch")
+    return with_readings(_texts(spark, data_dir)).select("tweet_id", units, "is_dispatch")
 
 
 def place_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's place in the form on which posts about one incident match."""
-    return with_readings(_posts(spark, data_dir)).select("tweet_id", "place")
+    return with_readings(_texts(spark, data_dir)).select("tweet_id", "place")
 
 
 def incident_types_accent_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's type when accents don't count, and whether that makes a difference."""
-    return features.types_without_accents(_posts(spark, data_dir))
+    return features.types_without_accents(_texts(spark, data_dir))
 
 
 def classify_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's type by the keyword table that operators maintain."""
     rule_table = read_table(spark, data_dir, "class_rules")
-    return features.types_by_rule_table(_posts(spark, data_dir), rule_table)
+    return features.types_by_rule_table(_texts(spark, data_dir), rule_table)
 
 
 def address_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def screen_posts(posts: DataFrame, path: str) -> Screened:
     """Store each row under `path`, in the folder `side=usable` or `side=faulty`, in one pass."""
     faults, side = F.col("faults"), F.col("side")
     tally = Tally("post faults", **{name: faults.contains(name) for name in _faults()})
-    sided = with_faults(posts).withColumn("side", F.when(faults == "", "usable").otherwise("faulty"))
+    verdict = F.when(faults == "", "usable").otherwise("faulty")
+    sided = with_faults(posts).withColumn("side", verdict)
     stored = Stage(posts.sparkSession, path).write(tally.watch(sided), partition_by=["side"])
     return Screened(
         usable=stored.where(side == "usable").select(posts.columns),

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sirenlog.folders import scratch_path
+from sirenlog.operators.scans import spread
 from sirenlog.plans.ingest import quarantine_pages
 from sirenlog.quality import pages, posts, rules
 from sirenlog.quality.sheet import reconcile_sheet
-from sirenlog.sources.files import scratch_path
 from sirenlog.sources.tables import read_table
 
 
@@ -27,13 +28,14 @@ def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that have faults, and which; the usable rows are stored apart."""
-    screened = posts.screen_posts(_posts(spark, data_dir), scratch_path(spark, "screened"))
-    return screened.faulty.select("tweet_id", "source_username", "ingest_ts", "created_at", "faults")
+    out = scratch_path(spark, "screened")
+    faulty = posts.screen_posts(spread(_posts(spark, data_dir)), out).faulty
+    return faulty.select("tweet_id", "source_username", "ingest_ts", "created_at", "faults")
 
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, what becomes of its raw rows on the way to the curated stage."""
-    return posts.reconcile_stages(_posts(spark, data_dir))
+    return posts.reconcile_stages(spread(_posts(spark, data_dir)))
 
 
 def sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

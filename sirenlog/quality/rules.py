@@ -69,7 +69,8 @@ def reviewed_types(reviews: DataFrame) -> DataFrame:
 def accuracy(posts: DataFrame, reviews: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Precision and recall of the rules per type, on the posts that people have labelled."""
     reviewed = with_readings(current_posts(posts).join(reviewed_types(reviews), "tweet_id"), rules)
-    confusion = reviewed.groupBy(F.col("tipo_incidente").alias("rule_type"), "reviewed_type").count()
+    rule_type = F.col("tipo_incidente").alias("rule_type")
+    confusion = reviewed.groupBy(rule_type, "reviewed_type").count()
     either = F.explode(F.array_distinct(F.array("rule_type", "reviewed_type")))
     by_rule = F.col("rule_type") == F.col("tipo_incidente")
     by_review = F.col("reviewed_type") == F.col("tipo_incidente")

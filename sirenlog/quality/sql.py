@@ -71,7 +71,8 @@ from (select *, unnest(losers) as overridden from posts) group by winner, overri
 REVIEWED_POSTS = f"""(
     select p.*, label from {CURRENT_POSTS} p join post_reviews using (tweet_id)
     where label is not null
-    qualify row_number() over (partition by tweet_id order by reviewed_at desc, review_id desc) = 1)"""
+    qualify row_number() over (partition by tweet_id
+        order by reviewed_at desc, review_id desc) = 1)"""
 
 RULE_ACCURACY = f"""
 with posts as {REVIEWED_POSTS},

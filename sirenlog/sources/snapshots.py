@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sirenlog.errors import StorageConflict
+from sirenlog.folders import Folder
 from sirenlog.operators.columns import no_rows
 from sirenlog.operators.lineage import checkpointed
 from sirenlog.parameters import require_text
 from sirenlog.session import default_settings
-from sirenlog.sources.files import Folder
 from sirenlog.sources.partitioning import Partitioning
 
 # A file takes time however small it is, so even a small change is written by many tasks.
 _WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# Appends leave a partition with at most this many folders.
+MAX_FOLDERS = 100
+
 
 class SnapshotTable:
     """The table at `path`, as of its latest snapshot when opened; for one writer at a time.
@@ -79,6 +82,11 @@ class SnapshotTable:
                 folders[part] = [*folders.get(part, ()), f"{change}/{name}"]
         self._publish(folders, {**self.notes, **notes})
 
+    def append(self, rows: DataFrame, **notes: object) -> None:
+        """Add `rows`. A partition that appends have left in too many pieces is joined up again."""
+        crowded = [part for part, names in self.folders.items() if len(names) >= MAX_FOLDERS]
+        self.write(self.read(crowded).union(rows.select(self.schema.names)), crowded, **notes)
+
     def merge(
         self, batch: DataFrame, fold: Callable[[DataFrame], DataFrame], **notes: object
     ) -> None:

@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from sirenlog import schemas
 from sirenlog.errors import MissingInput, StorageConflict
+from sirenlog.folders import Folder
 from sirenlog.parameters import require_text
-from sirenlog.sources.files import Folder
 
 log = logging.getLogger(__name__)
 

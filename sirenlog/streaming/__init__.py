@@ -1,5 +1,6 @@
 """Jobs that keep tables current as files land, with Structured Streaming.
 
-Posts are fetched weeks late and must still count, so no job here drops rows behind a watermark unless
-it is asked to. Every job can be stopped at any point and started again from its progress folder.
+Posts are fetched weeks late and must still count, so no job here drops rows behind a watermark
+unless it is asked to. Every job can be stopped at any point and started again from its progress
+folder.
 """

@@ -10,7 +10,9 @@ from sirenlog.streaming.feed import Feed
 from sirenlog.streaming.job import StreamJob
 
 
-def backfill(job: StreamJob, feed: Feed, history: DataFrame, arrival: Column, steps: int = 3) -> None:
+def backfill(
+    job: StreamJob, feed: Feed, history: DataFrame, arrival: Column, steps: int = 3
+) -> None:
     """Land all rows of `history` in the feed, in `steps` parts by the number `arrival`.
 
     After each part the job is started from its saved progress and runs until it has caught up. So

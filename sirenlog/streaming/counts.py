@@ -2,6 +2,9 @@
 
 Spark's state remembers which posts a count already includes. Each batch then adds only its new ones
 to the stored counts, in the periods that it touches, however far back those lie.
+
+That state grows with the posts. A job that is given a `lateness`, such as "60 days", forgets what
+lies further behind the newest post, and ignores posts that arrive later than that.
 """
 
 from dataclasses import dataclass
@@ -24,15 +27,20 @@ HOURLY = record(hour_start=INSTANT, tipo_incidente=TEXT, n_posts=LONG)
 WINDOWED = record(source_username=TEXT, window_start=INSTANT, window_end=INSTANT, n_posts=LONG)
 
 
+def _uncounted(posts: DataFrame, time: str, lateness: str | None) -> DataFrame:
+    return first_sightings(posts.withWatermark(time, lateness) if lateness else posts)
+
+
 def _add_posts(table: SnapshotTable, new_posts: DataFrame, batch: int) -> list[str]:
     """Add a batch's new posts to `n_posts`, once, and return the partitions that they lie in."""
     keys = [name for name in table.schema.names if name != "n_posts"]
-    # Spark saves a batch's state only as its rows are computed, so this comes first on a replay too.
+    # Spark saves a batch's state only as its rows are computed, so a replay must get this far too.
     gains = checkpointed(new_posts.groupBy(keys).agg(F.count("*").alias("n_posts")))
     touched = table.partitions_of(gains)
     if lacks_batch(table, batch):
         both = table.read(touched).unionByName(gains)
-        table.write(both.groupBy(keys).agg(F.sum("n_posts").alias("n_posts")), touched, batch=batch)
+        totals = both.groupBy(keys).agg(F.sum("n_posts").alias("n_posts"))
+        table.write(totals, replacing=touched, batch=batch)
     return touched
 
 
@@ -44,11 +52,12 @@ class HourlyCounts(StreamJob):
 
     rules: Rules = STANDARD
     grain: str = "month"
+    lateness: str | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = F.timestamp_seconds(slot_of(F.col("second"), HOUR) * HOUR).alias("hour_start")
-        posts = timed_posts(stream, self.rules)
-        return first_sightings(posts.select(hour, "tipo_incidente", "tweet_id"))
+        posts = timed_posts(stream, self.rules).select(hour, "tipo_incidente", "tweet_id")
+        return _uncounted(posts, "hour_start", self.lateness)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         _add_posts(self._hourly(), rows, batch)
@@ -74,18 +83,19 @@ class BurstAlerts(StreamJob):
     slide: str = "15 minutes"
     rules: Rules = STANDARD
     grain: str = "month"
+    lateness: str | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = timed_posts(stream, self.rules)
         classified = where_computed(posts, F.col("tipo_incidente") != self.rules.unmatched_type)
-        return first_sightings(
-            classified.withColumn("window", F.window("posted_at", self.length, self.slide)).select(
-                "source_username",
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                "tweet_id",
-            )
+        window = F.window("posted_at", self.length, self.slide)
+        windowed = classified.withColumn("window", window).select(
+            "source_username",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "tweet_id",
         )
+        return _uncounted(windowed, "window_end", self.lateness)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         windows = self._windowed("windows")

@@ -1,8 +1,8 @@
 """Episodes that stay current as posts arrive, in any order.
 
 Spark's own session windows either drop posts behind a watermark or give out every session again in
-each batch, and they bring all posts of a key into one task. This job works on stored tables instead,
-and touches only the episodes that a batch extends, joins or opens.
+each batch, and they bring all posts of a key into one task. This job works on stored tables
+instead, and touches only the episodes that a batch extends, joins or opens.
 """
 
 from dataclasses import dataclass
@@ -28,6 +28,11 @@ EPISODE = record(_WHERE, started_at=INSTANT, ended_at=INSTANT, n_posts=LONG)
 _KEYS = _WHERE.names
 
 
+def _longest(episodes: SnapshotTable) -> int:
+    """How many seconds the longest stored episode lasts."""
+    return episodes.notes.get("longest", 0)
+
+
 @dataclass(frozen=True)
 class LiveEpisodes(StreamJob):
     """Keep `episodes` current. `sightings` holds each post's place and time, to recount them."""
@@ -49,9 +54,9 @@ class LiveEpisodes(StreamJob):
         sightings = self._table("sightings", SIGHTING, by_instant("posted_at", self.grain))
         arrived = checkpointed(rows.distinct())
         if lacks_batch(sightings, batch):
-            sightings.write(arrived, batch=batch)
+            sightings.append(arrived, batch=batch)
 
-        changed = checkpointed(self._changed_slots(arrived, episodes.read()))
+        changed = checkpointed(self._changed_slots(arrived, self._within_reach(episodes, arrived)))
         first, last = F.col("slot") * self.gap, (F.col("slot") + 1) * self.gap - 1
         ends = F.explode(F.array(F.timestamp_seconds(first), F.timestamp_seconds(last)))
         touched = sightings.partitions_of(changed.select(ends.alias("posted_at")))
@@ -61,7 +66,9 @@ class LiveEpisodes(StreamJob):
             .agg(F.count_distinct("tweet_id").alias("n_posts"))
         )
         unchanged = self._by_slot(episodes.read(touched), "started_at", changed, "anti")
-        episodes.write(unchanged.unionByName(recounted), replacing=touched, batch=batch)
+        lasted = F.max(F.unix_seconds("ended_at") - F.unix_seconds("started_at"))
+        longest = max(changed.agg(F.zeroifnull(lasted)).first()[0], _longest(episodes))
+        episodes.write(unchanged.unionByName(recounted), touched, batch=batch, longest=longest)
 
     def result(self) -> DataFrame:
         return self._episodes().read()
@@ -69,20 +76,27 @@ class LiveEpisodes(StreamJob):
     def _episodes(self) -> SnapshotTable:
         return self._table("episodes", EPISODE, by_instant("started_at", self.grain))
 
+    def _within_reach(self, episodes: SnapshotTable, arrived: DataFrame) -> DataFrame:
+        """The episodes at the batch's places, leaving out periods too early to reach its posts."""
+        earliest_start = F.unix_seconds(F.min("posted_at")) - self.gap - _longest(episodes)
+        earliest = arrived.agg(F.timestamp_seconds(earliest_start).alias("started_at"))
+        [since] = episodes.partitions_of(earliest)
+        recent = episodes.read(period for period in episodes.folders if period >= since)
+        return lookup(recent, arrived.select(_KEYS).distinct(), _KEYS, "semi")
+
     def _changed_slots(self, arrived: DataFrame, episodes: DataFrame) -> DataFrame:
         """The new span of each episode that gains a post, once for every time slot that it covers.
 
         No slot belongs to two episodes, so sightings and replaced episodes find theirs by equality.
         """
-        earliest = arrived.agg(F.unix_seconds(F.min("posted_at"))).first()[0] or 0
-        reachable = episodes.where(F.col("ended_at") >= F.timestamp_seconds(F.lit(earliest - self.gap)))
-        stored = lookup(reachable, arrived.select(_KEYS).distinct(), _KEYS, "semi").select(
+        stored = episodes.select(
             *_KEYS,
             F.unix_seconds("started_at").alias("first_second"),
             F.unix_seconds("ended_at").alias("last_second"),
         )
         new = slot_spans(arrived.withColumn("second", F.unix_seconds("posted_at")), _KEYS, self.gap)
         start, end = F.col("session_start"), F.col("end")
+        slots = F.sequence(slot_of(start, self.gap), slot_of(end, self.gap))
         return (
             with_session_start(new.unionByName(stored, allowMissingColumns=True), _KEYS, self.gap)
             .groupBy(*_KEYS, start)
@@ -92,7 +106,7 @@ class LiveEpisodes(StreamJob):
                 *_KEYS,
                 F.timestamp_seconds(start).alias("started_at"),
                 F.timestamp_seconds(end).alias("ended_at"),
-                F.explode(F.sequence(slot_of(start, self.gap), slot_of(end, self.gap))).alias("slot"),
+                F.explode(slots).alias("slot"),
             )
         )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlog.errors import StorageConflict
-from sirenlog.sources.files import Folder
+from sirenlog.folders import Folder
 from sirenlog.sources.snapshots import SnapshotTable
 
 

@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirenlog.folders import Folder
 from sirenlog.operators.columns import no_rows
 from sirenlog.operators.dedupe import keep_least
 from sirenlog.operators.lineage import checkpointed
+from sirenlog.parameters import require_text, require_zone
 from sirenlog.plans.ingest import posts_of
 from sirenlog.plans.normalise import normalise
 from sirenlog.rules import DEFAULT_ZONE, STANDARD, Rules
 from sirenlog.schemas import CURATED, INT, LONG, PAGE, RAW, TEXT, record
-from sirenlog.sources.files import Folder
 from sirenlog.sources.landing import bad_pages, read_profiles, with_verdict
 from sirenlog.sources.partitioning import by_post_id
 from sirenlog.sources.snapshots import SnapshotTable
@@ -30,6 +31,10 @@ class _PageJob(StreamJob):
     profiles: str
     zone: str = DEFAULT_ZONE
 
+    def __post_init__(self) -> None:
+        require_text(target=self.target, profiles=self.profiles)
+        require_zone(self.zone)
+
     def _posts(self, pages: DataFrame, batch: int) -> DataFrame:
         """Set the batch's bad pages aside and return its posts, by the profiles as they are now."""
         judged = with_verdict(pages)
@@ -73,7 +78,7 @@ class NewIncidents(_PageJob):
         known = table.read(table.partitions_of(copies)).select("tweet_id")
         first = keep_least(copies, ["tweet_id"], by=["page_id", "position"])
         new = normalise(first.join(known, "tweet_id", "anti"), rules=self.rules, keep=["tweet_id"])
-        table.write(new.withColumnRenamed("text_clean", "texto"), batch=batch)
+        table.append(new.withColumnRenamed("text_clean", "texto"), batch=batch)
 
     def result(self) -> DataFrame:
         return self._incidents().read()

@@ -9,7 +9,7 @@ from sirenlog.rules import Rules
 
 
 def timed_posts(stream: DataFrame, rules: Rules) -> DataFrame:
-    """The rows that have an id and a readable time, with that time as a `second` and all readings."""
+    """The rows that have an id and a readable time, with all readings and their `second`."""
     timed = with_times(stream.where(F.col("tweet_id").isNotNull()))
     readable = where_computed(timed, F.col("posted_at").isNotNull())
     return with_readings(readable.withColumn("second", F.unix_seconds("posted_at")), rules)

@@ -7,8 +7,8 @@ its main table as it stands at the end.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlog.functions.times import read_instant
-from sirenlog.sources.files import scratch_path
+from sirenlog.folders import scratch_path
+from sirenlog.operators.scans import spread
 from sirenlog.sources.tables import read_table, table_path
 from sirenlog.streaming.backfill import backfill
 from sirenlog.streaming.board import UnitBoard
@@ -22,7 +22,7 @@ from sirenlog.streaming.pages import IngestPages, NewIncidents
 
 def _backfilled(job: StreamJob, data_dir: str, table: str, arrival: Column) -> DataFrame:
     feed = Feed(source=f"{job.target}/landing", progress=f"{job.target}/progress")
-    backfill(job, feed, read_table(job.spark, data_dir, table), arrival)
+    backfill(job, feed, spread(read_table(job.spark, data_dir, table)), arrival)
     return job.result()
 
 
@@ -31,7 +31,8 @@ def _from_pages(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def _from_posts(job: StreamJob, data_dir: str) -> DataFrame:
-    return _backfilled(job, data_dir, "raw_posts", F.unix_seconds(read_instant(F.col("ingest_ts"))))
+    fetched = F.unix_seconds(F.col("ingest_ts").try_cast("timestamp"))
+    return _backfilled(job, data_dir, "raw_posts", fetched)
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _plain(column: pa.ChunkedArray) -> tuple[str, list]:
     if pa.types.is_timestamp(column.type):
         return "timestamp", column.cast(pa.int64()).to_pylist()
     if pa.types.is_floating(column.type):
-        return "double", [value if value is None else f"{value:.12g}" for value in column.to_pylist()]
+        return "double", [None if x is None else f"{x:.12g}" for x in column.to_pylist()]
     return str(column.type), column.to_pylist()
 
 
