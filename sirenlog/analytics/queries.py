@@ -6,7 +6,7 @@ table is kept up to date, pass that to the functions behind these instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenlog.analytics import estimates, locations, mutual_aid, units, volumes
+from sirenlog.analytics import closings, estimates, locations, mutual_aid, units, volumes
 from sirenlog.analytics.episodes import episodes_of, peak_load
 from sirenlog.analytics.events import event_groups
 from sirenlog.folders import scratch_path
@@ -93,6 +93,16 @@ def peak_concurrent_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_load(episodes_of(_facts(spark, data_dir)))
 
 
+def episode_closings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How and when each episode was closed, where a closing note says so."""
+    return closings.with_closings(episodes_of(_facts(spark, data_dir)))
+
+
+def closing_outcomes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each type of incident stays open, and how often it is a false alarm."""
+    return closings.outcomes_by_type(episode_closings(spark, data_dir))
+
+
 def unit_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly calls of each unit, and its share of its account's work."""
     return units.workload(_facts(spark, data_dir))

@@ -6,6 +6,7 @@ These take the direct way, comparing all pairs and following every path, so they
 from sirenlog.functions import sql
 from sirenlog.loads.sql import MERGED_RUNS
 from sirenlog.plans.sql import FACTS, READ_POSTS, REPORT_COLUMNS
+from sirenlog.rules import CLOSING_PHRASES
 
 _MONTH = "date_trunc('month', fecha)::date"
 _LOCATION = sql.upper("ubicacion")
@@ -161,6 +162,32 @@ select account, count(*) as n_episodes, max(n_open) as peak,
     sum(date_diff('second', started_at, stretch_end))::bigint as busy_seconds
 from stretches group by account"""
 
+EPISODE_CLOSINGS = f"""
+with marked as (
+    select * exclude (place), split_part(place, ': ', 1) as opening,
+        if(opening in {CLOSING_PHRASES} and opening <> place, opening, '') as note,
+        if(note = '', place, place[length(note) + 3:]) as bare_place
+    from {_EPISODES}
+), followed as (
+    select a.*, b.note as next_note, b.started_at as next_at,
+        b.note <> '' and b.started_at <= a.ended_at + interval 1 day as closes
+    from marked a left join marked b on a.account = b.account and a.bare_place = b.bare_place
+        and b.started_at >= a.started_at and b.first_id <> a.first_id
+    where a.note = ''
+    qualify row_number() over (partition by a.first_id order by b.started_at, b.note) = 1
+)
+select first_id, account, bare_place as place, tipo_incidente, started_at,
+    if(closes, next_note, null) as outcome, if(closes, next_at, null) as closed_at,
+    date_diff('second', started_at, closed_at) as seconds_open
+from followed"""
+
+OUTCOMES_BY_TYPE = f"""
+select tipo_incidente, count(*) as n_episodes, count(outcome) as n_closed,
+    avg((outcome = 'FALSO AVISO')::int) as false_alarm_share,
+    quantile_cont(seconds_open // 60, 0.5) as median_minutes,
+    quantile_cont(seconds_open // 60, 0.9) as p90_minutes
+from ({EPISODE_CLOSINGS}) group by all"""
+
 UNIT_WORKLOAD = f"""
 select *, n_calls / sum(n_calls) over (partition by account, month) as share
 from (
@@ -256,3 +283,22 @@ mentions as (
 select r.tweet_id, first(member order by posted_at, member) as group_id, count(*) as n_posts,
     count(distinct account) as n_accounts
 from reach r join posts p on p.tweet_id = member group by all"""
+
+# The exact figures that the three estimates stand for.
+DISTINCT_LOCATIONS = f"""
+select month, count(*) as n_rows, count(distinct ubicacion) as n_locations,
+    sum(count(distinct ubicacion) filter (is_new)) over (order by month) as n_to_date
+from (
+    select {_MONTH} as month, ubicacion, month = min(month) over (partition by ubicacion) as is_new
+    from {READ_POSTS} where fecha is not null and ubicacion is not null)
+group by month"""
+
+SORTED_DELAYS = f"""
+select source_username, list(delay order by delay) as delays
+from (
+    select source_username, min(date_diff('second', posted_at, {sql.instant("ingest_ts")})) as delay
+    from {READ_POSTS} where tweet_id is not null group by source_username, tweet_id)
+where delay is not null group by all"""
+
+LOCATION_COUNTS = f"""
+select ubicacion, count(*) as n_rows from {READ_POSTS} where ubicacion is not null group by all"""

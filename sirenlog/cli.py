@@ -16,9 +16,11 @@ from sirenlog.loads.archive import Archive
 from sirenlog.loads.daily_table import DailyTable
 from sirenlog.loads.sheet import append_new_incidents, import_sheet
 from sirenlog.loads.warehouse import append_run, merge_runs, merged_table
+from sirenlog.operators.lineage import checkpointed
 from sirenlog.plans.curate import curate_stage
 from sirenlog.plans.facts import write_facts
 from sirenlog.plans.ingest import ingest_stage
+from sirenlog.plans.mixed_files import write_curated_files
 from sirenlog.plans.normalise import normalise_stage
 from sirenlog.plans.report import EXTRACT_CAP, REPORT_SIZE, report_stage, write_extract
 from sirenlog.plans.run import Run
@@ -28,6 +30,7 @@ from sirenlog.sources.landing import LAYOUTS
 from sirenlog.sources.partitioning import GRAINS
 from sirenlog.sources.runs import LATEST, RunStore
 from sirenlog.sources.sheet import Sheet
+from sirenlog.sources.spreadsheets import read_stage_files
 from sirenlog.sources.stages import CURATED, NORMALISED, RAW, Stage
 from sirenlog.sources.warehouse import Warehouse
 from sirenlog.streaming.board import UnitBoard
@@ -73,6 +76,7 @@ OPTIONS = {
     "--rows": {"type": int, "default": REPORT_SIZE, "help": "rows to show (default: %(default)s)"},
     "--cap": {"type": int, "default": EXTRACT_CAP, "help": "rows to keep (default: %(default)s)"},
     "--resume": {"action": "store_true", "help": "keep the stages that a stopped run completed"},
+    "--files": _needed("folder of old stage files"),
     "--store": _needed("folder of the stored runs"),
     "--run": {"default": LATEST, "help": "name of a run, such as 20240701T060000Z"},
     "--sheet": _needed("folder of the export sheet"),
@@ -146,6 +150,13 @@ def _curate(spark: SparkSession, args: Args) -> None:
     curate_stage(spark, _path(args, NORMALISED.name), _path(args, CURATED.name))
 
 
+@_command("curate-files --files --target")
+def _curate_files(spark: SparkSession, args: Args) -> None:
+    """Curate old stage files of any layout, CSV or Excel, into one table."""
+    files = checkpointed(read_stage_files(spark, args.files))
+    write_curated_files(files, f"{args.target}/curated", f"{args.target}/decisions")
+
+
 @_command("report --base-dir --rows")
 def _report(spark: SparkSession, args: Args) -> None:
     """Show the newest curated incidents."""

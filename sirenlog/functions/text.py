@@ -35,11 +35,6 @@ def whole_token(pattern: str, separators: str = " ,") -> str:
     return f"(?<![^{separators}])(?:{pattern})(?![^{separators}])"
 
 
-def replace_if(hint: Column, text: Column, pattern: str, replacement: str) -> Column:
-    """`regexp_replace`, skipped for the rows in which the cheap test `hint` rules a match out."""
-    return F.when(hint, F.regexp_replace(text, pattern, replacement)).otherwise(text)
-
-
 def one_line(text: Column) -> Column:
     """`text` as the raw stage holds it: never null, without line feeds or outer white space."""
     joined = F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" "))
@@ -67,7 +62,8 @@ def links(text: Column) -> Column:
 def without_dispatch_prefix(clean_text: Column) -> Column:
     """What follows the opening "SALE ... A " of a reinforcement; other texts stay whole."""
     may_have_one = clean_text.startswith("S") | clean_text.startswith("s")
-    return replace_if(may_have_one, clean_text, _DISPATCH_PREFIX, "")
+    rest = F.regexp_replace(clean_text, _DISPATCH_PREFIX, "")
+    return F.when(may_have_one, rest).otherwise(clean_text)
 
 
 def has_dispatch_prefix(clean_text: Column) -> Column:

@@ -13,8 +13,10 @@ from sirenlog.loads.archive import Archive
 from sirenlog.loads.authors import profile_history
 from sirenlog.loads.cursors import account_cursors
 from sirenlog.loads.daily_table import DailyTable
+from sirenlog.loads.polling import safe_intervals
 from sirenlog.operators.scans import spread
 from sirenlog.plans.curate import curate
+from sirenlog.plans.facts import facts_of
 from sirenlog.plans.ingest import ingest
 from sirenlog.sources.runs import RunStore
 from sirenlog.sources.sheet import Sheet
@@ -130,3 +132,8 @@ def fetch_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each account, the post id from which to fetch next and its recent failures."""
     cursors = account_cursors(*_landed(spark, data_dir))
     return Stage(spark, scratch_path(spark, "cursors")).write(cursors)
+
+
+def polling_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each account and page size, how often to fetch so that no post is missed."""
+    return safe_intervals(facts_of(read_table(spark, data_dir, "raw_posts")))

@@ -3,6 +3,7 @@
 from sirenlog.functions import sql
 from sirenlog.plans.sql import (
     CURATED_INCIDENTS,
+    FACTS,
     INCIDENT_KEY,
     JUDGED_PAGES,
     LANDED_POSTS,
@@ -130,3 +131,12 @@ select a.source_username, since_id, make_timestamp(epoch_us(good_at)) as last_go
         and (good_at is null or fetched_at > good_at)) as n_failed_since
 from (select source_username from api_pages union select source_username from account_profiles) a
 left join ids using (source_username) left join good using (source_username)"""
+
+SAFE_INTERVALS = f"""
+select account, page_size, count(*) as n_posts, min(stay) as safe_interval_s,
+    first(posted_at order by stay, posted_at) filter (stay is not null) as busiest_at
+from (
+    select *, date_diff('second', posted_at, lead(posted_at, page_size)
+        over (partition by account, page_size order by posted_at)) as stay
+    from (select account, posted_at, unnest([10, 50, 100]) as page_size from {FACTS}))
+group by all"""

@@ -43,4 +43,4 @@ def conform(rows: DataFrame, schema: StructType, **defaults: object) -> DataFram
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table of `schema` that Spark knows to be empty, so that joins with it cost nothing."""
-    return conform(spark.range(0).drop("id"), schema).limit(0)
+    return conform(spark.range(1).drop("id"), schema).limit(0)

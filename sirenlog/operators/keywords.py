@@ -1,47 +1,70 @@
-"""Matching texts against a table of keyword rules, of any length."""
+"""Matching texts against a table of keyword rules, of any length.
 
-from collections.abc import Sequence
+The table has the columns rule_id, priority, keyword and label; lower priorities go first, then
+lower ids. Keywords are literal and match in any case, also inside words. An empty one matches
+nothing. A match is a struct of the rule's `priority`, `rule_id` and `label`.
+"""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed
+from sirenlog.schemas import INT, LONG, TEXT, record
 
 # Up to this many rules are written into the query itself; longer lists are joined.
 INLINE_LIMIT = 200
 
 # A joined keyword is looked up by its start: the longest of these widths that it fills.
-_ANCHOR_WIDTHS = (8, 4, 2, 1)
+_ANCHOR_WIDTHS = (16, 8, 4, 2, 1)
 
-_MATCH = "struct<rule_id: bigint, label: string>"
+_MATCH = record(priority=INT, rule_id=LONG, label=TEXT)
 
 
 def with_first_rule(
     rows: DataFrame, text: str, rules: DataFrame, inline_limit: int = INLINE_LIMIT
 ) -> DataFrame:
-    """Add `rule`: the `rule_id` and `label` of the first rule whose keyword is in column `text`.
-
-    `rules` has the columns rule_id, priority, keyword and label; lower priorities go first, then
-    lower ids. Keywords are literal and match in any case, also inside words. An empty one matches
-    nothing. Without a match `rule` is null.
-    """
-    usable = rules.where(F.col("keyword") != "").select(
-        "priority", "rule_id", "label", F.upper("keyword").alias("keyword")
-    )
+    """Add `rule`: the first rule whose keyword is in the column `text`, or null."""
+    matched = _with_matches(rows, text, rules, inline_limit, F.coalesce, F.min)
+    return matched.withColumnRenamed("_matched", "rule")
+
+
+def with_all_rules(
+    rows: DataFrame, text: str, rules: DataFrame, inline_limit: int = INLINE_LIMIT
+) -> DataFrame:
+    """Add `rules`: all rules whose keyword is in the column `text`, in order."""
+    matched = _with_matches(rows, text, rules, inline_limit, F.array, F.collect_list)
+    in_order = F.sort_array(F.array_compact(F.coalesce("_matched", F.array())))
+    return matched.withColumn("rules", in_order).drop("_matched")
+
+
+def _with_matches(
+    rows: DataFrame,
+    text: str,
+    rules: DataFrame,
+    inline_limit: int,
+    across_columns: Callable[..., Column],
+    across_rows: Callable[[str], Column],
+) -> DataFrame:
+    usable = rules.where(F.col("keyword") != "").withColumn("keyword", F.upper("keyword"))
     upper = rows.withColumn("_upper", F.upper(text))
     first = usable.orderBy("priority", "rule_id").take(inline_limit + 1)
-    matched = _inline(upper, first) if len(first) <= inline_limit else _joined(upper, usable)
-    return matched.drop("_upper")
+    if len(first) <= inline_limit:
+        return upper.withColumn("_matched", across_columns(*_inline(first))).drop("_upper")
+    found = _joined(upper, usable).groupBy("_upper").agg(across_rows("match").alias("_matched"))
+    return lookup(upper, found, ["_upper"]).drop("_upper")
+
+
+def _inline(rules: Sequence[Row]) -> list[Column]:
+    """A column for each rule, which is null unless it matches, and a last one that always is."""
 
+    def tested(rule: Row) -> Column:
+        match = F.struct(*(F.lit(rule[name]) for name in _MATCH.names)).cast(_MATCH)
+        return F.when(F.col("_upper").contains(rule.keyword), match)
 
-def _inline(rows: DataFrame, rules: Sequence[Row]) -> DataFrame:
-    text = F.col("_upper")
-    match = F.when(text.isNull(), F.lit(None).cast(_MATCH))
-    for rule in rules:
-        outcome = F.struct(F.lit(rule.rule_id), F.lit(rule.label)).cast(_MATCH)
-        match = match.when(text.contains(rule.keyword), outcome)
-    return rows.withColumn("rule", match)
+    return [*map(tested, rules), F.lit(None).cast(_MATCH)]
 
 
 def _joined(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -49,17 +72,14 @@ def _joined(rows: DataFrame, rules: DataFrame) -> DataFrame:
     width = F.coalesce(*(F.when(F.length("keyword") >= n, n) for n in _ANCHOR_WIDTHS))
     anchored = rules.withColumn("anchor", F.left("keyword", width))
     widths = [row[0] for row in rules.select(width).distinct().collect()]
-    pieces = [F.regexp_extract_all("_upper", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in widths]
+    pieces = [F.regexp_extract_all("_upper", F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in widths]
 
     distinct = rows.select("_upper").distinct()
     texts = checkpointed(distinct.withColumn("text_id", F.monotonically_increasing_id()))
     held = texts.select("text_id", F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor"))
-    first = F.min_by(F.struct("rule_id", "label").cast(_MATCH), F.struct("priority", "rule_id"))
-    winners = (
+    return (
         held.join(anchored, "anchor")
         .join(texts, "text_id")
         .where(F.col("_upper").contains(F.col("keyword")))
-        .groupBy("text_id", "_upper")
-        .agg(first.alias("rule"))
+        .select("_upper", F.struct(*_MATCH.names).cast(_MATCH).alias("match"))
     )
-    return lookup(rows, winners.drop("text_id"), ["_upper"])

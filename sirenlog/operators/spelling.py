@@ -25,15 +25,12 @@ def one_slip_edges(
     spelling, cut = F.col(text), F.col("cut")
     characters = F.concat(F.array(F.lit("")), F.regexp_extract_all(text, F.lit("(?s)."), 0))
     remainder = F.concat(F.left(spelling, cut - 1), F.substr(spelling, cut + 1))
+    halves = [F.xxhash64(F.lit(half), *within, "remainder").alias(half) for half in ("high", "low")]
     filed = (
         spellings.select(node, text, *within, F.posexplode(characters).alias("cut", "character"))
         .where(~F.col("character").between("0", "9"))
         .withColumn("remainder", remainder)
-        .select(
-            F.col(node).alias("node"),
-            "cut",
-            *(F.xxhash64(F.lit(half), *within, "remainder").alias(half) for half in ("high", "low")),
-        )
+        .select(F.col(node).alias("node"), "cut", *halves)
     )
     whole = F.min(F.when(cut == _WHOLE, F.col("node"))).over(Window.partitionBy("high", "low"))
     cut_alike = F.min("node").over(Window.partitionBy("high", "low", "cut"))

@@ -6,6 +6,8 @@ from sirenlog.folders import scratch_path
 from sirenlog.operators.scans import spread
 from sirenlog.plans.ingest import quarantine_pages
 from sirenlog.quality import pages, posts, rules
+from sirenlog.quality.edits import edited_posts
+from sirenlog.quality.rule_table import audit_rules
 from sirenlog.quality.sheet import reconcile_sheet
 from sirenlog.sources.tables import read_table
 
@@ -33,6 +35,11 @@ def post_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return faulty.select("tweet_id", "source_username", "ingest_ts", "created_at", "faults")
 
 
+def post_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that were edited between fetches, and whether type, place or units changed."""
+    return edited_posts(_posts(spark, data_dir))
+
+
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, what becomes of its raw rows on the way to the curated stage."""
     return posts.reconcile_stages(spread(_posts(spark, data_dir)))
@@ -59,6 +66,12 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.accuracy(_posts(spark, data_dir), read_table(spark, data_dir, "post_reviews"))
 
 
+def rule_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the operators' rules decides and how well, and which rules do nothing."""
+    reviews, table = (read_table(spark, data_dir, name) for name in ("post_reviews", "class_rules"))
+    return audit_rules(_posts(spark, data_dir), reviews, table)
+
+
 def unclassified_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred best candidates for new keywords, from posts that got no type."""
     return rules.keyword_candidates(_posts(spark, data_dir))

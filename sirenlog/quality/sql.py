@@ -29,6 +29,20 @@ select tweet_id, source_username, ingest_ts, created_at, concat_ws(', ',
     if({sql.instant("ingest_ts")} < posted_at, 'fetched_early', null)) as faults
 from {READ_POSTS} where faults <> ''"""
 
+EDITED_POSTS = f"""
+with fetches as (
+    select *, count(*) over (partition by tweet_id) as total,
+        row_number() over (partition by tweet_id order by ingest_ts, text nulls first) as turn
+    from {READ_POSTS}
+)
+select tweet_id, a.ingest_ts as first_fetched, b.ingest_ts as last_fetched,
+    a.text_clean as old_text, b.text_clean as new_text, concat_ws(', ',
+        if(a.tipo_incidente <> b.tipo_incidente, 'type', null),
+        if(a.place is distinct from b.place, 'place', null),
+        if(a.codes <> b.codes, 'units', null)) as changes
+from fetches a join fetches b using (tweet_id)
+where a.turn = 1 and b.turn = b.total and a.text_clean is distinct from b.text_clean"""
+
 STAGE_COUNTS = f"""
 select source_username, count(*) as n_raw, count(*) - count(tweet_id) as n_without_id,
     count(*) - count(fecha) as n_without_date, count(distinct tweet_id) as n_by_id,
@@ -87,6 +101,25 @@ counts as (
 select *, n_agreed / nullif(n_rule, 0) as "precision", n_agreed / nullif(n_reviewed, 0) as recall
 from counts"""
 
+RULE_EFFECTS = f"""
+with matches as (
+    select rule_id, r.label = v.label as agreed,
+        first(rule_id) over (partition by p.tweet_id order by priority, rule_id) as winner
+    from {CURRENT_POSTS} p left join {REVIEWED_POSTS} v using (tweet_id)
+    join class_rules r on keyword <> '' and contains(p.core_upper, {sql.upper("keyword")})
+), defeats as (
+    select rule_id, winner as loses_to from matches where winner <> rule_id group by 1, 2
+    qualify row_number() over (partition by rule_id order by count(*) desc, winner) = 1
+)
+select rule_id, priority, keyword, label, count(winner) as n_matched,
+    count(*) filter (winner = rule_id) as n_decided,
+    count(agreed) filter (winner = rule_id) as n_reviewed,
+    count(*) filter (winner = rule_id and agreed) as n_agreed, loses_to,
+    case when n_matched = 0 then 'unmatched' when n_decided = 0 then 'shadowed' else 'active' end
+        as verdict
+from class_rules left join matches using (rule_id) left join defeats using (rule_id)
+group by rule_id, priority, keyword, label, loses_to"""
+
 UNCLASSIFIED_TERMS = rf"""
 with terms as (
     select distinct tweet_id, tipo_incidente, unnest(string_split_regex(core_upper, '\PL')) as term

@@ -56,6 +56,10 @@ UNIT_KINDS = {
 # Words that say what happened rather than where; locations leave them out.
 INCIDENT_WORDS = ("INCENDIO", "EMERGENCIA", "FORESTAL", "ESTRUCTURAL", "RESCATE")
 
+# The phrases that open a closing note, as in "CONTROLADO: INCENDIO CALLE SUR 12".
+FALSE_ALARM = "FALSO AVISO"
+CLOSING_PHRASES = ("CONTROLADO", "FIN DE LAS LABORES", "SIN LESIONADOS", FALSE_ALARM)
+
 # Radio codes such as 10-0-1: in their proper form, and as loosely as people type them.
 RADIO_CODE = r"10(?:-[0-9]+){1,2}"
 LOOSE_RADIO_CODE = r"10[- ]?[0-9]+(?:[- ]?[0-9]+)?"

@@ -64,5 +64,11 @@ CURATED = record(REPORT, texto=TEXT)
 CURATED_RUN = record(CURATED, run_ts=TEXT)
 SHEET = record(row_no=LONG, **dict.fromkeys(CURATED.names, TEXT))
 
+STAGE_FILE = record(
+    file_id=LONG, file_name=TEXT, header=ArrayType(TEXT), cells=ArrayType(ArrayType(TEXT))
+)
+REVIEW = record(review_id=LONG, tweet_id=TEXT, reviewed_at=INSTANT, label=TEXT)
+KEYWORD_RULE = record(rule_id=LONG, priority=INT, keyword=TEXT, label=TEXT)
+
 # Curated rows that agree in these columns describe the same incident.
 INCIDENT_KEY = ("fecha", "username", "ubicacion", "texto")

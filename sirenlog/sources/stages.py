@@ -7,7 +7,8 @@ since a mistyped path must not wipe somebody else's folder.
 
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -80,14 +81,20 @@ class Stage:
         schema = StructType([declared.get(field.name, field) for field in found])
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the stage with `rows`, and return them as stored."""
+    @contextmanager
+    def replacing(self) -> Iterator[None]:
+        """Count the stage as incomplete until the block, which writes it, has come to its end."""
         if self.status() is None and self._parent.names(self._name):
             raise StorageConflict(f"{self.path} holds data that isn't a stage; choose another path")
         self.record(complete=False)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, partitionBy=list(partition_by) or None)
+        yield
         self.record(complete=True)
+
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the stage with `rows`, and return them as stored."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        with self.replacing():
+            writer.parquet(self.path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
 

@@ -1,10 +1,8 @@
 """A data folder: one Parquet file or folder per table, named after the table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
 
 from sirenlog import schemas
-from sirenlog.schemas import INSTANT, INT, LONG, TEXT, record
 
 TABLES = {
     "api_pages": schemas.PAGE,
@@ -13,11 +11,9 @@ TABLES = {
     "normalised_rows": schemas.NORMALISED,
     "curated_runs": schemas.CURATED_RUN,
     "sheet_rows": schemas.SHEET,
-    "stage_files": record(
-        file_id=LONG, file_name=TEXT, header=ArrayType(TEXT), cells=ArrayType(ArrayType(TEXT))
-    ),
-    "post_reviews": record(review_id=LONG, tweet_id=TEXT, reviewed_at=INSTANT, label=TEXT),
-    "class_rules": record(rule_id=LONG, priority=INT, keyword=TEXT, label=TEXT),
+    "stage_files": schemas.STAGE_FILE,
+    "post_reviews": schemas.REVIEW,
+    "class_rules": schemas.KEYWORD_RULE,
 }
 
 
