@@ -26,12 +26,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _plain(column: pa.ChunkedArray) -> tuple[str, list]:
-    if pa.types.is_timestamp(column.type):
-        return "timestamp", column.cast(pa.int64()).to_pylist()
-    if pa.types.is_floating(column.type):
-        return "double", [None if x is None else f"{x:.12g}" for x in column.to_pylist()]
-    return str(column.type), column.to_pylist()
+def _plain(values: pa.ChunkedArray) -> tuple[str, list]:
+    if pa.types.is_timestamp(values.type):
+        return "timestamp", values.cast(pa.int64()).to_pylist()
+    if pa.types.is_floating(values.type):
+        return "double", [None if x is None else f"{x:.12g}" for x in values.to_pylist()]
+    return str(values.type), values.to_pylist()
 
 
 def _contents(table: pa.Table) -> tuple[list, Counter]:
@@ -55,3 +55,14 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 def rows_of(result: DataFrame) -> Counter:
     """The rows of a small result as a multiset of tuples."""
     return Counter(map(tuple, result.collect()))
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows that a statement gives on a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
+def column(result: DataFrame, name: str) -> list:
+    """One column of a small result in ascending order, nulls first."""
+    return [row[0] for row in result.select(name).orderBy(name).collect()]

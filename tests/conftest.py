@@ -1,8 +1,23 @@
-"""One local Spark session for all tests."""
+"""One local Spark session and the data folders that all tests share."""
 
 import pytest
+from hypothesis import Phase
+from hypothesis import settings as property_settings
 
 from sirenlog.session import start_session
+from tests.compare import supplied
+from tests.odd_tables import odd_tables
+from tests.rows import data_folder
+
+# Every example is a Spark job with many rows: draw few, the same each time, and don't shrink them.
+property_settings.register_profile(
+    "spark",
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+)
+property_settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +26,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
@@ -19,3 +35,27 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
     }
     return start_session("tests", settings)
+
+
+@pytest.fixture(scope="session")
+def supplied_dir():
+    """The supplied tables, at their middle size."""
+    return supplied("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """Small tables full of nulls, repeats and ties."""
+    return data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Tables without rows."""
+    return data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["supplied_dir", "odd_dir"])
+def data_dir(request):
+    """The supplied tables and the odd ones, in turn."""
+    return request.getfixturevalue(request.param)
