@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sirenlog.operators.graphs import connected_components, with_component
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed
+from sirenlog.operators.scans import spread
 from sirenlog.operators.spelling import one_slip_edges
 
 FIRE_TYPE_START = "Incendio"
@@ -73,7 +74,7 @@ def aliases(incidents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_incidents"))
         .withColumn("spelling", F.monotonically_increasing_id())
     )
-    slips = one_slip_edges(spellings, "spelling", "location", within=["username"])
+    slips = one_slip_edges(spread(spellings), "spelling", "location", within=["username"])
     members = with_component(spellings, "spelling", connected_components(slips))
     families = members.groupBy("component").agg(
         F.min_by("location", F.struct(-F.col("n_incidents"), "location")).alias("canonical"),

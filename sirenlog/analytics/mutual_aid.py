@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlog.analytics.episodes import placed_posts
-from sirenlog.operators.graphs import (
-    both_ways,
-    connected_components,
-    distances,
-    simple_edges,
-)
+from sirenlog.operators.graphs import both_ways, hops_from_leader, simple_edges
 from sirenlog.operators.joins import lookup
-from sirenlog.operators.lineage import checkpointed, where_computed
+from sirenlog.operators.lineage import checkpointed, where_computed, written
 from sirenlog.operators.sessions import slot_of
 from sirenlog.rules import EPISODE_GAP
 
@@ -82,20 +77,18 @@ def networks(facts: DataFrame, min_days: int = 2, gap: int = EPISODE_GAP) -> Dat
     facts = checkpointed(facts.select("account", "place", "units", "posted_at", "fecha"))
     helped = followings(facts, gap).where(F.col("n_days") >= min_days)
     pairs = helped.select("first_account", "second_account").toDF("node", "other")
-    partners = checkpointed(simple_edges(pairs))
+    partners = written(simple_edges(pairs))
 
     degrees = both_ways(partners).groupBy("node").agg(F.count("*").alias("n_partners"))
-    members = degrees.join(connected_components(partners), "node")
-    summaries = members.groupBy("component").agg(
-        F.min_by("node", F.struct(-F.col("n_partners"), "node")).alias("hub"),
-        F.count("*").alias("n_accounts"),
-    )
-    linked = checkpointed(lookup(members, summaries, ["component"]))
-    hops = distances(partners, starts=linked.where(F.col("node") == F.col("hub")))
+    bid = F.struct((-F.col("n_partners")).alias("rank"), F.col("node").alias("hub"))
+    routes = hops_from_leader(partners, degrees.withColumn("leader", bid))
+    members = routes.select("node", "leader.hub", "hops")
+    sizes = members.groupBy("hub").agg(F.count("*").alias("n_accounts"))
+    linked = lookup(members.join(degrees, "node"), sizes, ["hub"])
     return (
         facts.select("account")
         .distinct()
-        .join(linked.join(hops, "node").withColumnRenamed("node", "account"), "account", "left")
+        .join(linked.withColumnRenamed("node", "account"), "account", "left")
         .fillna({"n_partners": 0, "n_accounts": 1, "hops": 0})
         .withColumn("hub", F.coalesce("hub", "account"))
         .select("account", "hub", "n_partners", "n_accounts", "hops")

@@ -33,4 +33,4 @@ def reinforcement_risk(
 
 def unclassified_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the posts that got no type, with typical words and an example of each."""
-    return find_topics(read_table(spark, data_dir, "raw_posts"))
+    return find_topics(read_table(spark, data_dir, "raw_posts")).themes

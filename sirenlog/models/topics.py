@@ -1,4 +1,10 @@
-"""Themes among the posts that no rule classifies, as proposals for new incident types."""
+"""Themes among the posts that no rule classifies, as proposals for new incident types.
+
+Dispatchers use stock phrases, so what is clustered is the distinct wordings, each weighing as much
+as its posts.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
@@ -7,104 +13,122 @@ from pyspark.sql import functions as F
 
 from sirenlog.functions.addresses import without_addresses
 from sirenlog.models.tokens import MAX_TOKENS, text_tokens
+from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed, where_computed
 from sirenlog.operators.numbering import top
 from sirenlog.plans.facts import current_posts
 from sirenlog.plans.readings import with_readings
-from sirenlog.rules import STANDARD, Rules
+from sirenlog.rules import CLOSING_PHRASES, STANDARD, Rules
 
-# A word takes part if one in this many of the posts has it; rarer ones are mostly typos and names.
+# A token takes part if one in this many of the posts has it; rarer ones are mostly typos and names.
 _COMMON_ONE_IN = 500
 
 # A word is typical of a theme if at least this share of the theme's posts has it.
 _TYPICAL_SHARE = 0.2
 
-_COPIES_PER_POINT = 10
+# An unlucky start leaves several themes in one cluster, so the best of a few is kept.
+_STARTS = 3
+
+_MAX_COPIES = 10_000
 _WORDLESS = -1
 
 
+@dataclass(frozen=True)
+class Topics:
+    """One row per theme, largest first, and the `topic` of each unclassified post."""
+
+    themes: DataFrame
+    posts: DataFrame
+
+
 def find_topics(
-    posts: DataFrame, topics: int = 24, top_words: int = 5, rules: Rules = STANDARD
-) -> DataFrame:
-    """Up to `topics` themes, largest first, each with its typical words and an example.
+    posts: DataFrame, topics: int = 40, top_words: int = 5, rules: Rules = STANDARD
+) -> Topics:
+    """Sort the unclassified posts into up to `topics` themes, with typical words and an example.
 
-    Posts are compared by their wording and radio code, without the address. Those that have no
-    common word make one further row, without words, so that every unclassified post is counted.
+    Posts are compared by their words, without address and closing phrase, or by their radio code if
+    that is all they say. Those with neither make one further theme, so that every post has one.
     """
-    worded = checkpointed(_wordings(posts, rules))
-    total = worded.agg(F.zeroifnull(F.sum("n_posts"))).first()[0]
-    common = _common_words(worded, max(2, total // _COMMON_ONE_IN))
-    known = F.array_intersect(F.split(F.lit(" ".join(common)), " "), "words")
-    points = checkpointed(_merge_equal(worded.withColumn("words", known)))
-    clustered = checkpointed(_cluster(points, total, common, topics))
-    themes = clustered.groupBy("cluster").agg(
-        F.sum("n_posts").alias("n_posts"),
-        F.max_by("example", F.struct("n_posts", "example")).alias("example"),
-    )
-    described = themes.join(_typical_words(clustered, themes, top_words), "cluster", "left").select(
-        "n_posts",
-        (F.col("n_posts") / total).alias("share"),
-        F.concat_ws(", ", "typical").alias("typical_words"),
-        "example",
+    unclassified = checkpointed(_unclassified(posts, rules))
+    total = unclassified.count()
+    common = _common_tokens(unclassified, max(2, total // _COMMON_ONE_IN))
+    worded = _with_wording(unclassified, common)
+    wordings = worded.groupBy("words").agg(
+        F.count("*").alias("n_posts"), F.min("text_clean").alias("example")
     )
-    return top(described, "topic", [F.desc("n_posts"), F.asc("typical_words")], topics + 1)
+    clustered = checkpointed(_cluster(checkpointed(wordings), total, common, topics))
 
+    largest_first = [F.desc("n_posts"), F.asc("typical_words"), F.asc("cluster")]
+    themes = top(_describe(clustered, total, top_words), "topic", largest_first, topics + 1)
+    topic_of = clustered.join(themes, "cluster").select("words", "topic")
+    members = lookup(worded, topic_of, ["words"]).select("tweet_id", "topic")
+    return Topics(themes.drop("cluster"), members)
 
-def _wordings(posts: DataFrame, rules: Rules) -> DataFrame:
-    read = with_readings(current_posts(posts), rules)
-    unclassified = where_computed(read, F.col("tipo_incidente") == rules.unmatched_type)
-    fillers = " ".join([*StopWordsRemover.loadDefaultStopWords("spanish"), *rules.unit_kinds])
+
+def _unclassified(posts: DataFrame, rules: Rules) -> DataFrame:
+    stop_words = StopWordsRemover.loadDefaultStopWords("spanish")
+    fillers = " ".join([*stop_words, *rules.unit_kinds, *CLOSING_PHRASES]).upper()
     said = text_tokens(without_addresses(F.col("core_upper")))
-    return _merge_equal(
-        unclassified.select(
-            F.array_except(said, text_tokens(F.upper(F.lit(fillers)))).alias("words"),
-            F.lit(1).alias("n_posts"),
-            F.col("text_clean").alias("example"),
-        )
+    read = with_readings(current_posts(posts), rules)
+    return where_computed(read, F.col("tipo_incidente") == rules.unmatched_type).select(
+        "tweet_id", "text_clean", F.array_except(said, text_tokens(F.lit(fillers))).alias("tokens")
     )
 
 
-def _merge_equal(worded: DataFrame) -> DataFrame:
-    merged = F.sum("n_posts").alias("n_posts"), F.min("example").alias("example")
-    return worded.groupBy("words").agg(*merged)
+def _common_tokens(posts: DataFrame, min_posts: int) -> list[str]:
+    counts = posts.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    common = counts.where(F.col("count") >= min_posts).orderBy(F.desc("count"), "token")
+    return [row.token for row in common.take(MAX_TOKENS)]
 
 
-def _common_words(worded: DataFrame, min_posts: int) -> list[str]:
-    common = (
-        worded.withColumn("word", F.explode("words"))
-        .groupBy("word")
-        .agg(F.sum("n_posts").alias("n_with"))
-        .where(F.col("n_with") >= min_posts)
-    )
-    return [row.word for row in common.orderBy(F.desc("n_with"), "word").take(MAX_TOKENS)]
+def _with_wording(posts: DataFrame, common: list[str]) -> DataFrame:
+    """Add `words`: a post's common words, or its common radio codes if it has none."""
+    known = F.filter("tokens", lambda token: token.isin(common))
+    words = F.filter("tokens", lambda token: token.isin([*filter(str.isalpha, common)]))
+    wording = F.when(F.size("words") > 0, F.col("words")).otherwise(known)
+    return posts.withColumn("words", words).withColumn("words", F.sort_array(wording))
 
 
-def _cluster(points: DataFrame, total: int, common: list[str], topics: int) -> DataFrame:
-    """Add each point's `cluster`, by k-means in which a point weighs as much as its posts."""
-    wordless = points.where(F.size("words") == 0).withColumn("cluster", F.lit(_WORDLESS))
+def _cluster(wordings: DataFrame, total: int, common: list[str], topics: int) -> DataFrame:
+    """Add each wording's `cluster`, by weighted k-means."""
+    wordless = wordings.where(F.size("words") == 0).withColumn("cluster", F.lit(_WORDLESS))
     if not common:
         return wordless
     counter = CountVectorizerModel.from_vocabulary(common, inputCol="words", outputCol="counts")
-    counted = counter.transform(points.where(F.size("words") > 0))
+    counted = counter.transform(wordings.where(F.size("words") > 0))
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
 
     # Spark draws the first centres without regard to weights, and would spend most of them on the
-    # many rare wordings. Splitting a heavy point into lighter copies gives it its due chance.
-    copies = F.ceil(F.col("n_posts") / total * _COPIES_PER_POINT * points.count())
+    # many rare wordings. Splitting a heavy wording into lighter copies gives it its due chance.
+    copies = F.ceil(F.col("n_posts") / total * _MAX_COPIES)
     weights = F.array_repeat(F.col("n_posts") / copies, copies.cast("int"))
-    means = KMeans(k=topics, weightCol="weight", predictionCol="cluster", seed=1, tol=0.01)
-    model = means.fit(vectors.select("features", F.explode(weights).alias("weight")))
-    return model.transform(vectors).select(wordless.columns).union(wordless)
+    points = vectors.select("features", F.explode(weights).alias("weight"))
+    means = KMeans(k=topics, weightCol="weight", predictionCol="cluster", tol=0.01)
+    fitted = (means.setSeed(seed).fit(points) for seed in range(_STARTS))
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors).select(wordless.columns).union(wordless)
 
 
-def _typical_words(clustered: DataFrame, themes: DataFrame, top_words: int) -> DataFrame:
+def _describe(clustered: DataFrame, total: int, top_words: int) -> DataFrame:
+    """One row per cluster; its `example` has its commonest wording."""
+    sizes = clustered.groupBy("cluster").agg(
+        F.sum("n_posts").alias("n_posts"),
+        F.max_by("example", F.struct("n_posts", "example")).alias("example"),
+    )
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("n_with"), "word")))
-    return (
+    typical = (
         clustered.withColumn("word", F.explode("words"))
         .groupBy("cluster", "word")
         .agg(F.sum("n_posts").alias("n_with"))
-        .join(themes, "cluster")
+        .join(sizes, "cluster")
         .where(F.col("n_with") >= _TYPICAL_SHARE * F.col("n_posts"))
         .groupBy("cluster")
         .agg(F.slice(ranked["word"], 1, top_words).alias("typical"))
     )
+    return sizes.join(typical, "cluster", "left").select(
+        "cluster",
+        "n_posts",
+        (F.col("n_posts") / total).alias("share"),
+        F.concat_ws(", ", "typical").alias("typical_words"),
+        "example",
+    )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed, written
 
-# Bounds on the jumps that speed up `distances`: they keep their number linear in the nodes, and
-# stop them from circling a ring for ever.
+# Bounds on the jumps that speed up `hops_from_leader`: they keep their number linear in the nodes,
+# and stop them from circling a ring for ever.
 _JUMPS_THROUGH_A_NODE = 8
 _LONGEST_JUMP = 1 << 20
 
@@ -79,29 +79,32 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """One row per `node` that can be reached from a node of `starts`, with the fewest `hops`.
+def hops_from_leader(edges: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each `node`, the `leader` of its component and the fewest `hops` from there.
 
-    Each pass lets known distances spread over one more step, until none improves. Steps are the
-    edges and also jumps that double in length from pass to pass, so a chain of n nodes takes about
-    log n passes. Every jump is a real walk, so it speeds the search up without changing its result.
+    Each row of `candidates` is a `node` and its bid to be `leader`, and the least bid wins. Each
+    pass lets what nodes know spread over one more step, until nothing improves. Steps are the edges
+    and also jumps that double in length from pass to pass, so a chain of n nodes takes about log n
+    passes. Every jump is a real walk, so it speeds the search up without changing its result.
     """
     jumps = [both_ways(edges).withColumn("length", F.lit(1))]
-    known = starts.select("node", F.lit(0).alias("hops")).distinct()
+    known = candidates.select("node", "leader", F.lit(0).alias("hops"))
+    route = F.struct("leader", "hops")
     while True:
         walked = lookup(reduce(DataFrame.union, jumps), known, ["node"], "inner").select(
-            F.col("other").alias("node"), (F.col("hops") + F.col("length")).alias("hops")
+            F.col("other").alias("node"), "leader", (F.col("hops") + F.col("length")).alias("hops")
         )
-        spread = written(
-            known.withColumn("before", F.col("hops"))
+        routes = written(
+            known.withColumn("before", route)
             .unionByName(walked, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("before").alias("before"))
+            .agg(F.min(route).alias("best"), F.min("before").alias("before"))
         )
-        known = spread.drop("before")
-        if spread.where(~F.col("hops").eqNullSafe(F.col("before"))).isEmpty():
+        known = routes.select("node", "best.*")
+        if routes.where(~F.col("best").eqNullSafe(F.col("before"))).isEmpty():
             return known
-        jumps.append(written(_doubled(jumps[-1])))
+        if not jumps[-1].isEmpty():
+            jumps.append(written(_doubled(jumps[-1])))
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:

@@ -5,11 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_WHOLE = 0
+# Texts are compared in stretches of this many characters, so the work doesn't grow with the square
+# of their length.
+STRETCH = 128
+
+# Texts travel as 128-bit hashes, in two columns.
+_HASH = ("high", "low")
+
+_UNCUT = 0
 
 
 def one_slip_edges(
-    spellings: DataFrame, node: str, text: str, within: Sequence[str] = ()
+    spellings: DataFrame, node: str, text: str, within: Sequence[str] = (), stretch: int = STRETCH
 ) -> DataFrame:
     """Edges that connect spellings, directly or through others, just as single slips do.
 
@@ -19,20 +26,41 @@ def one_slip_edges(
     Every spelling is filed under itself and under each remainder that is left when one character
     is cut out. Spellings cut at the same position to the same remainder differ by a replacement,
     and all that leave a remainder which is a spelling itself differ from it by an insertion. Each
-    is tied to one member of its file rather than to all. A file can't outgrow the length of the
-    remainder times the alphabet, and remainders travel as 128-bit hashes.
+    is tied to one member of its file rather than to all. A file can't outgrow the length of a
+    stretch times the alphabet.
     """
-    spelling, cut = F.col(text), F.col("cut")
-    characters = F.concat(F.array(F.lit("")), F.regexp_extract_all(text, F.lit("(?s)."), 0))
-    remainder = F.concat(F.left(spelling, cut - 1), F.substr(spelling, cut + 1))
-    halves = [F.xxhash64(F.lit(half), *within, "remainder").alias(half) for half in ("high", "low")]
+    cut = F.col("cut")
+    characters = F.concat(F.array(F.lit("")), F.regexp_extract_all("stretch", F.lit("(?s)."), 0))
+    remainder = F.concat(F.left("stretch", cut - 1), F.substr("stretch", cut + 1))
     filed = (
-        spellings.select(node, text, *within, F.posexplode(characters).alias("cut", "character"))
+        _stretches(spellings, node, text, within, stretch)
+        .select("*", F.posexplode(characters).alias("cut", "character"))
         .where(~F.col("character").between("0", "9"))
-        .withColumn("remainder", remainder)
-        .select(F.col(node).alias("node"), "cut", *halves)
+        .select("node", "cut", *(F.xxhash64(half, remainder).alias(half) for half in _HASH))
     )
-    whole = F.min(F.when(cut == _WHOLE, F.col("node"))).over(Window.partitionBy("high", "low"))
-    cut_alike = F.min("node").over(Window.partitionBy("high", "low", "cut"))
+    whole = F.min(F.when(cut == _UNCUT, F.col("node"))).over(Window.partitionBy(*_HASH))
+    cut_alike = F.min("node").over(Window.partitionBy(*_HASH, "cut"))
     edges = filed.select("node", F.coalesce(whole, cut_alike).alias("other"))
     return edges.where(F.col("node") != F.col("other"))
+
+
+def _stretches(
+    spellings: DataFrame, node: str, text: str, within: Sequence[str], size: int
+) -> DataFrame:
+    """Each `stretch` of each spelling, with a hash of all that stands before and after it.
+
+    Spellings that are one slip apart differ in one stretch and agree in that hash. A stretch that
+    more text follows is also taken one character longer, to match a spelling that lacks one there.
+    """
+    length, start, width = F.length(text), F.col("start"), F.col("width")
+    widths = F.when(start + size < length, F.lit([size, size + 1])).otherwise(F.lit([size]))
+    around = [*within, F.left(text, start), F.substr(text, start + width + 1)]
+    return (
+        spellings.withColumn("start", F.explode(F.sequence(F.lit(0), length, F.lit(size))))
+        .withColumn("width", F.explode(widths))
+        .select(
+            F.col(node).alias("node"),
+            F.substr(text, start + 1, width).alias("stretch"),
+            *(F.xxhash64(F.lit(half), *around).alias(half) for half in _HASH),
+        )
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlog.functions.times import HOUR, read_instant
+from sirenlog.operators.dedupe import keep_least
 from sirenlog.operators.lineage import checkpointed, where_computed
 from sirenlog.operators.running import max_before, with_running
 from sirenlog.sources.landing import with_verdict
@@ -35,10 +36,12 @@ def missed_stretches(pages: DataFrame) -> DataFrame:
             F.array_max("times").alias("newest"),
         )
     )
+    timed, order = where_computed(spans, F.col("newest").isNotNull()), ["fetched_at", "page_id"]
+    # Of the pages that end at one time only the first can show a gap, so all copies drop out here.
     followed = with_running(
-        checkpointed(where_computed(spans, F.col("newest").isNotNull())),
+        checkpointed(keep_least(timed, ["source_username", "newest"], by=order)),
         keys=["source_username"],
-        order=["fetched_at", "page_id"],
+        order=order,
         block=F.floor(F.unix_seconds("fetched_at") / HOUR),
         gap_from=max_before(F.col("newest")),
     )

@@ -123,11 +123,20 @@ def test_topics_follow_the_wording_and_not_the_address(spark):
     wordings = ["ENJAMBRE DE ABEJAS"] * 12 + ["Árbol caído"] * 8 + ["INCENDIO"] * 5
     texts = [f"{said} - CALLE {('SUR', 'NORTE')[n % 2]} {n}" for n, said in enumerate(wordings)]
     posts = frame(spark, POST, [post(str(n), text) for n, text in enumerate([*texts, None])])
-    assert find_topics(posts, topics=2).select("topic", "n_posts", "typical_words").collect() == [
+    found = find_topics(posts, topics=2)
+    assert found.themes.select("topic", "n_posts", "typical_words").collect() == [
         (1, 12, "ABEJAS, ENJAMBRE"),
         (2, 8, "ARBOL, CAIDO"),
         (3, 1, ""),
     ]
+    topic_of = dict(found.posts.collect())
+    assert [topic_of.get(str(n)) for n in range(26)] == [1] * 12 + [2] * 8 + [None] * 5 + [3]
+
+
+def test_the_stock_phrases_of_the_supplied_posts_each_get_a_theme(spark, supplied_dir):
+    themes = column(queries.unclassified_topics(spark, supplied_dir), "typical_words")
+    phrases = {"ABEJAS, ENJAMBRE", "ARBOL, CAIDO", "ANEGADA, CALZADA", "GAS, OLOR", "SOCAVON"}
+    assert phrases <= set(themes)
 
 
 def test_every_unclassified_post_counts_towards_one_topic(spark, data_dir):

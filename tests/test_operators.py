@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from sirenlog.errors import InvalidParameter
 from sirenlog.operators.dedupe import keep_greatest, keep_least
-from sirenlog.operators.graphs import connected_components, distances
+from sirenlog.operators.graphs import connected_components, hops_from_leader
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.keywords import INLINE_LIMIT, with_all_rules, with_first_rule
 from sirenlog.operators.numbering import number_as_found, number_in_order
 from sirenlog.operators.running import max_before, min_after, sum_before, with_running
 from sirenlog.operators.sessions import slot_spans, with_session_start
-from sirenlog.operators.spelling import one_slip_edges
+from sirenlog.operators.spelling import STRETCH, one_slip_edges
 from sirenlog.schemas import KEYWORD_RULE
 from tests.compare import column, rows_of
 
@@ -108,15 +108,20 @@ def test_components_hold_exactly_the_connected_nodes(spark, edges):
     assert sorted(nodes for _, nodes in found) == sorted(map(sorted, families(edges)))
 
 
-def test_distances_are_the_shortest_however_long(spark, edges):
-    starts = [0, 1000, 2050, edges[-1][0], 7777]
+def test_hops_are_the_fewest_from_the_least_bid_however_far(spark, edges):
+    winners = [0, 1000, 2050, edges[-1][0], 7777]
+    bids = [(node, node) for node in (*winners, 150, 300, 1015, 2099)]
     graph = spark.createDataFrame(edges, EDGE)
-    found = distances(graph, spark.createDataFrame(zip(starts), ["node"]))
-    wanted = [pair for start in starts for pair in hops_from(start, edges).items()]
-    assert sorted(found.collect()) == sorted(wanted)
+    found = hops_from_leader(graph, spark.createDataFrame(bids, ["node", "leader"]))
+    assert sorted(found.collect()) == sorted(
+        (node, leader, hops)
+        for leader in winners
+        for node, hops in hops_from(leader, edges).items()
+    )
 
 
-def test_slip_edges_connect_what_comparing_all_pairs_connects(spark):
+@pytest.mark.parametrize("stretch", [1, 2, STRETCH])
+def test_slip_edges_connect_what_comparing_all_pairs_connects(spark, stretch):
     def alike(a, b):
         short, long = sorted((a, b), key=len)
         if [c for c in a if c.isdigit()] != [c for c in b if c.isdigit()]:
@@ -126,8 +131,20 @@ def test_slip_edges_connect_what_comparing_all_pairs_connects(spark):
 
     every = ["".join(letters) for size in range(6) for letters in product("ab🔥\n1", repeat=size)]
     texts = sorted({"", "a", "ab", "ba", "1a", "a1", *Random(3).sample(every, 250)})
-    found = one_slip_edges(spark.createDataFrame(zip(texts, texts), ["id", "text"]), "id", "text")
-    assert families(found.collect()) == families([p for p in combinations(texts, 2) if alike(*p)])
+    spellings = spark.createDataFrame(zip(texts, texts), ["id", "text"])
+    found = one_slip_edges(spellings, "id", "text", stretch=stretch).collect()
+    assert all(alike(*pair) for pair in found)
+    assert families(found) == families([pair for pair in combinations(texts, 2) if alike(*pair)])
+
+
+def test_a_slip_is_found_anywhere_in_a_long_text(spark):
+    text = "".join(Random(4).choices("abcñ ", k=3 * STRETCH))
+    slips = [text[:at] + "x" + text[at + lost :] for at in range(len(text) + 1) for lost in (0, 1)]
+    pairs = [(n, spelling) for n, slip in enumerate(slips) for spelling in (text, slip)]
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    spellings = spark.createDataFrame(rows, ["id", "pair", "text"])
+    found = one_slip_edges(spellings, "id", "text", within=["pair"]).collect()
+    assert families(found) == {frozenset({2 * n, 2 * n + 1}) for n in range(len(slips))}
 
 
 @pytest.mark.parametrize("inline_limit", [INLINE_LIMIT, 0], ids=["inline", "joined"])
