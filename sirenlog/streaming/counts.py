@@ -1,110 +1,93 @@
 """Live counts of distinct posts.
 
-Spark's state remembers which posts a count already includes. Each batch then adds only its new ones
-to the stored counts, in the periods that it touches, however far back those lie.
+Spark's state holds the counts and remembers which posts they include. A batch gives out only the
+counts that it changes, however far back those lie, and they replace their stored rows.
 
 That state grows with the posts. A job that is given a `lateness`, such as "60 days", forgets what
 lies further behind the newest post, and ignores posts that arrive later than that.
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sirenlog.functions.times import HOUR
-from sirenlog.operators.lineage import checkpointed, where_computed
+from sirenlog.operators.lineage import where_computed
 from sirenlog.operators.sessions import slot_of
 from sirenlog.rules import STANDARD, Rules
 from sirenlog.schemas import INSTANT, LONG, POST, TEXT, record
 from sirenlog.sources.partitioning import by_instant
 from sirenlog.sources.snapshots import SnapshotTable
 from sirenlog.streaming.job import StreamJob
-from sirenlog.streaming.once import first_sightings, lacks_batch
+from sirenlog.streaming.once import thin_out_copies
 from sirenlog.streaming.posts import timed_posts
 
-HOURLY = record(hour_start=INSTANT, tipo_incidente=TEXT, n_posts=LONG)
-WINDOWED = record(source_username=TEXT, window_start=INSTANT, window_end=INSTANT, n_posts=LONG)
-
-
-def _uncounted(posts: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    return first_sightings(posts.withWatermark(time, lateness) if lateness else posts)
-
-
-def _add_posts(table: SnapshotTable, new_posts: DataFrame, batch: int) -> list[str]:
-    """Add a batch's new posts to `n_posts`, once, and return the partitions that they lie in."""
-    keys = [name for name in table.schema.names if name != "n_posts"]
-    # Spark saves a batch's state only as its rows are computed, so a replay must get this far too.
-    gains = checkpointed(new_posts.groupBy(keys).agg(F.count("*").alias("n_posts")))
-    touched = table.partitions_of(gains)
-    if lacks_batch(table, batch):
-        both = table.read(touched).unionByName(gains)
-        totals = both.groupBy(keys).agg(F.sum("n_posts").alias("n_posts"))
-        table.write(totals, replacing=touched, batch=batch)
-    return touched
-
 
 @dataclass(frozen=True)
-class HourlyCounts(StreamJob):
-    """Keep the number of distinct posts per UTC hour and incident type in `hourly`."""
+class _PostCounts(StreamJob):
+    """Keeps the table `name` with `n_posts` for each `key`, whose column `time` dates it."""
 
     reads = POST
+    name: ClassVar[str]
+    key: ClassVar[StructType]
+    time: ClassVar[str]
 
     rules: Rules = STANDARD
     grain: str = "month"
     lateness: str | None = None
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = F.timestamp_seconds(slot_of(F.col("second"), HOUR) * HOUR).alias("hour_start")
-        posts = timed_posts(stream, self.rules).select(hour, "tipo_incidente", "tweet_id")
-        return _uncounted(posts, "hour_start", self.lateness)
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        _add_posts(self._hourly(), rows, batch)
+        # A count only ever grows, so keeping the greater makes a replay harmless.
+        greater = F.max("n_posts").alias("n_posts")
+        self._counts().merge(rows, lambda both: both.groupBy(self.key.names).agg(greater))
 
     def result(self) -> DataFrame:
-        return self._hourly().read()
+        return self._counts().read()
+
+    def _count(self, posts: DataFrame) -> DataFrame:
+        sightings = thin_out_copies(posts.select(*self.key.names, "tweet_id"))
+        if self.lateness:
+            sightings = sightings.withWatermark(self.time, self.lateness)
+        return sightings.dropDuplicates().groupBy(self.key.names).agg(F.count("*").alias("n_posts"))
 
-    def _hourly(self) -> SnapshotTable:
-        return self._table("hourly", HOURLY, by_instant("hour_start", self.grain))
+    def _counts(self) -> SnapshotTable:
+        schema = record(self.key, n_posts=LONG)
+        return self._table(self.name, schema, by_instant(self.time, self.grain))
 
 
 @dataclass(frozen=True)
-class BurstAlerts(StreamJob):
-    """Keep one row in `alerts` per account and sliding window with `threshold` classified posts.
+class HourlyCounts(_PostCounts):
+    """Keep the number of distinct posts per UTC hour and incident type in `hourly`."""
 
-    `windows` holds the counts of all windows, since a late post may yet lift any of them.
-    """
+    name = "hourly"
+    key = record(hour_start=INSTANT, tipo_incidente=TEXT)
+    time = "hour_start"
 
-    reads = POST
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        hour = F.timestamp_seconds(slot_of(F.col("second"), HOUR) * HOUR)
+        return self._count(timed_posts(stream, self.rules).withColumn("hour_start", hour))
+
+
+@dataclass(frozen=True)
+class BurstAlerts(_PostCounts):
+    """Keep one row in `alerts` per account and sliding window with `threshold` classified posts."""
+
+    name = "alerts"
+    key = record(source_username=TEXT, window_start=INSTANT, window_end=INSTANT)
+    time = "window_end"
 
     threshold: int = 5
     length: str = "60 minutes"
     slide: str = "15 minutes"
-    rules: Rules = STANDARD
-    grain: str = "month"
-    lateness: str | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = timed_posts(stream, self.rules)
-        classified = where_computed(posts, F.col("tipo_incidente") != self.rules.unmatched_type)
-        window = F.window("posted_at", self.length, self.slide)
-        windowed = classified.withColumn("window", window).select(
-            "source_username",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "tweet_id",
+        windowed = (
+            where_computed(posts, F.col("tipo_incidente") != self.rules.unmatched_type)
+            .withColumn("window", F.window("posted_at", self.length, self.slide))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
-        return _uncounted(windowed, "window_end", self.lateness)
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        windows = self._windowed("windows")
-        touched = _add_posts(windows, rows, batch)
-        bursts = windows.read(touched).where(F.col("n_posts") >= self.threshold)
-        self._windowed("alerts").write(bursts, replacing=touched)
-
-    def result(self) -> DataFrame:
-        return self._windowed("alerts").read()
-
-    def _windowed(self, name: str) -> SnapshotTable:
-        return self._table(name, WINDOWED, by_instant("window_start", self.grain))
+        return self._count(windowed).where(F.col("n_posts") >= self.threshold)

@@ -15,7 +15,7 @@ from sirenlog.sources.partitioning import by_date
 from sirenlog.sources.sheet import Sheet
 from sirenlog.sources.snapshots import SnapshotTable
 from sirenlog.streaming.job import StreamJob
-from sirenlog.streaming.once import first_sightings
+from sirenlog.streaming.once import thin_out_copies
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,10 @@ class SheetFeed(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         cells = [as_cell(F.col(name)).alias(name) for name in ("fecha", "username", "text_clean")]
-        return first_sightings(with_clean_text(with_times(stream, self.zone)).select(cells))
+        contents = thin_out_copies(with_clean_text(with_times(stream, self.zone)).select(cells))
+        # The state holds a digest of each incident rather than its text.
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+        return contents.withColumn("digest", digest).dropDuplicates(["digest"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         sheet, label = self._sheet(), f"batch{batch}"

@@ -3,11 +3,14 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sirenlog.errors import StorageConflict
+from sirenlog.folders import Folder
 from sirenlog.parameters import require_text
 from sirenlog.sources.partitioning import Partitioning
 from sirenlog.sources.snapshots import SnapshotTable
@@ -28,7 +31,9 @@ class StreamJob(ABC):
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start the job, from where the feed's progress folder says that it left off."""
-        return feed.start(self.prepare(feed.read(self.spark, self.reads)), self.store)
+        stream = self.prepare(feed.read(self.spark, self.reads))
+        self._pair_with(feed.progress)
+        return feed.start(stream, self.store)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, with any state that Spark keeps."""
@@ -42,5 +47,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def _pair_with(self, progress: str) -> None:
+        """Fail unless the target and `progress` are both new to this job, or were started together.
+
+        Batch numbers mean something only within one progress folder. With another, the job would
+        take new batches for stored ones, or never see the files that were read before.
+        """
+        name = f"_{type(self).__name__}.json"
+        folders = [Folder(self.spark, path) for path in (self.target, progress)]
+        marks = [folder.read_note(name) if folder.exists(name) else None for folder in folders]
+        if marks[0] != marks[1]:
+            raise StorageConflict(f"{self.target} and {progress} were not started together")
+        if marks[0] is None:
+            mark = {"pair": uuid4().hex}
+            for folder in folders:
+                folder.write_note(name, mark)
+
     def _table(self, name: str, schema: StructType, partitioning: Partitioning) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.target}/{name}", schema, partitioning)

@@ -1,27 +1,27 @@
 """What streams use to count each row once and to store each batch once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sirenlog.errors import StorageConflict
 from sirenlog.folders import Folder
 from sirenlog.sources.snapshots import SnapshotTable
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of `stream`, in the batch that first brings it.
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """`stream` without the copies that lie close together in one task; other copies stay.
 
-    `dropDuplicates` would send every copy of a row to one task. This is an aggregation, so copies
-    are merged before the shuffle. All rows of a batch share one `current_timestamp`, and a row is
-    new as long as only one batch has stamped it.
+    On a stream, `dropDuplicates` shuffles its rows as they are, and all copies of a row end up in
+    one task. After this, only one copy per Arrow batch of some thousand rows gets that far.
     """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
 
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
@@ -33,10 +33,4 @@ def append_batch(rows: DataFrame, path: str, batch: int) -> None:
 
 def lacks_batch(table: SnapshotTable, batch: int) -> bool:
     """Whether a table whose changes note their `batch` has yet to take this one."""
-    last = table.notes.get("batch", -1)
-    if last not in (batch - 1, batch):
-        raise StorageConflict(
-            f"{table.folder.path} has taken {last + 1} batches and can't take number {batch + 1}; "
-            "a table and a progress folder must be started together"
-        )
-    return last < batch
+    return table.notes.get("batch", -1) < batch

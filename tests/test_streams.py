@@ -1,10 +1,12 @@
 """Streams that are stopped in the middle of a batch, and posts that come late."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sirenlog.errors import StorageConflict
 from sirenlog.functions.times import DAY, HOUR
 from sirenlog.schemas import CURATED_RUN, PAGE, POST, PROFILE
 from sirenlog.streaming.board import UnitBoard
@@ -12,8 +14,9 @@ from sirenlog.streaming.counts import BurstAlerts, HourlyCounts
 from sirenlog.streaming.episodes import LiveEpisodes
 from sirenlog.streaming.exports import SheetFeed, WarehouseFeed
 from sirenlog.streaming.feed import Feed
+from sirenlog.streaming.once import thin_out_copies
 from sirenlog.streaming.pages import IngestPages, NewIncidents
-from tests.compare import column
+from tests.compare import column, rows_of
 from tests.rows import body, files_under, frame, incident, page, post, save
 from tests.stops import Stopped, stopped_at_publishing
 
@@ -80,11 +83,37 @@ def test_a_replayed_batch_is_neither_doubled_nor_forgotten(spark, tmp_path, kind
         assert column(spark.read.parquet(f"{tmp_path}/quarantine"), "page_id") == [-3, -2, -1]
 
 
-@pytest.mark.parametrize(("kind", "done"), [(BurstAlerts, 1), (LiveEpisodes, 1), (NewIncidents, 0)])
-def test_a_batch_that_reached_only_some_tables_is_completed(spark, tmp_path, kind, done):
+@pytest.mark.parametrize(("kind", "done"), [(BurstAlerts, 0), (LiveEpisodes, 1), (NewIncidents, 0)])
+def test_a_batch_that_was_only_partly_stored_is_completed(spark, tmp_path, kind, done):
     assert_survives(make_job(spark, kind, tmp_path), stopped_at_publishing(after=done))
 
 
+def test_a_target_is_refused_with_any_progress_but_its_own(spark, tmp_path):
+    job = make_job(spark, IngestPages, tmp_path)
+    catch_up(job, page(1, body(post("1"))))
+    landing = f"{tmp_path}/landing"
+    with pytest.raises(StorageConflict):
+        job.start(Feed(landing, f"{tmp_path}/new progress"))
+    with pytest.raises(StorageConflict):
+        replace(job, target=f"{tmp_path}/new target").start(Feed(landing, f"{tmp_path}/progress"))
+
+
+def test_a_running_job_works_off_a_backlog_in_bounded_batches(spark, tmp_path):
+    job = make_job(spark, IngestPages, tmp_path)
+    for number in range(3):
+        save(tmp_path / f"landing/{number}.parquet", PAGE, [page(number, body(post("1")))])
+    feed = Feed(f"{tmp_path}/landing", f"{tmp_path}/progress", interval="1 second", max_bytes=1)
+    query = job.start(feed)
+    query.processAllAvailable()
+    query.stop()
+    assert column(spark.read.parquet(f"{tmp_path}/raw"), "batch") == [0, 1, 2]
+
+
+def test_copies_are_thinned_out_within_each_task(spark):
+    rows = spark.range(0, 9000, numPartitions=2).selectExpr("nullif(id % 2, 0) a", "'x' b")
+    assert rows_of(thin_out_copies(rows)) == {(None, "x"): 2, (1, "x"): 2}
+
+
 def test_a_post_stays_as_it_first_landed_and_a_restart_adds_nothing(spark, tmp_path):
     job = make_job(spark, NewIncidents, tmp_path)
     unreadable = post("1", "sin hora", created_at="ayer")
