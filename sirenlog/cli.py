@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
@@ -14,8 +15,10 @@ from sirenlog.catalogue import QUERIES
 from sirenlog.errors import SirenlogError
 from sirenlog.loads.archive import Archive
 from sirenlog.loads.daily_table import DailyTable
+from sirenlog.loads.runs import reclassify
 from sirenlog.loads.sheet import append_new_incidents, import_sheet
 from sirenlog.loads.warehouse import append_run, merge_runs, merged_table
+from sirenlog.models.incident_types import label_posts, learn_types
 from sirenlog.operators.lineage import checkpointed
 from sirenlog.plans.curate import curate_stage
 from sirenlog.plans.facts import write_facts
@@ -24,11 +27,12 @@ from sirenlog.plans.mixed_files import write_curated_files
 from sirenlog.plans.normalise import normalise_stage
 from sirenlog.plans.report import EXTRACT_CAP, REPORT_SIZE, report_stage, write_extract
 from sirenlog.plans.run import Run
+from sirenlog.quality.posts import screen_posts
 from sirenlog.rules import DEFAULT_ZONE, STANDARD, Rules
 from sirenlog.session import start_session
 from sirenlog.sources.landing import LAYOUTS
 from sirenlog.sources.partitioning import GRAINS
-from sirenlog.sources.runs import LATEST, RunStore
+from sirenlog.sources.runs import RunStore
 from sirenlog.sources.sheet import Sheet
 from sirenlog.sources.spreadsheets import read_stage_files
 from sirenlog.sources.stages import CURATED, NORMALISED, RAW, Stage
@@ -78,7 +82,10 @@ OPTIONS = {
     "--resume": {"action": "store_true", "help": "keep the stages that a stopped run completed"},
     "--files": _needed("folder of old stage files"),
     "--store": _needed("folder of the stored runs"),
-    "--run": {"default": LATEST, "help": "name of a run, such as 20240701T060000Z"},
+    "--run": {"help": "name of a run, such as 20240701T060000Z"},
+    "--keywords": _needed("Parquet table of keyword rules"),
+    "--reviews": _needed("Parquet table of the types that people gave to posts"),
+    "--model": _needed("folder of the model, a new one for each training"),
     "--sheet": _needed("folder of the export sheet"),
     "--new-only": {"action": "store_true", "help": "skip the incidents that the sheet holds"},
     "--target": _needed("where the job keeps its result"),
@@ -176,6 +183,24 @@ def _facts(spark: SparkSession, args: Args) -> None:
     write_facts(_raw(spark, args), args.target, args.zone, args.rules)
 
 
+@_command("screen --base-dir --target")
+def _screen(spark: SparkSession, args: Args) -> None:
+    """Split the raw stage into usable rows and faulty ones."""
+    screen_posts(_raw(spark, args), args.target)
+
+
+@_command("learn-types --base-dir --reviews --model")
+def _learn_types(spark: SparkSession, args: Args) -> None:
+    """Learn incident types from the posts of the raw stage that people have labelled."""
+    learn_types(_raw(spark, args), spark.read.parquet(args.reviews), args.model)
+
+
+@_command("label --base-dir --model --target")
+def _label(spark: SparkSession, args: Args) -> None:
+    """Give each row of the raw stage its type by a learned model."""
+    Stage(spark, args.target).write(label_posts(_raw(spark, args), args.model))
+
+
 @_command("archive --base-dir --target")
 def _archive(spark: SparkSession, args: Args) -> None:
     """Merge the raw stage into the archive of posts."""
@@ -190,8 +215,15 @@ def _refresh_days(spark: SparkSession, args: Args) -> None:
 
 @_command("publish --base-dir --store --run")
 def _publish(spark: SparkSession, args: Args) -> None:
-    """Keep the curated stage as a named run."""
-    RunStore(spark, args.store).publish(_curated(spark, args), args.run)
+    """Keep the curated stage as a run, by default named after the present time."""
+    run = args.run or time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    RunStore(spark, args.store).publish(_curated(spark, args), run)
+
+
+@_command("reclassify --store --keywords --target")
+def _reclassify(spark: SparkSession, args: Args) -> None:
+    """Write all stored runs to a new store, with their types by a table of keyword rules."""
+    reclassify(RunStore(spark, args.store).read(), spark.read.parquet(args.keywords), args.target)
 
 
 @_command("export-sheet --base-dir --sheet --new-only")

@@ -1,6 +1,9 @@
 """Failures that a person running a job can act on."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
 
 
 class SirenlogError(Exception):
@@ -20,7 +23,7 @@ class MissingColumns(SirenlogError, ValueError):
 
 
 class MissingInput(SirenlogError):
-    """A stage, run or landing folder is absent, or was never written to the end."""
+    """A table, stage, run or landing folder is absent, or was never written to the end."""
 
 
 class StorageConflict(SirenlogError):
@@ -33,3 +36,14 @@ class StepFailed(SirenlogError):
     def __init__(self, step: str, cause: Exception):
         super().__init__(f"the {step} step failed: {cause}")
         self.step = step
+
+
+@contextmanager
+def if_absent(message: str) -> Iterator[None]:
+    """Raise `MissingInput` with `message` if the block tries to read a path that isn't there."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInput(message) from None
+        raise

@@ -47,7 +47,7 @@ def learn_types(
         with_readings(joined, rules).select(
             "tweet_id",
             split.alias("split"),
-            text_tokens(F.col("core_upper")).alias("tokens"),
+            _tokens(),
             F.col("reviewed_type").alias("truth"),
             F.col("tipo_incidente").alias("by_rules"),
         )
@@ -66,5 +66,16 @@ def learn_types(
     return LearnedTypes(labelled.select("tweet_id", "split", "tipo_incidente"), *accuracies)
 
 
+def label_posts(posts: DataFrame, model_path: str) -> DataFrame:
+    """Each raw row's type by a model that `learn_types` has stored."""
+    tokens = with_readings(posts).select("tweet_id", _tokens())
+    labelled = TokenClassifier(posts.sparkSession, model_path).apply(tokens)
+    return labelled.select("tweet_id", F.col("predicted").alias("tipo_incidente"))
+
+
+def _tokens() -> Column:
+    return text_tokens(F.col("core_upper")).alias("tokens")
+
+
 def _accuracy(guess: str) -> Column:
     return F.avg((F.col(guess) == F.col("truth")).cast("int"))

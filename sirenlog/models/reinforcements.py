@@ -52,5 +52,15 @@ def score_episodes(
         F.col("tweet_id").alias("first_id"),
         "split",
         F.col("truth").alias("reinforced"),
-        F.zeroifnull(F.try_element_at("chances", F.lit(True))).alias("risk"),
+        _risk(),
     )
+
+
+def score_alarms(facts: DataFrame, model_path: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The `risk` of each post, taken as a new alarm, by a model that `score_episodes` stored."""
+    model = TokenClassifier(facts.sparkSession, model_path)
+    return model.apply(facts.withColumn("tokens", alarm_tokens(zone))).select("tweet_id", _risk())
+
+
+def _risk() -> Column:
+    return F.zeroifnull(F.try_element_at("chances", F.lit(True))).alias("risk")

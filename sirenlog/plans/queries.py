@@ -15,7 +15,7 @@ from sirenlog.plans.normalise import normalise, normalise_stage
 from sirenlog.plans.readings import with_readings, with_times
 from sirenlog.plans.run import Run
 from sirenlog.rules import ISLAND_ZONE, LEGACY
-from sirenlog.sources.tables import read_table, table_path
+from sirenlog.sources.tables import locate, read_table
 from sirenlog.sources.warehouse import Warehouse
 
 
@@ -28,36 +28,36 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(_posts(spark, data_dir))
 
 
-def _landed(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "api_pages"), table_path(data_dir, "account_profiles")
+def _landed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return locate(spark, data_dir, "api_pages"), locate(spark, data_dir, "account_profiles")
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stage: each post of the landed responses with its author, origin and local date."""
     out = scratch_path(spark, "ingest")
-    return ingest_stage(spark, *_landed(data_dir), f"{out}/raw", f"{out}/quarantine").rows
+    return ingest_stage(spark, *_landed(spark, data_dir), f"{out}/raw", f"{out}/quarantine").rows
 
 
 def normalise_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised stage: date, type, location, units and clean text of every raw row."""
     out = scratch_path(spark, "normalised")
-    return normalise_stage(spark, table_path(data_dir, "raw_posts"), out).rows
+    return normalise_stage(spark, locate(spark, data_dir, "raw_posts"), out).rows
 
 
 def curate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated stage: the normalised rows, each incident once."""
     out = scratch_path(spark, "curated")
-    return curate_stage(spark, table_path(data_dir, "normalised_rows"), out).rows
+    return curate_stage(spark, locate(spark, data_dir, "normalised_rows"), out).rows
 
 
 def latest_incidents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered list of the 50 most recent curated rows."""
-    return report.report_stage(spark, table_path(data_dir, "curated_runs"))
+    return report.report_stage(spark, locate(spark, data_dir, "curated_runs"))
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated stage after all four steps have run on the landed responses."""
-    return Run(*_landed(data_dir), scratch_path(spark, "run")).execute(spark).curated
+    return Run(*_landed(spark, data_dir), scratch_path(spark, "run")).execute(spark).curated
 
 
 def numbered_incident_register(spark: SparkSession, data_dir: str) -> DataFrame:

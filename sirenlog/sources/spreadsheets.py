@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlog.errors import if_absent
 from sirenlog.schemas import STAGE_FILE
 from sirenlog.sources.sheet import CSV_DIALECT
 from sirenlog.sources.stages import Stage
@@ -40,7 +41,8 @@ def read_stage_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pd.DataFrame([(file_id, name, header, cells)])
 
     reader = spark.read.options(pathGlobFilter="*.{csv,xlsx}", recursiveFileLookup=True)
-    files = reader.load(path, "binaryFile")
+    with if_absent(f"there are no stage files at {path}"):
+        files = reader.load(path, "binaryFile")
     return files.select(F.xxhash64("path"), "path", "content").mapInPandas(parsed, STAGE_FILE)
 
 

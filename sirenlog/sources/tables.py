@@ -1,8 +1,14 @@
-"""A data folder: one Parquet file or folder per table, named after the table."""
+"""A data folder: one Parquet file or folder per table, named after the table.
+
+Tables that lie elsewhere, such as the stages of a run, are listed in the folder's `PATHS_FILE`, as
+a JSON object from table name to path.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenlog import schemas
+from sirenlog.errors import if_absent
+from sirenlog.folders import Folder
 
 TABLES = {
     "api_pages": schemas.PAGE,
@@ -16,12 +22,23 @@ TABLES = {
     "class_rules": schemas.KEYWORD_RULE,
 }
 
+PATHS_FILE = "sirenlog-paths.json"
+
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the table `name` lies in a data folder."""
+    """Where the table `name` lies if it is in the data folder itself."""
     return f"{data_dir}/{name}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the table `name` of a data folder lies."""
+    folder = Folder(spark, str(data_dir))
+    elsewhere = folder.read_note(PATHS_FILE) if folder.exists(PATHS_FILE) else {}
+    return elsewhere.get(name, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name`, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = locate(spark, data_dir, name)
+    with if_absent(f"there is no table {name} at {path}"):
+        return spark.read.schema(TABLES[name]).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sirenlog.errors import if_absent
 from sirenlog.parameters import require_text
 from sirenlog.session import default_settings
 
@@ -41,7 +42,8 @@ class Feed:
         reader = spark.readStream.schema(schema).format(self.format)
         if self.max_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes)
-        return reader.load(self.source).select(schema.names)
+        with if_absent(f"nothing has landed at {self.source}"):
+            return reader.load(self.source).select(schema.names)
 
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start passing each batch of `stream`, with its number, to `store`.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sirenlog.folders import scratch_path
 from sirenlog.operators.scans import spread
-from sirenlog.sources.tables import read_table, table_path
+from sirenlog.sources.tables import locate, read_table
 from sirenlog.streaming.backfill import backfill
 from sirenlog.streaming.board import UnitBoard
 from sirenlog.streaming.counts import BurstAlerts, HourlyCounts
@@ -37,13 +37,13 @@ def _from_posts(job: StreamJob, data_dir: str) -> DataFrame:
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stage as it grows page by page, with each post's page and position."""
-    profiles = table_path(data_dir, "account_profiles")
+    profiles = locate(spark, data_dir, "account_profiles")
     return _from_pages(IngestPages(spark, scratch_path(spark, "stream"), profiles), data_dir)
 
 
 def stream_incremental_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """An incident table that takes each post once, in the form in which it first landed."""
-    profiles = table_path(data_dir, "account_profiles")
+    profiles = locate(spark, data_dir, "account_profiles")
     return _from_pages(NewIncidents(spark, scratch_path(spark, "stream"), profiles), data_dir)
 
 

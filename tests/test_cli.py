@@ -6,7 +6,8 @@ import pytest
 
 from sirenlog.catalogue import QUERIES
 from sirenlog.cli import main
-from sirenlog.schemas import PAGE, PROFILE
+from sirenlog.schemas import PAGE, PROFILE, REVIEW
+from sirenlog.sources.tables import PATHS_FILE
 from tests.compare import column
 from tests.rows import body, files_under, page, post, save
 
@@ -58,9 +59,43 @@ def test_single_steps_lead_from_the_pages_to_every_export(spark, sirenlog, tmp_p
     assert stored("live/warehouse", "run_ts") == ["20250115T160000Z"]
 
 
-def test_a_failed_step_is_named_and_signalled(sirenlog, capsys):
-    assert sirenlog("run --landing @absent --profiles @profiles --base-dir @stages") == 1
-    assert "the ingest step failed: nothing has landed" in capsys.readouterr().err
+def test_a_runs_stages_feed_the_checks_the_models_and_the_queries(
+    spark, sirenlog, odd_dir, tmp_path
+):
+    save(tmp_path / "reviews", REVIEW, [])
+    (tmp_path / PATHS_FILE).write_text(json.dumps({"raw_posts": f"{tmp_path}/stages/raw"}))
+    for line in (
+        "run --landing @landing --profiles @profiles --base-dir @stages",
+        "screen --base-dir @stages --target @screened",
+        "learn-types --base-dir @stages --reviews @reviews --model @model",
+        "label --base-dir @stages --model @model --target @labelled",
+        "publish --base-dir @stages --store @runs",
+        f"reclassify --store @runs --keywords {odd_dir}/class_rules.parquet --target @retyped",
+        "query incident_episodes --data @ --out @episodes",
+    ):
+        assert sirenlog(line) == 0, line
+    for table, name, wanted in (
+        ("screened", "side", "usable"),
+        ("labelled", "tipo_incidente", "Incidente"),
+        ("retyped", "old_tipo", "Incidente"),
+        ("episodes", "place", "PANAL SUR 12"),
+    ):
+        assert column(spark.read.parquet(f"{tmp_path}/{table}"), name) == [wanted]
+
+
+FAILURES = {
+    "run --landing @absent --profiles @profiles --base-dir @": "the ingest step failed: nothing",
+    "ingest --landing @landing --profiles @absent --base-dir @": "there are no account profiles",
+    "stream units --source @absent --progress @progress --target @live": "nothing has landed",
+    "stream ingest --source @landing --progress @progress --target @live": "parameters: profiles",
+    "query clean_text --data @absent": "there is no table raw_posts",
+}
+
+
+@pytest.mark.parametrize("line", FAILURES)
+def test_a_failure_is_explained_and_signalled(sirenlog, capsys, line):
+    assert sirenlog(line) == 1
+    assert FAILURES[line] in capsys.readouterr().err
 
 
 def test_queries_are_listed_and_run_by_name(spark, sirenlog, odd_dir, tmp_path, capsys):

@@ -10,9 +10,8 @@ from sirenlog.analytics.sql import DAILY_TREND, EPISODES
 from sirenlog.functions.times import DAY
 from sirenlog.models import queries
 from sirenlog.models.forecast import backtest
-from sirenlog.models.incident_types import learn_types
-from sirenlog.models.reinforcements import score_episodes
-from sirenlog.models.tokens import TokenClassifier
+from sirenlog.models.incident_types import label_posts, learn_types
+from sirenlog.models.reinforcements import score_alarms, score_episodes
 from sirenlog.models.topics import find_topics
 from sirenlog.plans.facts import facts_of
 from sirenlog.plans.sql import CURRENT_POSTS
@@ -52,8 +51,8 @@ def test_types_are_learned_from_training_labels_only_and_stored(spark, tmp_path)
     assert rows.keys() == texts.keys()
     assert (rows["4"], rows["10"]) == (("train", "Temporal"), ("test", "Abejas"))
     assert rows["99"] in {("unreviewed", "Abejas"), ("unreviewed", "Temporal")}
-    new = spark.createDataFrame([(["GRANIZO", "NUEVO"],)], ["tokens"])
-    assert column(TokenClassifier(spark, str(tmp_path)).apply(new), "predicted") == ["Temporal"]
+    new = frame(spark, POST, [post("7", "Mucho granizo")])
+    assert label_posts(new, str(tmp_path)).collect() == [("7", "Temporal")]
 
 
 def test_without_training_labels_every_post_gets_the_general_type(spark, tmp_path):
@@ -91,6 +90,9 @@ def test_later_posts_of_held_out_episodes_change_no_risk(spark, tmp_path):
     assert knowing == pytest.approx(risks(alarms + sent[:6], "blind"))
     assert knowing["a18"] > 0.5 > knowing["a19"]
 
+    alone = score_alarms(facts_of(frame(spark, POST, alarms), keep=["text"]), f"{tmp_path}/blind")
+    assert knowing == pytest.approx(dict(alone.collect()))
+
 
 @pytest.mark.parametrize(("scale", "allowed"), [("sf0.01", 1.1), ("sf0.1", 1.0)])
 def test_the_forecast_holds_its_own_against_the_mean(spark, scale, allowed):
