@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sirenlog.operators.graphs import connected_components, with_component
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed
-from sirenlog.operators.scans import spread
+from sirenlog.operators.parallelism import spread
 from sirenlog.operators.spelling import one_slip_edges
 
 FIRE_TYPE_START = "Incendio"

@@ -7,6 +7,7 @@ from sirenlog.analytics.episodes import placed_posts
 from sirenlog.operators.graphs import both_ways, hops_from_leader, simple_edges
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed, where_computed, written
+from sirenlog.operators.parallelism import fan_out
 from sirenlog.operators.sessions import slot_of
 from sirenlog.rules import EPISODE_GAP
 
@@ -14,6 +15,7 @@ from sirenlog.rules import EPISODE_GAP
 _ACCOUNTS_PER_LANE = 64
 
 _CELL = ["place", "slot"]
+_LANE = [*_CELL, "lane"]
 
 
 def followings(facts: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
@@ -43,7 +45,8 @@ def followings(facts: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
     )
     second = F.col("second")
     return (
-        leaders.join(followers, [*_CELL, "lane"])
+        fan_out(leaders, *_LANE)
+        .join(fan_out(followers, *_LANE), _LANE)
         .where(F.col("first_account") != F.col("second_account"))
         .select("first_account", "second_account", "first_second", "reach", F.inline("posts"))
         .where((second > F.col("first_second")) | (second <= F.col("reach")))

@@ -11,7 +11,7 @@ from sirenlog.analytics.episodes import episodes_of, peak_load
 from sirenlog.analytics.events import event_groups
 from sirenlog.folders import scratch_path
 from sirenlog.loads.warehouse import current_incidents
-from sirenlog.operators.scans import spread
+from sirenlog.operators.parallelism import spread
 from sirenlog.plans.curate import incidents_of
 from sirenlog.plans.facts import facts_of
 from sirenlog.plans.normalise import normalise

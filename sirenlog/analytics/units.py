@@ -11,10 +11,13 @@ from sirenlog.functions.times import DAY, HOUR
 from sirenlog.functions.units import SEPARATOR, describe_kind, split_units, unit_kind
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed
+from sirenlog.operators.parallelism import fan_out
 from sirenlog.operators.running import max_before, with_running
 from sirenlog.operators.shares import share_within
 from sirenlog.rules import STANDARD, Rules
 
+_UNITS_PER_LANE = 64
+
 
 def _calls(facts: DataFrame) -> DataFrame:
     return facts.withColumn("unidad", F.explode(split_units(F.col("units"))))
@@ -103,18 +106,31 @@ def working_together(episodes: DataFrame, min_episodes: int = 2) -> DataFrame:
         .groupBy("account", "crew", "weight")
         .agg(F.sort_array(F.collect_list(F.struct("code", "total"))).alias("members"))
     )
-    later = F.slice("members", F.col("index") + 2, F.size("members"))
     together = F.sum("weight")
     either = F.max(F.col("a.total") + F.col("b.total")) - together
     return (
-        regulars.select("*", F.posexplode("members").alias("index", "a"))
-        .withColumn("b", F.explode(later))
+        _member_pairs(regulars)
         .groupBy("account", F.col("a.code").alias("unit_a"), F.col("b.code").alias("unit_b"))
         .agg(together.alias("n_together"), (together / either).alias("overlap"))
         .where(F.col("n_together") >= min_episodes)
     )
 
 
+def _member_pairs(crews: DataFrame) -> DataFrame:
+    """Each member `a` of a crew with each later member `b`; a large crew is split into lanes."""
+    size = F.size("members")
+    lanes = (
+        crews.where(size > 1)
+        .withColumn("lane", F.explode(F.sequence(F.lit(1), size, F.lit(_UNITS_PER_LANE))))
+        .withColumn("members", F.slice("members", F.col("lane"), size))
+    )
+    return (
+        fan_out(lanes, "crew", "lane")
+        .select("*", F.posexplode(F.slice("members", 1, _UNITS_PER_LANE)).alias("index", "a"))
+        .withColumn("b", F.explode(F.slice("members", F.col("index") + 2, size)))
+    )
+
+
 def frequent_kinds(episodes: DataFrame, one_in: int = 200, min_episodes: int = 2) -> DataFrame:
     """The sets of unit kinds held by `min_episodes`, and by one in `one_in` of those with units."""
     kinds = F.array_distinct(F.transform("codes", unit_kind)).alias("kinds")

@@ -14,7 +14,7 @@ from sirenlog.loads.authors import profile_history
 from sirenlog.loads.cursors import account_cursors
 from sirenlog.loads.daily_table import DailyTable
 from sirenlog.loads.polling import safe_intervals
-from sirenlog.operators.scans import spread
+from sirenlog.operators.parallelism import spread
 from sirenlog.plans.curate import curate
 from sirenlog.plans.facts import facts_of
 from sirenlog.plans.ingest import ingest

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sirenlog.folders import scratch_path
 from sirenlog.functions.times import local_date, utc_stamp
 from sirenlog.functions.units import SEPARATOR, unit_list
-from sirenlog.operators.scans import spread
+from sirenlog.operators.parallelism import spread
 from sirenlog.plans import facts, features, mixed_files, report
 from sirenlog.plans.addresses import addresses_of
 from sirenlog.plans.curate import curate_stage

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenlog.folders import scratch_path
-from sirenlog.operators.scans import spread
+from sirenlog.operators.parallelism import spread
 from sirenlog.plans.ingest import quarantine_pages
 from sirenlog.quality import pages, posts, rules
 from sirenlog.quality.edits import edited_posts

@@ -40,6 +40,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor can reach and which outlives them.
 
@@ -49,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise InvalidParameter("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="sirenlog-")
     if context.getCheckpointDir() is None:

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from sirenlog.errors import if_absent
 from sirenlog.parameters import require_text
-from sirenlog.session import default_settings
+from sirenlog.session import default_settings, is_local
 
-# State grows with the posts seen, so it belongs on disk. The session's own choices come first.
-_STATE_DEFAULTS = {
+# State grows with the posts seen, so it belongs on disk.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -53,5 +53,14 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
         # A query copies the session's settings when it starts, so they need hold only that long.
-        with default_settings(stream.sparkSession, _STATE_DEFAULTS):
+        with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
             return writer.option("checkpointLocation", self.progress).start()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How to keep a stream's state where the session has no choice of its own."""
+    if not is_local(spark):
+        return _STATE_ON_DISK
+    # Each partition of state is a database, which every batch opens and saves however empty it is.
+    one_per_core = str(spark.sparkContext.defaultParallelism)
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": one_per_core}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlog.folders import scratch_path
-from sirenlog.operators.scans import spread
+from sirenlog.operators.parallelism import spread
 from sirenlog.sources.tables import locate, read_table
 from sirenlog.streaming.backfill import backfill
 from sirenlog.streaming.board import UnitBoard

@@ -22,10 +22,13 @@ property_settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone that is neither UTC nor Chile's, since no result may depend on it."""
+    """A session in a zone that is neither UTC nor Chile's, since no result may depend on it.
+
+    A task that fails is tried once more, as on a cluster.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",

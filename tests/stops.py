@@ -5,6 +5,9 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from sirenlog.folders import Folder
 
 
@@ -24,3 +27,14 @@ def stopped_at_publishing(after: int = 0) -> Iterator[None]:
 
     with patch.object(Folder, "publish_note", publish_or_stop):
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """`rows`, from tasks that give them all out and then fail at their first attempt."""
+
+    def passed_on(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(passed_on, rows.schema)

@@ -1,6 +1,8 @@
 """The command line, used as an operator would."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -103,3 +105,9 @@ def test_queries_are_listed_and_run_by_name(spark, sirenlog, odd_dir, tmp_path,
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert sirenlog(f"query latest_incidents_report --data {odd_dir} --out @report") == 0
     assert column(spark.read.parquet(f"{tmp_path}/report"), "n") == list(range(1, 51))
+
+
+def test_the_guide_describes_every_query_as_its_docstring_does():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    described = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", guide, re.MULTILINE))
+    assert described.items() >= {(name, query.__doc__) for name, query in QUERIES.items()}

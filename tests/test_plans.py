@@ -16,7 +16,7 @@ from sirenlog.operators.columns import no_rows
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import where_computed
 from sirenlog.operators.numbering import number_in_order
-from sirenlog.operators.scans import spread
+from sirenlog.operators.parallelism import spread
 from sirenlog.plans import queries as plans
 from sirenlog.plans.curate import curate
 from sirenlog.plans.ingest import ingest

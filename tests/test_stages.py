@@ -17,6 +17,7 @@ from sirenlog.sources.stages import Stage
 from sirenlog.sources.tables import read_table
 from tests.compare import column, rows_of
 from tests.rows import files_under, frame, incident, post, stamp
+from tests.stops import failing_once
 
 
 def test_the_date_is_derived_only_if_the_stage_lacks_it(spark):
@@ -132,9 +133,10 @@ def test_the_fact_table_counts_the_posts_that_it_leaves_out(spark, tmp_path):
     assert stored.counts == {"rows": 2, "without_id": 1, "unreadable_times": 1}
 
 
-def test_screening_loses_no_row_and_counts_each_fault(spark, tmp_path):
+@pytest.mark.parametrize("retried", [False, True])
+def test_screening_loses_no_row_and_counts_each_fault(spark, tmp_path, retried):
     posts = frame(spark, POST, FAULTY)
-    screened = screen_posts(posts, f"{tmp_path}/screened")
+    screened = screen_posts(failing_once(posts) if retried else posts, f"{tmp_path}/screened")
     assert rows_of(screened.usable) + rows_of(screened.faulty.drop("faults")) == rows_of(posts)
     assert column(screened.faulty, "faults") == ["bad_time", "fetched_early", "no_id, no_text"]
     faults = dict.fromkeys(["no_id", "bad_time", "no_text", "fetched_early"], 1)
