@@ -1,6 +1,8 @@
 """The few file operations that jobs need besides reading and writing tables."""
 
 import json
+import posixpath
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,7 +16,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/") or "/"
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java_class = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -31,7 +34,11 @@ class Folder:
         """The sorted entries of the subfolder `name`, or of the folder; none if it is absent."""
         if not self.exists(name):
             return []
-        return sorted(item.getPath().getName() for item in self._system.listStatus(self._at(name)))
+        # The paths are joined in the JVM, since asking for each would take several calls per entry.
+        entries = self._system.listStatus(self._at(name))
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
     def read_note(self, name: str) -> dict:
         """The content of a small JSON file."""

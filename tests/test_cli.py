@@ -61,9 +61,7 @@ def test_single_steps_lead_from_the_pages_to_every_export(spark, sirenlog, tmp_p
     assert stored("live/warehouse", "run_ts") == ["20250115T160000Z"]
 
 
-def test_a_runs_stages_feed_the_checks_the_models_and_the_queries(
-    spark, sirenlog, odd_dir, tmp_path
-):
+def test_a_runs_stages_feed_screening_models_and_queries(spark, sirenlog, odd_dir, tmp_path):
     save(tmp_path / "reviews", REVIEW, [])
     (tmp_path / PATHS_FILE).write_text(json.dumps({"raw_posts": f"{tmp_path}/stages/raw"}))
     for line in (

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from sirenlog.errors import StorageConflict
+from sirenlog.folders import Folder
 from sirenlog.functions.times import DAY
 from sirenlog.loads.archive import Archive
 from sirenlog.loads.daily_table import DailyTable
@@ -21,6 +22,14 @@ def open_table(spark, path, grain="day"):
     return snapshots.SnapshotTable(spark, str(path), CURATED, by_date("fecha", grain))
 
 
+def test_a_folder_lists_odd_names_and_nothing_if_it_is_empty_or_absent(spark, tmp_path):
+    names = ["a, b", "run_ts=x%2Fy", "z*"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    folder = Folder(spark, tmp_path.as_uri())
+    assert (folder.names(), folder.names("z*"), folder.names("absent")) == (names, [], [])
+
+
 def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
     open_table(spark, tmp_path).write(frame(spark, CURATED, [incident("uno")]), loaded=1)
     batch = frame(spark, CURATED, [incident("uno"), incident("dos")])
