@@ -48,21 +48,29 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, note: dict) -> None:
-        """Write a small JSON file, over an earlier one if there is one."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file, over an earlier one if there is one."""
         stream = self._system.create(self._at(name), True)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, note: dict) -> None:
+        """Write a small JSON file, over an earlier one if there is one."""
+        self.write_bytes(name, json.dumps(note).encode())
+
     def publish_note(self, name: str, note: dict) -> None:
         """Write a new small JSON file so that it appears whole or not at all."""
         draft = f".draft-{uuid4().hex}"
         self.write_note(draft, note)
-        self._system.mkdirs(self._at(name).getParent())
-        if self.exists(name) or not self._system.rename(self._at(draft), self._at(name)):
-            raise StorageConflict(f"another job has already written {self / name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        self._system.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+            raise StorageConflict(f"another job has already written {self / new_name}")
 
     def make_temporary(self, prefix: str) -> str:
         """Make a subfolder with a name of its own, which goes when the application ends."""
