@@ -1,11 +1,14 @@
 """Cutting documents into pieces of token ids, with a tokenizer of the `tokenizers` library."""
 
 import os
+import struct
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import filterfalse
+from itertools import islice
 from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,12 +18,12 @@ from sirenlog.llm.documents import utf8
 from sirenlog.llm.tasks import per_task
 from sirenlog.parameters import require_positive
 
-ID_TYPE = np.dtype("<u4")
-
+_ID = struct.Struct("<I")
+_ASKED_AT_ONCE = 256
 # The words that a Python worker remembers, and their bytes, before it starts afresh.
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 16 << 20
-_SPACING_PROBE = " It's  12,\tor\n\nso.\r\n\x0b\x0cEnd "
+_SPACING_PROBE = b" It's  12,\tor\n\nso.\r\n\x0b\x0cEnd "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,6 +44,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core; Spark runs the tasks in parallel.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -48,30 +53,36 @@ class Encoder:
 
     @cached_property
     def _ignores_spacing(self) -> bool:
-        return self._whole(_SPACING_PROBE) == b"".join(map(self._whole, _SPACING_PROBE.split()))
-
-    def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelt = [word.decode(errors="replace") for word in words]
-        found = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, ID_TYPE).tobytes()
-        cuts = (np.searchsorted(found.word_ids, range(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
-        self._known_bytes += sum(map(len, words))
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, without added special tokens."""
-        if not self._ignores_spacing:
-            return self._whole(text.decode(errors="replace"))
+        whole, *words = self._ask([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        return whole == b"".join(words)
+
+    def _ask(self, texts: list[bytes]) -> Iterator[bytes]:
+        for at in range(0, len(texts), _ASKED_AT_ONCE):
+            spelt = [text.decode(errors="replace") for text in texts[at : at + _ASKED_AT_ONCE]]
+            for found in self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False):
+                yield struct.pack(f"<{len(found)}I", *found.ids)
+
+    def _recall(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = text.split()
-        if fresh := set(filterfalse(self._known.__contains__, words)):
-            self._learn(list(fresh))
-        return b"".join(map(self._known.__getitem__, words))
+            # Common words were met early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = sum(map(len, self._known))
+        recalled = list(map(self._known.get, words))
+        missing = [at for at, ids in enumerate(recalled) if ids is None]
+        for at, ids in zip(missing, self._ask([words[at] for at in missing])):
+            recalled[at] = self._known[words[at]] = ids
+            self._known_bytes += len(words[at])
+        return recalled
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each UTF-8 text, without added special tokens."""
+        if not self._ignores_spacing:
+            return list(self._ask(texts.to_pylist()))
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._recall(distinct), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int, end_id: int = 0) -> DataFrame:
@@ -84,13 +95,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int, end_id: int
     require_positive(longest=longest)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
-    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    end, width = _ID.pack(end_id), _ID.size
 
     def cut(batches):
         for batch in batches:
             pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encoder.value.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"])):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // width, longest)):
                     part = ids[start * width : (start + longest) * width]
                     pieces.append((doc_id, piece, start, len(part) // width, part))
