@@ -16,9 +16,9 @@ def identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("edition")]
 
 
-def seniority(*further: str) -> Column:
-    """A struct that orders documents: by id, those without one last, then by `further` columns."""
-    return F.struct(F.col("doc_id").isNull().alias("anonymous"), *IDENTITY, *further)
+def seniority() -> Column:
+    """A struct that orders documents: by id, those without one last, and then by edition."""
+    return F.struct(F.col("doc_id").isNull().alias("anonymous"), *IDENTITY)
 
 
 def utf8(name: str = "text") -> Column:

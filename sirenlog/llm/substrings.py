@@ -6,12 +6,13 @@ window that covers it also starts earlier: in a document with a smaller id, or e
 1. The seed of a window is the least hash of its shorter word sequences. Equal windows have equal
    seeds, so text whose seeds occur once in the corpus is settled at a seventh of the cost.
 2. The rest is cut into blocks of bounded length, and every block is indexed by its windows.
-3. Each block is greedily factored against every reference block that is the first to hold one of
-   its windows (Kuruppu, Puglisi and Zobel, 2010). Factors of a window or more are duplicate spans.
+3. For each of a block's windows that an earlier block holds, the index names such a reference. The
+   block is greedily factored against every one of them (Kuruppu, Puglisi and Zobel, 2010), and
+   factors of a window or more are the duplicate spans.
 
 Hashes only choose the references; factors compare the words. So a collision of 64-bit hashes can't
 remove a word, and at worst hides one window. However often a passage occurs, each occurrence meets
-one reference.
+at most two references.
 """
 
 from collections.abc import Iterator
@@ -19,16 +20,21 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from sirenlog.llm.documents import IDENTITY, identity, seniority, unwrapped, utf8, wrapped
+from sirenlog.llm.postings import repeated_keys
 from sirenlog.llm.tasks import per_row, stored
 from sirenlog.operators.joins import lookup
+from sirenlog.operators.numbering import number_in_order
 from sirenlog.parameters import require_positive
 
-_BLOCKS = "array<struct<start:long, words:binary, windows:array<long>, repeats_itself:boolean>>"
+# A block's number is its document's rank, followed by this many bits for its place in there.
+_BLOCK_BITS = 26
+_BLOCKS = "array<struct<start:long, words:binary, keys:array<long>>>"
 _FACTORS = "array<struct<at:long, length:long, source_at:long>>"
 
 
@@ -86,13 +92,12 @@ class Parser:
         words = text.split()
         hashes = _word_hashes(words)
         windows = self._sequences(hashes, self.window)
-        found = []
-        for begin, end in _runs(np.isin(self._window_seeds(hashes)[0], shared_seeds)):
+        seeds, shared, found = self._window_seeds(hashes)[0], np.sort(shared_seeds), []
+        for begin, end in _runs(shared.take(shared.searchsorted(seeds), mode="clip") == seeds):
             for start in range(begin, end, self.block_windows):
                 stop = min(start + self.block_windows, end)
-                distinct = np.unique(windows[start:stop])
                 content = b" ".join(words[start : stop + self.window - 1])
-                found.append((start, content, distinct, len(distinct) < stop - start))
+                found.append((start, content, windows[start:stop]))
         return found
 
     def factors(self, block: bytes, reference: bytes, is_itself: bool) -> list[tuple]:
@@ -126,39 +131,40 @@ class Parser:
         return zip(places.tolist(), first[slots[places]].tolist())
 
 
-def _reference_blocks(docs: DataFrame, parser: Parser) -> DataFrame:
-    """All text that might occur twice, in blocks whose keys sort in the corpus's order."""
-    spark = docs.sparkSession
-    texts = docs.select(*identity(), utf8().alias("text"))
-    seeds_of = per_row(spark, parser.seeds, "array<long>")
-    sown = stored(texts.select(*IDENTITY, seeds_of("text").alias("seeds")))
-    seeds = sown.select(*IDENTITY, F.explode("seeds").alias("seed"))
-    recurring = seeds.groupBy("seed").count().where(F.col("count") > 1)
+def _shared_seeds(texts: DataFrame, parser: Parser) -> DataFrame:
+    """Each document with `seeds` that occur twice in the corpus, and its `rank` among those."""
+    seeds_of = per_row(texts.sparkSession, parser.seeds, "array<long>")
+    sown = texts.select(*IDENTITY, seeds_of("text").alias("keys"))
+    # Stored before use, so that a retried task can't give a document another number.
+    sown = stored(sown.withColumn("holder", F.monotonically_increasing_id()))
     shared = stored(
-        lookup(seeds, recurring, ["seed"], "semi")
-        .groupBy(*IDENTITY)
+        repeated_keys(sown, lambda seeds, holders, _: (holders, seeds), "holder long, seed long")
+        .groupBy("holder")
         .agg(F.collect_set("seed").alias("seeds"))
+        .join(sown, "holder")
+        .select(*IDENTITY, "seeds")
+        .dropDuplicates(IDENTITY)
     )
-    blocks_of = per_row(spark, parser.blocks, _BLOCKS)
+    return number_in_order(shared, "rank", [seniority()]).rows
+
+
+def _reference_blocks(docs: DataFrame, parser: Parser) -> DataFrame:
+    """All text that might occur twice, in blocks that `holder` numbers in the corpus's order."""
+    texts = docs.select(*identity(), utf8().alias("text"))
+    blocks_of = per_row(docs.sparkSession, parser.blocks, _BLOCKS)
+    number = F.shiftleft("rank", _BLOCK_BITS) + F.col("place")
     return stored(
-        lookup(texts, shared, IDENTITY, "inner")
-        .select(*IDENTITY, blocks_of("text", "seeds").alias("blocks"))
-        .select(*IDENTITY, F.inline("blocks"))
-        .select(seniority("start").alias("block"), "words", "windows", "repeats_itself")
+        lookup(texts, _shared_seeds(texts, parser), IDENTITY, "inner")
+        .select(*IDENTITY, "rank", blocks_of("text", "seeds").alias("blocks"))
+        .select(*IDENTITY, "rank", F.posexplode("blocks").alias("place", "block"))
+        .select(*IDENTITY, number.alias("holder"), "block.*")
     )
 
 
-def _references(blocks: DataFrame) -> DataFrame:
-    """For each `block`, every `reference` that is the first block to hold one of its windows."""
-    postings = blocks.select("block", F.explode("windows").alias("window"))
-    index = (
-        postings.groupBy("window")
-        .agg(F.min("block").alias("reference"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    earlier = lookup(postings, index, ["window"], "inner").where("reference < block")
-    own = blocks.where("repeats_itself").select("block", F.col("block").alias("reference"))
-    return stored(earlier.select("block", "reference").union(own).distinct())
+def _distinct_references(_, blocks: np.ndarray, references: np.ndarray) -> list:
+    pairs = pa.table({"block": blocks, "reference": references})
+    distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+    return [column.to_numpy() for column in distinct.columns]
 
 
 def duplicate_factors(docs: DataFrame, parser: Parser = Parser()) -> DataFrame:
@@ -167,21 +173,23 @@ def duplicate_factors(docs: DataFrame, parser: Parser = Parser()) -> DataFrame:
     They repeat the words from `source_start` of `source_doc_id`. Spans may overlap.
     """
     blocks = _reference_blocks(docs, parser)
-    contents = blocks.select("block", "words").dropDuplicates(["block"])
-    pairs = lookup(_references(blocks), contents, ["block"], "inner")
+    pairs = repeated_keys(blocks, _distinct_references, "block long, reference long")
+    contents = blocks.select("holder", F.struct(*IDENTITY, "start", "words"))
+    contents = contents.dropDuplicates(["holder"])
+    pairs = lookup(stored(pairs.distinct()), contents.toDF("block", "own"), ["block"], "inner")
     pairs = lookup(pairs, contents.toDF("reference", "source"), ["reference"], "inner")
     factors_of = per_row(docs.sparkSession, parser.factors, _FACTORS)
-    factors = factors_of("words", "source", F.col("block") == F.col("reference"))
+    factors = factors_of("own.words", "source.words", F.col("block") == F.col("reference"))
     return (
-        pairs.select("block", "reference", factors.alias("factors"))
-        .select("block", "reference", F.inline("factors"))
+        pairs.select("own", "source", factors.alias("factors"))
+        .select("own", "source", F.inline("factors"))
         .select(
-            "block.doc_id",
-            "block.edition",
-            (F.col("block.start") + F.col("at")).alias("start"),
+            "own.doc_id",
+            "own.edition",
+            (F.col("own.start") + F.col("at")).alias("start"),
             "length",
-            F.col("reference.doc_id").alias("source_doc_id"),
-            (F.col("reference.start") + F.col("source_at")).alias("source_start"),
+            F.col("source.doc_id").alias("source_doc_id"),
+            (F.col("source.start") + F.col("source_at")).alias("source_start"),
         )
     )
 

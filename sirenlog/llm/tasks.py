@@ -47,19 +47,38 @@ def stored(rows: DataFrame) -> DataFrame:
         return written(rows)
 
 
-def per_row(spark: SparkSession, compute: Callable, result: str) -> Callable[..., Column]:
-    """A column function of type `result` that runs `compute` on the rows of Arrow batches."""
+def in_long_tasks(rows: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
+    """`rows` in fewer partitions if theirs are small, for tasks that get faster as they go on.
+
+    There is no shuffle, and every core keeps a task.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(max(cores, size // task_bytes), 2**31 - 1))
+
+
+def per_batch(spark: SparkSession, compute: Callable, result: str) -> Callable[..., Column]:
+    """A column function of type `result`; `compute` turns Arrow arrays into a list of values."""
     prepare(spark)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(compute, *(c.to_pylist() for c in columns))), arrow_type)
+        return pa.array(compute(*columns), arrow_type)
 
     # The flag keeps Spark from copying the call into filters, which would run it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
+def per_row(spark: SparkSession, compute: Callable, result: str) -> Callable[..., Column]:
+    """Like `per_batch`, for a `compute` that takes the values of one row."""
+
+    def each(*columns: pa.Array) -> list:
+        return list(map(compute, *(column.to_pylist() for column in columns)))
+
+    return per_batch(spark, each, result)
+
+
 def per_task(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
