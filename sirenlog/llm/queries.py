@@ -1,14 +1,31 @@
-"""The corpus operators on a data folder, each with digests in place of its bulky output."""
+"""The corpus operators on a data folder, most with digests in place of their bulky output."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlog.errors import if_absent
-from sirenlog.llm import packing, simhash, substrings, tokens
+from sirenlog.folders import scratch_path
+from sirenlog.llm import (
+    bpe,
+    embedding_dedup,
+    language,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    simhash,
+    substrings,
+    tokens,
+    warc,
+)
 from sirenlog.operators.parallelism import spread
 from sirenlog.sources.tables import locate
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+# Spark hides the values of settings named "secret" in its logs.
+SURROGATE_KEY_SETTING = "spark.sirenlog.surrogates.secret"
+QUALITY_THRESHOLD = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +35,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
         return spread(spark.read.parquet(path))
 
 
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The key for surrogates, if the session has one."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or None
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in one fold by its id. Those without an id are in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near copies."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
@@ -31,8 +58,64 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), packer)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it is read back from WARC archives, in which large copies are revisits."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), path)
+    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = warc.read_archives(spark, path).withColumns(digests)
+    records = records.select("page_id", "record_id", "record_type", "refers_to_record", *digests)
+    resolved = warc.resolve_revisits(records, *digests)
+    return resolved.select("page_id", *digests, "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours found, among all vectors, for each whose id divides by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(embeddings)
+    return neighbours.search(index, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of its token ids, and a digest of their decoding."""
+    vocabulary = bpe.Vocabulary.load(tokens.tokenizer_file(BYTE_RANKS))
+    return bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links within its label at a cosine of 0.93, and the group that they form."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that repeat 20 earlier ones, and a digest of those that stay."""
     cut = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data and credentials, and where they stand."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = pii.replace_entities(docs, surrogate_key(spark))
+    return replaced.select("doc_id", "text", F.size("spans").alias("n_entities"), "spans")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that saw no label of one fold in five."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(5, 0)
+    model = quality.train(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return quality.score(docs, model).select("doc_id", held_out, "score", predicted)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that saw no document of one fold in four."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(4, 2)
+    identified = language.identify(docs, language.train(docs.where(~held_out)))
+    return identified.select("doc_id", held_out, "lang_pred", "score", "rejected")
