@@ -5,8 +5,6 @@ and range of keys. Repeats within a batch are settled there, before the shuffle:
 key sends one posting per batch.
 """
 
-from collections.abc import Callable, Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,19 +13,23 @@ from pyspark.sql import functions as F
 
 from sirenlog.llm.tasks import per_group, per_task
 
+_REPEAT = "key long, holder long, earlier long"
+
 
 def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
 def _sorted_out(keys: np.ndarray, holders: np.ndarray) -> tuple[tuple, tuple]:
-    """The distinct keys in order with their least holders, and the postings of repeated keys."""
+    """The distinct keys in order with their least holders, and all other postings beside those."""
     order = keys.argsort()
     keys, holders = keys[order], holders[order]
     starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     least, times = np.minimum.reduceat(holders, starts), np.diff(starts, append=len(keys))
-    repeated = (times > 1).repeat(times)
-    return (keys[starts], least), (keys[repeated], holders[repeated], least.repeat(times)[repeated])
+    least_met, is_repeat = least.repeat(times), np.ones(len(keys), bool)
+    of_least = np.flatnonzero(holders == least_met)
+    is_repeat[of_least[of_least.searchsorted(starts)]] = False
+    return (keys[starts], least), (keys[is_repeat], holders[is_repeat], least_met[is_repeat])
 
 
 def _sorted_batches(batches):
@@ -36,20 +38,17 @@ def _sorted_batches(batches):
         yield _sorted_out(_flat(batch["keys"]), batch["holder"].to_numpy().repeat(sizes))
 
 
-def repeated_keys(
-    rows: DataFrame, summarise: Callable[..., Sequence], schema: str, range_postings: int = 500_000
-) -> DataFrame:
-    """What `summarise(keys, holders, least)` makes, in `schema`, of the postings of repeated keys.
+def repeated_keys(rows: DataFrame, range_postings: int = 500_000) -> DataFrame:
+    """One row for each occurrence of a `key` but its first: its `holder`, and an `earlier` one.
 
-    `rows` is a stored table of a number `holder` and its evenly spread `keys`. Each posting of a
-    repeated key is passed once or twice, beside the least holder of that key that it met. Unless its
-    holder is the least in the whole table, at least one of these is less than its own.
+    `rows` is a stored table of a number `holder` and its evenly spread `keys`. The earlier holder is
+    a smaller number, or the same if that has the key twice.
     """
     rows = rows.select("holder", "keys")
     ranges = (rows.agg(F.sum(F.size("keys"))).first()[0] or 0) // range_postings + 1
 
     def within_batches(batches):
-        return (summarise(*repeats) for _, repeats in _sorted_batches(batches))
+        return (repeats for _, repeats in _sorted_batches(batches))
 
     def pack(batches):
         for (keys, holders), _ in _sorted_batches(batches):
@@ -58,8 +57,8 @@ def repeated_keys(
             yield names, *(pa.ListArray.from_arrays(bounds, values) for values in (keys, holders))
 
     def across_batches(packed):
-        return summarise(*_sorted_out(_flat(packed["keys"]), _flat(packed["holders"]))[1])
+        return _sorted_out(_flat(packed["keys"]), _flat(packed["holders"]))[1]
 
     packed = per_task(rows, pack, "range long, keys array<long>, holders array<long>")
-    across = per_group(packed, ["range"], across_batches, schema)
-    return per_task(rows, within_batches, schema).union(across)
+    across = per_group(packed, ["range"], across_batches, _REPEAT)
+    return per_task(rows, within_batches, _REPEAT).union(across)

@@ -12,7 +12,7 @@ window that covers it also starts earlier: in a document with a smaller id, or e
 
 Hashes only choose the references; factors compare the words. So a collision of 64-bit hashes can't
 remove a word, and at worst hides one window. However often a passage occurs, each occurrence meets
-at most two references.
+one reference.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -138,9 +137,10 @@ def _shared_seeds(texts: DataFrame, parser: Parser) -> DataFrame:
     # Stored before use, so that a retried task can't give a document another number.
     sown = stored(sown.withColumn("holder", F.monotonically_increasing_id()))
     shared = stored(
-        repeated_keys(sown, lambda seeds, holders, _: (holders, seeds), "holder long, seed long")
+        repeated_keys(sown)
+        .select("key", F.explode(F.array("holder", "earlier")).alias("holder"))
         .groupBy("holder")
-        .agg(F.collect_set("seed").alias("seeds"))
+        .agg(F.collect_set("key").alias("seeds"))
         .join(sown, "holder")
         .select(*IDENTITY, "seeds")
         .dropDuplicates(IDENTITY)
@@ -161,19 +161,13 @@ def _reference_blocks(docs: DataFrame, parser: Parser) -> DataFrame:
     )
 
 
-def _distinct_references(_, blocks: np.ndarray, references: np.ndarray) -> list:
-    pairs = pa.table({"block": blocks, "reference": references})
-    distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
-    return [column.to_numpy() for column in distinct.columns]
-
-
 def duplicate_factors(docs: DataFrame, parser: Parser = Parser()) -> DataFrame:
     """The duplicate spans: `length` words from word `start` of (`doc_id`, `edition`).
 
     They repeat the words from `source_start` of `source_doc_id`. Spans may overlap.
     """
     blocks = _reference_blocks(docs, parser)
-    pairs = repeated_keys(blocks, _distinct_references, "block long, reference long")
+    pairs = repeated_keys(blocks).select("holder", "earlier").toDF("block", "reference")
     contents = blocks.select("holder", F.struct(*IDENTITY, "start", "words"))
     contents = contents.dropDuplicates(["holder"])
     pairs = lookup(stored(pairs.distinct()), contents.toDF("block", "own"), ["block"], "inner")
