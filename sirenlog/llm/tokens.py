@@ -1,6 +1,7 @@
 """Cutting documents into pieces of token ids, with a tokenizer of the `tokenizers` library."""
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import cached_property
@@ -23,7 +24,16 @@ _ASKED_AT_ONCE = 256
 # The words that a Python worker remembers, and their bytes, before it starts afresh.
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 16 << 20
-_SPACING_PROBE = b" It's  12,\tor\n\nso.\r\n\x0b\x0cEnd "
+
+# Latin-1 letters, whose case and category are the same in every version of Unicode, and the signs
+# that can't be part of a contraction or a special token.
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:;?]*$"
+_PLAIN_STEM = re.compile("[a-zß-öø-ÿ]+")
+_LETTERS = "".join(filter(re.compile(_PLAIN_WORD).match, map(chr, range(256))))
+_CLOSING_SIGNS = '!"#$%&()*+,-./:;?'
+
+# A tokenizer that gives this the same ids word by word as whole is taken to do so for any text.
+_PROBE = " It's  12,\tOR\n\nso.\r\n\x0b\x0cÉté!? (Straße) a-b ".encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,8 +44,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return b"".join(map(_ID.pack, ids))
+
+
 class Encoder:
-    """Texts to packed ids. A tokenizer that ignores spacing is asked once per distinct word."""
+    """Texts to packed ids.
+
+    A tokenizer that ignores case and spacing, and parts words from the signs behind them, is asked
+    only once per distinct word. Any other is given whole texts.
+    """
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -52,15 +70,20 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        whole, *words = self._ask([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == b"".join(words)
+    def _spelling(self) -> dict[int, str]:
+        """How the tokenizer's model spells each plain letter."""
+        split = self._tokenizer.pre_tokenizer
+        return {ord(c): split.pre_tokenize_str(c)[0][0] for c in _LETTERS} if split else {}
+
+    @cached_property
+    def _goes_by_words(self) -> bool:
+        return self._by_words(pa.array([_PROBE])) == list(self._ask([_PROBE]))
 
     def _ask(self, texts: list[bytes]) -> Iterator[bytes]:
         for at in range(0, len(texts), _ASKED_AT_ONCE):
             spelt = [text.decode(errors="replace") for text in texts[at : at + _ASKED_AT_ONCE]]
             for found in self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False):
-                yield struct.pack(f"<{len(found)}I", *found.ids)
+                yield _packed(found.ids)
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
@@ -68,21 +91,37 @@ class Encoder:
             self._known = dict(islice(self._known.items(), len(self._known) // 2))
             self._known_bytes = sum(map(len, self._known))
         recalled = list(map(self._known.get, words))
+        tokenize, spelling, odd = self._tokenizer.model.tokenize, self._spelling, []
         missing = [at for at, ids in enumerate(recalled) if ids is None]
-        for at, ids in zip(missing, self._ask([words[at] for at in missing])):
-            recalled[at] = self._known[words[at]] = ids
-            self._known_bytes += len(words[at])
+        for at in missing:
+            if _PLAIN_STEM.fullmatch(stem := words[at].decode(errors="replace")):
+                recalled[at] = _packed([token.id for token in tokenize(stem.translate(spelling))])
+            else:
+                odd.append(at)
+        for at, ids in zip(odd, self._ask([words[at] for at in odd])):
+            recalled[at] = ids
+        learned = {words[at]: recalled[at] for at in missing}
+        self._known.update(learned)
+        self._known_bytes += sum(map(len, learned))
         return recalled
 
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = split.values.dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)
+        plain = pc.if_else(is_plain, words.dictionary, None)
+        stems = pc.coalesce(pc.utf8_lower(pc.ascii_rtrim(plain, _CLOSING_SIGNS)), words.dictionary)
+        signs = pc.utf8_ltrim(plain, _LETTERS).fill_null("")
+        parts = pa.concat_arrays([stems, signs]).view(pa.binary()).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._recall(distinct), pa.binary()).take(parts.indices)
+        ids = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each UTF-8 text, without added special tokens."""
-        if not self._ignores_spacing:
-            return list(self._ask(texts.to_pylist()))
-        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        words = split.values.view(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._recall(distinct), pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+        return self._by_words(texts) if self._goes_by_words else list(self._ask(texts.to_pylist()))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int, end_id: int = 0) -> DataFrame:
