@@ -178,29 +178,40 @@ class _Slots(dict):
         self.vocabulary, self.words_of = vocabulary, regex.compile(vocabulary.pattern).findall
         self.fresh, self.filled, self.size = [], 0, 0
 
-    def __missing__(self, word: str | bytes) -> bytes:
-        content = word.encode() if isinstance(word, str) else word
-        self.size += len(content)
-        if len(content) > _LONGEST_FOLDED_WORD and content not in self.vocabulary.ranks:
-            slots = b"".join(map(self.__getitem__, self.vocabulary.cut(content)))
+    def __missing__(self, word: bytes) -> bytes:
+        if len(word) > _LONGEST_FOLDED_WORD and word not in self.vocabulary.ranks:
+            tokens = self.vocabulary.cut(word)
+            slot_of = {token: self._fill(token) for token in dict.fromkeys(tokens)}
+            self[word] = b"".join(map(slot_of.get, tokens))
         else:
-            slots, self.filled = self.filled.to_bytes(4, "little"), self.filled + 1
-            self.fresh.append(content)
-        return self.setdefault(word, slots)
+            self[word] = self._fill(word)
+        self.size += len(word)
+        return self[word]
+
+    def _fill(self, word: bytes) -> bytes:
+        self.fresh.append(word)
+        self.filled += 1
+        return (self.filled - 1).to_bytes(4, "little")
+
+    def _split(self, stretch: bytes) -> bytes:
+        return b"".join([self[w.encode()] for w in self.words_of(stretch.decode(errors="replace"))])
 
     def of_texts(self, texts: list[bytes]) -> pa.Array:
-        """The packed slots of each text. The pattern runs once per distinct stretch of a batch."""
+        """The packed slots of each text.
+
+        The usual pattern runs only on the distinct stretches between spaces that aren't known words.
+        """
         codes = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = np.cumsum([0, *map(len, texts)])
         is_bound = np.zeros(len(codes) + 1, bool)
-        if self.vocabulary.pattern == SPLIT_PATTERN:
+        if usual := self.vocabulary.pattern == SPLIT_PATTERN:
             is_bound[:-2] = (codes[:-1] == 0x20) & _OPENS_WORD[codes[1:]]
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound).astype(np.int32)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(codes)]
         stretches = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers).dictionary_encode()
         slots = [
-            b"".join(map(self.__getitem__, self.words_of(stretch.decode(errors="replace"))))
+            (usual and self.get(stretch)) or self._split(stretch)
             for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)
         ]
         in_order = pa.array(slots, pa.binary()).take(stretches.indices)
