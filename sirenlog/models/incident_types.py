@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # Labelled posts whose id ends in one of these digits are held out for testing.
 TEST_DIGITS = ("0", "1")
 
+# Small, because it is added for every hashed feature, and most of those hold no token.
+_SMOOTHING = 0.1
+
 
 @dataclass(frozen=True)
 class LearnedTypes:
@@ -54,10 +57,9 @@ def learn_types(
     )
     model = TokenClassifier.train(
         examples.where(F.col("split") == "train"),
-        NaiveBayes(smoothing=0.5),
+        lambda _: NaiveBayes(smoothing=_SMOOTHING),
         model_path,
         default=rules.unmatched_type,
-        one_in=2000,
     )
     tested = model.apply(examples.where(F.col("split") == "test"))
     accuracies = tested.agg(_accuracy("predicted"), _accuracy("by_rules")).first()

@@ -1,5 +1,7 @@
 """The chance that an episode will need reinforcements, judged when its first post appears."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,12 @@ from sirenlog.models.tokens import TokenClassifier, text_tokens
 from sirenlog.operators.lineage import checkpointed
 from sirenlog.rules import DEFAULT_ZONE
 
+log = logging.getLogger(__name__)
+
+# The pull of each weight towards zero, against the summed loss. A token therefore needs the same
+# number of episodes to matter, however many others there are.
+_PENALTY = 8.0
+
 
 def alarm_tokens(zone: str = DEFAULT_ZONE) -> Column:
     """All that the model may know of a post: its words, its units, its account and its time."""
@@ -26,12 +34,23 @@ def alarm_tokens(zone: str = DEFAULT_ZONE) -> Column:
 
 
 def score_episodes(
-    facts: DataFrame, model_path: str, test_from: str, zone: str = DEFAULT_ZONE
+    facts: DataFrame,
+    model_path: str,
+    test_from: str,
+    zone: str = DEFAULT_ZONE,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """Each episode's `risk`, by a model of those that started before the time `test_from`.
 
-    The model is stored at `model_path`. `facts` must have kept their `text`.
+    The model is stored at `model_path`. `facts` must have kept their `text`. A fit that is ended by
+    `max_iterations` is logged, and the stored model says that it hasn't converged.
     """
+
+    def learner(size: int) -> LogisticRegression:
+        return LogisticRegression(
+            regParam=_PENALTY / size, standardization=False, tol=1e-4, maxIter=max_iterations
+        )
+
     facts = checkpointed(facts)
     earlier = F.col("started_at") < read_instant(F.lit(test_from))
     outcomes = episodes_of(facts).select(
@@ -41,13 +60,10 @@ def score_episodes(
     )
     alarms = outcomes.join(facts, "tweet_id").withColumn("tokens", alarm_tokens(zone))
     examples = checkpointed(alarms.select(*outcomes.columns, "tokens"))
-    model = TokenClassifier.train(
-        examples.where(F.col("split") == "train"),
-        LogisticRegression(regParam=0.002, standardization=False, tol=1e-4, maxIter=40),
-        model_path,
-        default=False,
-        one_in=200,
-    )
+    training = examples.where(F.col("split") == "train")
+    model = TokenClassifier.train(training, learner, model_path, default=False)
+    if not model.converged:
+        log.warning("the risk model has not converged after %d iterations", max_iterations)
     return model.apply(examples).select(
         F.col("tweet_id").alias("first_id"),
         "split",

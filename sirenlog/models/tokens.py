@@ -1,19 +1,19 @@
 """Posts as sets of tokens, and classifiers over such sets that are kept in a folder."""
 
+from collections.abc import Callable
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlog.errors import InvalidParameter
 from sirenlog.folders import Folder
 from sirenlog.functions.text import fold_accents
 from sirenlog.operators.lineage import checkpointed
 
-# These two bound the size of a model, which every task receives, whatever it was trained on.
-MAX_TOKENS = 1 << 16
-MAX_LABELS = 100
+# Every token is hashed into one of this many features, so a model's size doesn't follow its input.
+FEATURES = 1 << 16
 
 _ABOUT = "about.json"
 _STEPS = "steps"
@@ -25,44 +25,42 @@ def text_tokens(upper_text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"(?<![0-9])10-[0-9]+|\p{L}+"), 0))
 
 
-def vocabulary(size: int, one_in: int) -> CountVectorizer:
-    """Turns `tokens` into `features`, for tokens that recur in one in `one_in` of `size` rows."""
-    return CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        binary=True,
-        vocabSize=MAX_TOKENS,
-        minDF=float(min(size, max(2, size // one_in))),
-    )
+def hashing(features: int = FEATURES) -> HashingTF:
+    """Turns `tokens` into `features`. No token is left out, however rare."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
 
 
 class TokenClassifier:
-    """The classifier stored at `path`."""
+    """The classifier stored at `path`. It has `converged` unless its fit ran out of iterations."""
 
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
-        self.labels: list = folder.read_note(_ABOUT)["labels"]
+        about = folder.read_note(_ABOUT)
+        self.labels: list = about["labels"]
+        self.converged: bool = about.get("converged", True)
         self._steps = PipelineModel.load(folder / _STEPS) if len(self.labels) > 1 else None
 
     @classmethod
     def train(
-        cls, examples: DataFrame, learner: Estimator, path: str, default: object, one_in: int
+        cls, examples: DataFrame, learner: Callable[[int], Estimator], path: str, default: object
     ) -> "TokenClassifier":
         """Learn `truth` from `tokens`, store the model in the new folder `path`, and load it.
 
-        If the examples have one label the model always gives that, and `default` if they have none.
+        `learner` is given the number of examples. If they have one label the model always gives
+        that, and `default` if they have none.
         """
         spark = examples.sparkSession
         examples = checkpointed(examples.select("tokens", "truth"))
-        sizes = dict(examples.groupBy("truth").count().take(MAX_LABELS + 1))
-        if len(sizes) > MAX_LABELS:
-            raise InvalidParameter(f"the examples have more than {MAX_LABELS} different labels")
-        labels, folder = sorted(sizes) or [default], Folder(spark, path)
+        sizes = dict(examples.groupBy("truth").count().collect())
+        labels, folder, converged = sorted(sizes) or [default], Folder(spark, path), True
         if len(labels) > 1:
             index = F.array_position(F.lit(labels), F.col("truth")) - 1
-            steps = Pipeline(stages=[vocabulary(sum(sizes.values()), one_in), learner])
-            steps.fit(examples.withColumn("label", index)).save(folder / _STEPS)
-        folder.publish_note(_ABOUT, {"labels": labels})
+            steps = Pipeline(stages=[hashing(), learner(sum(sizes.values()))])
+            fitted = steps.fit(examples.withColumn("label", index))
+            fitted.save(folder / _STEPS)
+            if (model := fitted.stages[-1]).hasParam("maxIter"):
+                converged = model.summary.totalIterations < model.getMaxIter()
+        folder.publish_note(_ABOUT, {"labels": labels, "converged": converged})
         return cls(spark, path)
 
     def apply(self, rows: DataFrame) -> DataFrame:

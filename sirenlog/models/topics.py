@@ -1,18 +1,19 @@
 """Themes among the posts that no rule classifies, as proposals for new incident types.
 
 Dispatchers use stock phrases, so what is clustered is the distinct wordings, each weighing as much
-as its posts.
+as its posts. Every word takes part, and counts by the logarithm of the posts that have it, so a
+typo or a name hardly moves a wording.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlog.functions.addresses import without_addresses
-from sirenlog.models.tokens import MAX_TOKENS, text_tokens
+from sirenlog.models.tokens import hashing, text_tokens
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed, where_computed
 from sirenlog.operators.numbering import top
@@ -20,8 +21,8 @@ from sirenlog.plans.facts import current_posts
 from sirenlog.plans.readings import with_readings
 from sirenlog.rules import CLOSING_PHRASES, STANDARD, Rules
 
-# A token takes part if one in this many of the posts has it; rarer ones are mostly typos and names.
-_COMMON_ONE_IN = 500
+# Words are hashed into this many dimensions, in which every centre is dense.
+_DIMENSIONS = 1 << 12
 
 # A word is typical of a theme if at least this share of the theme's posts has it.
 _TYPICAL_SHARE = 0.2
@@ -51,51 +52,53 @@ def find_topics(
     """
     unclassified = checkpointed(_unclassified(posts, rules))
     total = unclassified.count()
-    common = _common_tokens(unclassified, max(2, total // _COMMON_ONE_IN))
-    worded = _with_wording(unclassified, common)
-    wordings = worded.groupBy("words").agg(
-        F.count("*").alias("n_posts"), F.min("text_clean").alias("example")
-    )
-    clustered = checkpointed(_cluster(checkpointed(wordings), total, common, topics))
+    wordings = checkpointed(_wordings(unclassified))
+    clustered = checkpointed(_cluster(wordings, total, topics))
 
     largest_first = [F.desc("n_posts"), F.asc("typical_words"), F.asc("cluster")]
     themes = top(_describe(clustered, total, top_words), "topic", largest_first, topics + 1)
-    topic_of = clustered.join(themes, "cluster").select("words", "topic")
-    members = lookup(worded, topic_of, ["words"]).select("tweet_id", "topic")
+    topic_of = clustered.join(themes, "cluster").select("said", "topic")
+    members = lookup(unclassified, topic_of, ["said"]).select("tweet_id", "topic")
     return Topics(themes.drop("cluster"), members)
 
 
 def _unclassified(posts: DataFrame, rules: Rules) -> DataFrame:
     stop_words = StopWordsRemover.loadDefaultStopWords("spanish")
     fillers = " ".join([*stop_words, *rules.unit_kinds, *CLOSING_PHRASES]).upper()
-    said = text_tokens(without_addresses(F.col("core_upper")))
+    tokens = text_tokens(without_addresses(F.col("core_upper")))
+    said = F.sort_array(F.array_except(tokens, text_tokens(F.lit(fillers))))
     read = with_readings(current_posts(posts), rules)
     return where_computed(read, F.col("tipo_incidente") == rules.unmatched_type).select(
-        "tweet_id", "text_clean", F.array_except(said, text_tokens(F.lit(fillers))).alias("tokens")
+        "tweet_id", "text_clean", said.alias("said")
     )
 
 
-def _common_tokens(posts: DataFrame, min_posts: int) -> list[str]:
-    counts = posts.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    common = counts.where(F.col("count") >= min_posts).orderBy(F.desc("count"), "token")
-    return [row.token for row in common.take(MAX_TOKENS)]
-
-
-def _with_wording(posts: DataFrame, common: list[str]) -> DataFrame:
-    """Add `words`: a post's common words, or its common radio codes if it has none."""
-    known = F.filter("tokens", lambda token: token.isin(common))
-    words = F.filter("tokens", lambda token: token.isin([*filter(str.isalpha, common)]))
-    wording = F.when(F.size("words") > 0, F.col("words")).otherwise(known)
-    return posts.withColumn("words", words).withColumn("words", F.sort_array(wording))
-
-
-def _cluster(wordings: DataFrame, total: int, common: list[str], topics: int) -> DataFrame:
+def _wordings(posts: DataFrame) -> DataFrame:
+    """One row for all posts that have `said` the same, with `tokens` repeated by their weight."""
+    wordings = checkpointed(
+        posts.groupBy("said")
+        .agg(F.count("*").alias("n_posts"), F.min("text_clean").alias("example"))
+        .withColumn("wording", F.monotonically_increasing_id())
+    )
+    uses = wordings.select("wording", "n_posts", F.explode("said").alias("token"))
+    counts = uses.groupBy("token").agg(F.sum("n_posts").alias("n_with"))
+    is_word = ~F.col("token").contains("-")
+    weighted = F.array_repeat("token", F.log2(2 * F.col("n_with")).cast("int"))
+    tokens = F.when(
+        F.bool_or(is_word & (F.col("n_with") > 1)), F.collect_list(F.when(is_word, weighted))
+    ).otherwise(F.collect_list(weighted))
+    counted = lookup(uses, counts, ["token"])
+    weighed = counted.groupBy("wording").agg(F.flatten(tokens).alias("tokens"))
+    return wordings.join(weighed, "wording", "left").drop("wording")
+
+
+def _cluster(wordings: DataFrame, total: int, topics: int) -> DataFrame:
     """Add each wording's `cluster`, by weighted k-means."""
-    wordless = wordings.where(F.size("words") == 0).withColumn("cluster", F.lit(_WORDLESS))
-    if not common:
+    wordless = wordings.where(F.col("tokens").isNull()).withColumn("cluster", F.lit(_WORDLESS))
+    worded = wordings.where(F.col("tokens").isNotNull())
+    if worded.isEmpty():
         return wordless
-    counter = CountVectorizerModel.from_vocabulary(common, inputCol="words", outputCol="counts")
-    counted = counter.transform(wordings.where(F.size("words") > 0))
+    counted = hashing(_DIMENSIONS).setOutputCol("counts").transform(worded)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
 
     # Spark draws the first centres without regard to weights, and would spend most of them on the
@@ -117,7 +120,7 @@ def _describe(clustered: DataFrame, total: int, top_words: int) -> DataFrame:
     )
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("n_with"), "word")))
     typical = (
-        clustered.withColumn("word", F.explode("words"))
+        clustered.withColumn("word", F.explode(F.array_distinct("tokens")))
         .groupBy("cluster", "word")
         .agg(F.sum("n_posts").alias("n_with"))
         .join(sizes, "cluster")

@@ -5,73 +5,42 @@ lower ids. Keywords are literal and match in any case, also inside words. An emp
 nothing. A match is a struct of the rule's `priority`, `rule_id` and `label`.
 """
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed
 from sirenlog.schemas import INT, LONG, TEXT, record
 
-# Up to this many rules are written into the query itself; longer lists are joined.
-INLINE_LIMIT = 200
-
-# A joined keyword is looked up by its start: the longest of these widths that it fills.
+# A keyword is looked up by its start: the longest of these widths that it fills.
 _ANCHOR_WIDTHS = (16, 8, 4, 2, 1)
 
 _MATCH = record(priority=INT, rule_id=LONG, label=TEXT)
 
 
-def with_first_rule(
-    rows: DataFrame, text: str, rules: DataFrame, inline_limit: int = INLINE_LIMIT
-) -> DataFrame:
+def with_first_rule(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
     """Add `rule`: the first rule whose keyword is in the column `text`, or null."""
-    matched = _with_matches(rows, text, rules, inline_limit, F.coalesce, F.min)
-    return matched.withColumnRenamed("_matched", "rule")
+    return _with_matches(rows, text, rules, F.min("match").alias("rule"))
 
 
-def with_all_rules(
-    rows: DataFrame, text: str, rules: DataFrame, inline_limit: int = INLINE_LIMIT
-) -> DataFrame:
+def with_all_rules(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
     """Add `rules`: all rules whose keyword is in the column `text`, in order."""
-    matched = _with_matches(rows, text, rules, inline_limit, F.array, F.collect_list)
-    in_order = F.sort_array(F.array_compact(F.coalesce("_matched", F.array())))
-    return matched.withColumn("rules", in_order).drop("_matched")
+    matched = _with_matches(rows, text, rules, F.collect_list("match").alias("rules"))
+    return matched.withColumn("rules", F.sort_array(F.coalesce("rules", F.array())))
 
 
-def _with_matches(
-    rows: DataFrame,
-    text: str,
-    rules: DataFrame,
-    inline_limit: int,
-    across_columns: Callable[..., Column],
-    across_rows: Callable[[str], Column],
-) -> DataFrame:
+def _with_matches(rows: DataFrame, text: str, rules: DataFrame, gathered: Column) -> DataFrame:
     usable = rules.where(F.col("keyword") != "").withColumn("keyword", F.upper("keyword"))
     upper = rows.withColumn("_upper", F.upper(text))
-    first = usable.orderBy("priority", "rule_id").take(inline_limit + 1)
-    if len(first) <= inline_limit:
-        return upper.withColumn("_matched", across_columns(*_inline(first))).drop("_upper")
-    found = _joined(upper, usable).groupBy("_upper").agg(across_rows("match").alias("_matched"))
+    found = _joined(upper, usable).groupBy("_upper").agg(gathered)
     return lookup(upper, found, ["_upper"]).drop("_upper")
 
 
-def _inline(rules: Sequence[Row]) -> list[Column]:
-    """A column for each rule, which is null unless it matches, and a last one that always is."""
-
-    def tested(rule: Row) -> Column:
-        match = F.struct(*(F.lit(rule[name]) for name in _MATCH.names)).cast(_MATCH)
-        return F.when(F.col("_upper").contains(rule.keyword), match)
-
-    return [*map(tested, rules), F.lit(None).cast(_MATCH)]
-
-
 def _joined(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each distinct text with the rules whose start it holds, then test the whole keyword."""
     width = F.coalesce(*(F.when(F.length("keyword") >= n, n) for n in _ANCHOR_WIDTHS))
     anchored = rules.withColumn("anchor", F.left("keyword", width))
-    widths = [row[0] for row in rules.select(width).distinct().collect()]
+    widths = [row[0] for row in rules.select(width).distinct().collect()] or _ANCHOR_WIDTHS[:1]
     pieces = [F.regexp_extract_all("_upper", F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in widths]
 
     distinct = rows.select("_upper").distinct()

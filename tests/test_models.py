@@ -12,6 +12,7 @@ from sirenlog.models import queries
 from sirenlog.models.forecast import backtest
 from sirenlog.models.incident_types import label_posts, learn_types
 from sirenlog.models.reinforcements import score_alarms, score_episodes
+from sirenlog.models.tokens import TokenClassifier
 from sirenlog.models.topics import find_topics
 from sirenlog.plans.facts import facts_of
 from sirenlog.plans.sql import CURRENT_POSTS
@@ -55,6 +56,13 @@ def test_types_are_learned_from_training_labels_only_and_stored(spark, tmp_path)
     assert label_posts(new, str(tmp_path)).collect() == [("7", "Temporal")]
 
 
+def test_any_number_of_labels_is_learned_even_from_one_post_each(spark, tmp_path):
+    words = {f"{n}5": "".join(chr(ord("a") + int(digit)) for digit in str(n)) for n in range(101)}
+    posts = frame(spark, POST, [post(*pair) for pair in words.items()])
+    learned = learn_types(posts, reviews_of(spark, words), str(tmp_path))
+    assert dict(learned.rows.drop("split").collect()) == words
+
+
 def test_without_training_labels_every_post_gets_the_general_type(spark, tmp_path):
     posts = frame(spark, POST, [post("1"), post("2")])
     learned = learn_types(posts, reviews_of(spark, {"1": "Reservada"}), str(tmp_path))
@@ -94,6 +102,23 @@ def test_later_posts_of_held_out_episodes_change_no_risk(spark, tmp_path):
     assert knowing == pytest.approx(dict(alone.collect()))
 
 
+def test_a_small_account_moves_its_risk_and_an_unfinished_fit_says_so(spark, tmp_path):
+    accounts = ["chico"] * 20 + ["norte"] * 5000
+    posts = [post(f"a{n}", f"SUR {n}", source_username=name) for n, name in enumerate(accounts)]
+    sent = (n for n, name in enumerate(accounts) if name == "chico" or n % 10 == 0)
+    posts += [post(f"r{n}", f"SALE Q-1 A SUR {n}", at=9, source_username=accounts[n]) for n in sent]
+    facts = facts_of(frame(spark, POST, posts), keep=["text"])
+
+    scored = score_episodes(facts, f"{tmp_path}/whole", stamp(DAY))
+    risks = dict(scored.select("first_id", "risk").collect())
+    unknown = facts_of(frame(spark, POST, [post("1", "SUR 1", source_username="x")]), keep=["text"])
+    assert risks["a0"] > 1.5 * score_alarms(unknown, f"{tmp_path}/whole").first().risk
+    assert TokenClassifier(spark, f"{tmp_path}/whole").converged
+
+    score_episodes(facts, f"{tmp_path}/cut", stamp(DAY), max_iterations=1)
+    assert not TokenClassifier(spark, f"{tmp_path}/cut").converged
+
+
 @pytest.mark.parametrize(("scale", "allowed"), [("sf0.01", 1.1), ("sf0.1", 1.0)])
 def test_the_forecast_holds_its_own_against_the_mean(spark, scale, allowed):
     rows = queries.daily_volume_forecast(spark, supplied(scale)).collect()
@@ -135,6 +160,13 @@ def test_topics_follow_the_wording_and_not_the_address(spark):
     assert [topic_of.get(str(n)) for n in range(26)] == [1] * 12 + [2] * 8 + [None] * 5 + [3]
 
 
+def test_a_rare_theme_gets_its_words(spark):
+    wordings = ["ENJAMBRE DE ABEJAS"] * 12_000 + ["ASCENSOR DETENIDO"] * 20
+    posts = frame(spark, POST, [post(str(n), text) for n, text in enumerate(wordings)])
+    themes = find_topics(posts).themes.select("n_posts", "typical_words")
+    assert dict(themes.collect()) == {12_000: "ABEJAS, ENJAMBRE", 20: "ASCENSOR, DETENIDO"}
+
+
 def test_the_stock_phrases_of_the_supplied_posts_each_get_a_theme(spark, supplied_dir):
     themes = column(queries.unclassified_topics(spark, supplied_dir), "typical_words")
     phrases = {"ABEJAS, ENJAMBRE", "ARBOL, CAIDO", "ANEGADA, CALZADA", "GAS, OLOR", "SOCAVON"}

@@ -11,7 +11,7 @@ from sirenlog.errors import InvalidParameter
 from sirenlog.operators.dedupe import keep_greatest, keep_least
 from sirenlog.operators.graphs import connected_components, hops_from_leader
 from sirenlog.operators.joins import lookup
-from sirenlog.operators.keywords import INLINE_LIMIT, with_all_rules, with_first_rule
+from sirenlog.operators.keywords import with_all_rules, with_first_rule
 from sirenlog.operators.numbering import number_as_found, number_in_order
 from sirenlog.operators.running import max_before, min_after, sum_before, with_running
 from sirenlog.operators.sessions import slot_spans, with_session_start
@@ -147,16 +147,15 @@ def test_a_slip_is_found_anywhere_in_a_long_text(spark):
     assert families(found) == {frozenset({2 * n, 2 * n + 1}) for n in range(len(slips))}
 
 
-@pytest.mark.parametrize("inline_limit", [INLINE_LIMIT, 0], ids=["inline", "joined"])
-def test_keywords_match_literally_and_in_order(spark, inline_limit):
+def test_keywords_match_literally_and_in_order(spark):
     keywords = ["", "%", "a.c", "ß", "gas ", "de gas", "DE GAS", "🔥 fuga de gas en casa", "(x"]
     rules = [(n, -len(keyword), keyword, f"tipo {n}") for n, keyword in enumerate(keywords)]
     texts = [None, "", "abc", "100%", "A.C(X", "masse", "gas", "🔥 Fuga de gas en casa"] * 2
     rows = spark.createDataFrame(zip(texts), "text string")
     table = spark.createDataFrame(rules, KEYWORD_RULE)
 
-    matched = with_first_rule(rows, "text", table, inline_limit)
-    found = with_all_rules(matched, "text", table, inline_limit).collect()
+    matched = with_first_rule(rows, "text", table)
+    found = with_all_rules(matched, "text", table).collect()
     assert len(found) == len(texts)
     for text, first, every in found:
         wanted = sorted(
@@ -165,3 +164,8 @@ def test_keywords_match_literally_and_in_order(spark, inline_limit):
             if text and keyword and keyword.upper() in text.upper()
         )
         assert (first, every) == (min(wanted, default=None), wanted)
+
+
+def test_without_usable_rules_nothing_matches(spark):
+    table = spark.createDataFrame([(1, 1, "", "tipo")], KEYWORD_RULE)
+    assert with_all_rules(spark.sql("select 'gas' text"), "text", table).collect() == [("gas", [])]
