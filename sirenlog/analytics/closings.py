@@ -5,31 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenlog.analytics.episodes import KEYS
+from sirenlog.analytics.episodes import KEYS, episodes_of, placed_posts
 from sirenlog.functions.text import any_of
 from sirenlog.functions.times import DAY
-from sirenlog.rules import CLOSING_PHRASES, FALSE_ALARM
+from sirenlog.operators.joins import lookup
+from sirenlog.operators.lineage import checkpointed
+from sirenlog.operators.sessions import slot_of
+from sirenlog.rules import CLOSING_PHRASES, EPISODE_GAP, FALSE_ALARM
 
 
 def with_closings(
-    episodes: DataFrame, within: int = DAY, phrases: Sequence[str] = CLOSING_PHRASES
+    facts: DataFrame, within: int = DAY, phrases: Sequence[str] = CLOSING_PHRASES
 ) -> DataFrame:
     """Each alarm's episode with the `outcome` and time of the note that closed it, if one did.
 
-    A note repeats its alarm after one of `phrases`, and so forms an episode of its own. It closes
-    the episode just before it at the same place, if that had a post at most `within` seconds
-    earlier. Episodes are spaced in time, so the calendar bounds how many one place can have.
+    A note repeats its alarm after one of `phrases`. The first note after an episode's start closes
+    it, unless another has started at that place, or its last post is over `within` seconds ago.
     """
     phrase = rf"\A({any_of(phrases)}): "
     parts = {
         "note": F.regexp_extract("place", phrase, 1),
         "place": F.regexp_replace("place", phrase, ""),
     }
+    posts = checkpointed(placed_posts(facts).withColumns(parts))
+    episodes = checkpointed(episodes_of(posts.where(F.col("note") == "")))
+    notes = _first_notes(posts.where(F.col("note") != ""), episodes)
     timeline = Window.partitionBy(*KEYS).orderBy("started_at", "note")
     silence = F.unix_seconds("next.started_at") - F.unix_seconds("ended_at")
     closes = (F.col("next.note") != "") & (silence <= within)
     return (
-        episodes.withColumns(parts)
+        episodes.withColumn("note", F.lit(""))
+        .unionByName(notes, allowMissingColumns=True)
         .withColumn("next", F.lead(F.struct("note", "started_at")).over(timeline))
         .where(F.col("note") == "")
         .select(
@@ -44,6 +50,22 @@ def with_closings(
     )
 
 
+def _first_notes(notes: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The notes that can close an episode: a slot's first, and its first after an episode's start.
+
+    At most one episode starts in a slot, so the calendar bounds the length of a place's timeline.
+    """
+    start = F.unix_seconds("started_at")
+    starts = episodes.select(*KEYS, slot_of(start, EPISODE_GAP).alias("slot"), start.alias("start"))
+    slotted = notes.withColumn("slot", slot_of(F.col("second"), EPISODE_GAP))
+    return (
+        lookup(slotted, starts, [*KEYS, "slot"])
+        .groupBy(*KEYS, "slot", F.col("second") >= F.col("start"))
+        .agg(F.min(F.struct(F.col("posted_at").alias("started_at"), "note")).alias("first"))
+        .select(*KEYS, "first.*")
+    )
+
+
 def outcomes_by_type(closed: DataFrame, false_alarm: str = FALSE_ALARM) -> DataFrame:
     """Per type: how many episodes get closed, how many as false alarms, and how long that takes.
 

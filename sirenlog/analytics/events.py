@@ -33,7 +33,8 @@ def event_groups(facts: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
         .withColumn("node", F.coalesce(F.array_min("anchors"), "tweet_id"))
     )
     edges = anchored.select("node", F.explode("anchors").alias("other"))
-    members = with_component(anchored, "node", connected_components(edges))
+    members = with_component(anchored.drop("anchors"), "node", connected_components(edges))
+    members = checkpointed(members)
     groups = members.groupBy("component").agg(
         F.min_by("tweet_id", F.struct("second", "tweet_id")).alias("group_id"),
         F.count("*").alias("n_posts"),

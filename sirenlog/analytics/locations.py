@@ -75,7 +75,7 @@ def aliases(incidents: DataFrame) -> DataFrame:
         .withColumn("spelling", F.monotonically_increasing_id())
     )
     slips = one_slip_edges(spread(spellings), "spelling", "location", within=["username"])
-    members = with_component(spellings, "spelling", connected_components(slips))
+    members = checkpointed(with_component(spellings, "spelling", connected_components(slips)))
     families = members.groupBy("component").agg(
         F.min_by("location", F.struct(-F.col("n_incidents"), "location")).alias("canonical"),
         F.count("*").alias("n_spellings"),

@@ -95,7 +95,7 @@ def peak_concurrent_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How and when each episode was closed, where a closing note says so."""
-    return closings.with_closings(episodes_of(_facts(spark, data_dir)))
+    return closings.with_closings(_facts(spark, data_dir))
 
 
 def closing_outcomes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

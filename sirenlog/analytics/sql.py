@@ -167,16 +167,24 @@ with marked as (
     select * exclude (place), split_part(place, ': ', 1) as opening,
         if(opening in {CLOSING_PHRASES} and opening <> place, opening, '') as note,
         if(note = '', place, place[length(note) + 3:]) as bare_place
-    from {_EPISODES}
+    from {FACTS} where place is not null
+), alarms as (select *, bare_place as place from marked where note = ''),
+events as (
+    select any_value(tweet_id) filter (opens) as first_id, account, place, '' as note,
+        any_value(tipo_incidente) filter (opens) as tipo_incidente,
+        min(posted_at) as started_at, max(posted_at) as ended_at
+    from {with_episode("alarms", "account, place")} group by account, place, episode
+    union all select tweet_id, account, bare_place, note, null, posted_at, null
+    from marked where note <> ''
 ), followed as (
     select a.*, b.note as next_note, b.started_at as next_at,
         b.note <> '' and b.started_at <= a.ended_at + interval 1 day as closes
-    from marked a left join marked b on a.account = b.account and a.bare_place = b.bare_place
+    from events a left join events b on a.account = b.account and a.place = b.place
         and b.started_at >= a.started_at and b.first_id <> a.first_id
     where a.note = ''
     qualify row_number() over (partition by a.first_id order by b.started_at, b.note) = 1
 )
-select first_id, account, bare_place as place, tipo_incidente, started_at,
+select first_id, account, place, tipo_incidente, started_at,
     if(closes, next_note, null) as outcome, if(closes, next_at, null) as closed_at,
     date_diff('second', started_at, closed_at) as seconds_open
 from followed"""

@@ -1,9 +1,11 @@
 """Finding the address in a post, and taking it apart.
 
-An address is known by its shape, so no list of incident wording is needed: a route with its
-kilometre, or a street with a number or a cross street, and perhaps a town after a comma. Where a
-street's name starts is clear after a word such as CALLE or after a separator. Otherwise it is taken
-to be one word, with any articles and titles before it.
+An address is known by its shape: a route with its kilometre, or a street with a number or a cross
+street, and perhaps a town after a comma.
+
+Where a street's name starts is clear after a word such as CALLE or after a separator. Otherwise it
+is taken to be one word, with any articles and titles before it, or two words around DE. An address
+with a word such as CALLE goes before one without, wherever in the text they stand.
 """
 
 import unicodedata
@@ -26,22 +28,26 @@ _WORD = r"\p{L}[\p{L}\p{M}']*+(?!-?[0-9])"
 # Streets are named after dates too, as in 21 DE MAYO.
 _DAY_OF = "[0-9]{1,2} DE "
 
-_CROSSING = "(?: ?/ ?| ESQUINA )"
 _NAME = f"(?:{_DAY_OF})?{_WORD}(?: (?!ESQUINA |CON ){_WORD}){{0,3}}"
 _TYPE = rf"{any_of((*STREET_TYPES, *ABBREVIATIONS))}(?:\. ?| )"
 _ROUTE = "RUTA [A-Z]?-?[0-9]+"
+_CROSSING = f"(?: ?/ ?| ESQUINA | CON (?={_TYPE}|{_ROUTE}))"
 _NUMBER = rf"(?:KM |N[°º] ?|#)?(?!{_DAY_OF})[0-9]{{1,5}}(?![\p{{L}}0-9%:-]|[.,][0-9])"
 
 _SHORT_NAME = (
     rf"(?:{_DAY_OF}|{any_of(NAME_OPENERS)} ){{0,2}}(?!{any_of(NOT_NAMES)} )(?=\S\S){_WORD}"
 )
 _SEPARATED_NAME = rf"(?<=[\p{{L}}\p{{M}}](?:,| -) )(?:{_WORD} ){{1,2}}{_SHORT_NAME}"
-_STREET = f"(?:{_ROUTE}|{_TYPE}{_NAME}|{_SEPARATED_NAME}|{_SHORT_NAME})"
+_BARE_STREET = f"(?:{_SEPARATED_NAME}|(?:{_WORD} DEL? )?{_SHORT_NAME})"
 _CROSS_STREET = f"{_CROSSING}(?:{_ROUTE}|(?:{_TYPE})?{_NAME})"
-_ADDRESS = (
-    r"(?<![\p{L}\p{M}0-9-])"
-    f"(?:{_STREET}(?: {_NUMBER}|{_CROSS_STREET})|{_ROUTE}|{_TYPE}{_SHORT_NAME})(?:, {_NAME})?"
+_SPOT = f"(?: {_NUMBER}|{_CROSS_STREET})"
+_TYPED = (
+    f"(?:{_ROUTE}|{_TYPE}{_NAME}){_SPOT}|{_ROUTE}|{_TYPE}{_SHORT_NAME}"
+    f"|{_BARE_STREET}(?={_CROSSING}(?:{_TYPE}|{_ROUTE})){_CROSS_STREET}"
 )
+_START, _TOWN = r"(?<![\p{L}\p{M}0-9-])", f"(?:, {_NAME})?"
+_TYPED_ADDRESS = f"{_START}(?:{_TYPED}){_TOWN}"
+_ADDRESS = f"{_START}(?:{_TYPED}|{_BARE_STREET}{_SPOT}){_TOWN}"
 
 # A unit sent to help another town names only that.
 _HELPED_TOWN = f"(?<=APOYO EN ){_NAME}"
@@ -52,10 +58,11 @@ def _evenly_spaced(upper_text: Column) -> Column:
 
 
 def find_address(upper_text: Column) -> Column:
-    """The first address in a clean upper-case text, in one spelling; null if there is none."""
+    """The address in a clean upper-case text, in one spelling; null if there is none."""
     spaced = _evenly_spaced(upper_text)
     town_only = F.concat(F.lit(", "), F.regexp_substr(spaced, F.lit(_HELPED_TOWN)))
-    return _one_spelling(F.coalesce(F.regexp_substr(spaced, F.lit(_ADDRESS)), town_only))
+    found = (F.regexp_substr(spaced, F.lit(shape)) for shape in (_TYPED_ADDRESS, _ADDRESS))
+    return _one_spelling(F.coalesce(*found, town_only))
 
 
 def _one_spelling(address: Column) -> Column:

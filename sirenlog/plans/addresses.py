@@ -1,15 +1,51 @@
 """Each post's address in parts, ready to be looked up on a map."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlog.functions.addresses import address_fields, find_address
+from sirenlog.functions.addresses import NOT_NAMES, address_fields, find_address, without_addresses
+from sirenlog.functions.text import any_of
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed
 from sirenlog.plans.facts import current_posts
 from sirenlog.plans.readings import with_readings
 from sirenlog.rules import STANDARD, Rules
 
+# Stems of the words in which dispatchers report people, and the words that lead up to those.
+CASUALTY_STEMS = ("ATRAPAD", "FALLECID", "HERID", "LESIONAD", "PERSONA", "VICTIMA", "VÍCTIMA")
+LEAD_INS = ("UN", "UNA", "DOS", "TRES", "CUATRO", "VARIOS", "VARIAS", "SIN", "HAY", "Y")
+
+# The parts of an address that have no end of their own.
+_OPEN_ENDED = ("cross_street", "town")
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
+
+
+def _wording(stated: DataFrame) -> DataFrame:
+    """Each `word` that says what happened: more posts have it outside their address than inside."""
+    votes = stated.select(F.explode("outside").alias("word"), F.lit(1).alias("vote")).union(
+        stated.select(F.explode(_words(F.col("address"))), F.lit(-1))
+    )
+    casualty = F.col("word").rlike(rf"\A{any_of(CASUALTY_STEMS)}")
+    wording = (F.col("lead") > 0) & ~F.col("word").isin(*NOT_NAMES, *LEAD_INS)
+    return votes.groupBy("word").agg(F.sum("vote").alias("lead")).where(casualty | wording)
+
+
+def _without_wording(stated: DataFrame) -> DataFrame:
+    """`stated`, with cross streets and towns ending where incident wording begins."""
+    names = stated.select(F.explode(F.array(*_OPEN_ENDED)).alias("name")).distinct()
+    words = names.select("name", F.posexplode(F.split("name", " ")).alias("at", "word"))
+    before = F.array_join(F.slice(F.split("name", " "), 1, F.min("at")), " ")
+    ended = F.regexp_replace(before, rf"(?:(?:\A| ){any_of((*NOT_NAMES, *LEAD_INS))})+\z", "")
+    stray = lookup(words, _wording(stated), ["word"], "semi")
+    cuts = checkpointed(stray.groupBy("name").agg(ended))
+    for part in _OPEN_ENDED:
+        stated = lookup(stated, cuts.toDF(part, "cut"), [part])
+        stated = stated.withColumn(part, F.nullif(F.coalesce("cut", part), F.lit(""))).drop("cut")
+    return stated
+
 
 def addresses_of(posts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per post id: the parts that its latest text states, and a `map_query` made of them.
@@ -18,12 +54,14 @@ def addresses_of(posts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     names most often, and `town_assumed` says so. A post without an address has nulls.
     """
     fields = address_fields(F.col("address"))
-    stated = checkpointed(
+    found = checkpointed(
         with_readings(current_posts(posts), rules)
         .withColumn("address", find_address(F.col("core_upper")))
         .withColumns(fields)
-        .select("tweet_id", "source_username", *fields)
+        .withColumn("outside", _words(without_addresses(F.col("core_upper"))))
+        .select("tweet_id", "source_username", "address", "outside", *fields)
     )
+    stated = checkpointed(_without_wording(found).drop("address", "outside"))
     home_towns = (
         stated.dropna(subset="town")
         .groupBy("source_username", "town")

@@ -42,6 +42,23 @@ def test_parts_survive_the_round_trip_through_a_post(spark):
     assert {text: row[1:5] for text, row in addresses(spark, wanted).items()} == wanted
 
 
+def test_incident_wording_is_left_out_wherever_it_stands(spark):
+    wanted = {
+        "INCENDIO CASA 2 PISOS CALLE SUR 1045": ("CALLE SUR", "1045", None, None),
+        "INCENDIO CALLE SUR 12, DOS LESIONADOS": ("CALLE SUR", "12", None, None),
+        "CHOQUE SUR / NORTE PERSONA ATRAPADA B-1": ("SUR", None, "NORTE", None),
+        "10-4 CHOQUE PEDRO DE VALDIVIA 1200": ("PEDRO DE VALDIVIA", "1200", None, None),
+        "INCENDIO AV. NORTE CON CALLE SUR": ("AVENIDA NORTE", None, "CALLE SUR", None),
+        "INCENDIO CALLE SUR 7, TRES PINOS": ("CALLE SUR", "7", None, "TRES PINOS"),
+    }
+    assert {text: row[1:5] for text, row in addresses(spark, wanted).items()} == wanted
+
+
+def test_wording_is_also_learned_from_what_other_posts_say_outside_their_address(spark):
+    texts = ["GRANIZO CALLE SUR 1", "GRANIZO CALLE SUR 2", "CALLE SUR 3, LOTA GRANIZO FUERTE"]
+    assert addresses(spark, texts)[texts[-1]].town == "LOTA"
+
+
 def test_a_post_without_an_address_has_no_parts(spark):
     texts = [None, "10-2 INCENDIO FORESTAL B-1", "Revise su estufa desde las 10:30, 100% gratis"]
     assert {row[1:] for row in addresses(spark, texts).values()} == {(None,) * 5 + (False,)}

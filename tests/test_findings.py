@@ -1,7 +1,6 @@
 """Closings, edits, rule audits and polling intervals, on cases that were worked out by hand."""
 
 from sirenlog.analytics.closings import outcomes_by_type, with_closings
-from sirenlog.analytics.episodes import episodes_of
 from sirenlog.functions.times import DAY, HOUR
 from sirenlog.loads.polling import safe_intervals
 from sirenlog.plans.facts import facts_of
@@ -23,7 +22,7 @@ def test_a_note_closes_the_latest_episode_of_its_own_account_and_place(spark):
         post("long before", "CASA ESTE 4"),
         post("5", "CONTROLADO: CASA ESTE 4", at=DAY + 1),
     ]
-    closed = with_closings(episodes_of(facts_of(frame(spark, POST, posts))))
+    closed = with_closings(facts_of(frame(spark, POST, posts)))
     assert {row.first_id: (row.outcome, row.seconds_open) for row in closed.collect()} == {
         "never closed": (None, None),
         "closed": ("CONTROLADO", 3 * HOUR),
@@ -33,6 +32,24 @@ def test_a_note_closes_the_latest_episode_of_its_own_account_and_place(spark):
     assert outcomes_by_type(closed).collect() == [("Incendio estructural", 4, 2, 0.5, 120, 168)]
 
 
+def test_notes_that_follow_one_another_closely_each_close_their_own_episode(spark):
+    posts = []
+    for place, last_note in (("CASA SUR 12", 130), ("CASA NORTE 3", 110)):
+        posts += [
+            post(f"{place} first", place),
+            post(f"{place} note", f"CONTROLADO: {place}", at=90 * 60),
+            post(f"{place} again", place, at=100 * 60),
+            post(f"{place} last note", f"FALSO AVISO: {place}", at=last_note * 60),
+        ]
+    closed = with_closings(facts_of(frame(spark, POST, posts)))
+    assert {row.first_id: (row.outcome, row.seconds_open // 60) for row in closed.collect()} == {
+        "CASA SUR 12 first": ("CONTROLADO", 90),
+        "CASA SUR 12 again": ("FALSO AVISO", 30),
+        "CASA NORTE 3 first": ("CONTROLADO", 90),
+        "CASA NORTE 3 again": ("FALSO AVISO", 10),
+    }
+
+
 def test_an_edit_is_listed_with_what_it_changes(spark):
     endings = {"unit": " Z-1", "type": " RESCATE", "place": " B", "dash": " -", "space": " "}
     first = [post(name, "CASA SUR 12") for name in (*endings, "fetched once")]

@@ -107,7 +107,6 @@ def test_filtering_on_a_reading_does_not_repeat_it(posts):
         quality.unclassified_terms,
         analytics.hour_weekday_profile,
         analytics.incident_episodes,
-        analytics.closing_outcomes_by_type,
         analytics.unit_workload,
     ],
 )
@@ -117,6 +116,11 @@ def test_texts_are_cleaned_once_in_the_jvm_and_never_gathered(spark, odd_dir, qu
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_closings_work_on_stored_readings_and_gather_nothing(spark, odd_dir):
+    plan = plan_of(analytics.closing_outcomes_by_type(spark, odd_dir))
+    assert not re.search(r"https\?|Python|SinglePartition|Cartesian|NestedLoop", plan)
+
+
 def test_a_join_with_a_table_that_is_still_empty_is_planned_away(spark, posts):
     assert "Join" not in plan_of(lookup(posts, no_rows(spark, posts.schema), ["tweet_id"], "anti"))
 
