@@ -8,21 +8,20 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sirenlog.sources.tables import TABLES, table_path
-
 
 def supplied(scale: str) -> str:
     """The data folder of one of the supplied scales."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(root, scale)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(table_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
