@@ -7,13 +7,16 @@ import sys
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenlog.catalogue import QUERIES
 from sirenlog.errors import SirenlogError
 from sirenlog.loads.archive import Archive
+from sirenlog.loads.cycle import Cycle
 from sirenlog.loads.daily_table import DailyTable
 from sirenlog.loads.runs import reclassify
 from sirenlog.loads.sheet import append_new_incidents, import_sheet
@@ -66,6 +69,10 @@ def _rules_file(path: str) -> Rules:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def _instant(text: str) -> datetime:
+    return datetime.strptime(text, "%Y-%m-%dT%H:%M:%S%z")
+
+
 def _needed(text: str) -> dict:
     return {"required": True, "help": text}
 
@@ -80,6 +87,9 @@ OPTIONS = {
     "--rows": {"type": int, "default": REPORT_SIZE, "help": "rows to show (default: %(default)s)"},
     "--cap": {"type": int, "default": EXTRACT_CAP, "help": "rows to keep (default: %(default)s)"},
     "--resume": {"action": "store_true", "help": "keep the stages that a stopped run completed"},
+    "--keep-ids": {"action": "store_true", "help": "hold each post once, as it was last fetched"},
+    "--since": {"type": _instant, "help": "earliest fetch time, such as 2025-08-01T00:00:00Z"},
+    "--before": {"type": _instant, "help": "fetch time at which the next run takes over"},
     "--files": _needed("folder of old stage files"),
     "--store": _needed("folder of the stored runs"),
     "--run": {"help": "name of a run, such as 20240701T060000Z"},
@@ -92,12 +102,12 @@ OPTIONS = {
     "--format": {"default": "parquet", "help": "Spark data source (default: %(default)s)"},
     "--option": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--in-catalog": {"action": "store_true", "help": "the target is a table of Spark's catalog"},
-    "--grain": {"choices": GRAINS, "default": GRAINS[0], "help": "period that a partition covers"},
+    "--grain": {"choices": GRAINS, "default": argparse.SUPPRESS, "help": "period of a partition"},
     "--source": _needed("folder in which the stream's files land"),
     "--progress": _needed("folder in which the stream saves its progress"),
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--max-bytes": {"type": int, "help": "most input for one batch"},
-    "--lateness": {"help": "for counts: ignore posts that are this late, such as '60 days'"},
+    "--lateness": {"help": "for hourly: ignore posts that are this late, such as '60 days'"},
     "--data": _needed("data folder, with one Parquet file or folder per table"),
     "--out": {"help": "store the whole result here"},
     "job": {"choices": STREAMS},
@@ -121,6 +131,10 @@ def _path(args: Args, stage: str) -> str:
     return f"{args.base_dir}/{stage}"
 
 
+def _grain(args: Args) -> list[str]:
+    return [args.grain] if "grain" in args else []
+
+
 def _curated(spark: SparkSession, args: Args) -> DataFrame:
     return Stage(spark, _path(args, CURATED.name)).read(CURATED)
 
@@ -129,14 +143,26 @@ def _raw(spark: SparkSession, args: Args) -> DataFrame:
     return Stage(spark, _path(args, RAW.name)).read(RAW)
 
 
-@_command("run --landing --profiles --layout --base-dir --zone --rules --rows --resume")
+@_command("run --landing --profiles --layout --base-dir --zone --rules --rows --resume --keep-ids")
 def _run(spark: SparkSession, args: Args) -> None:
     """Ingest, normalise, curate and report."""
     folders = args.landing, args.profiles, args.base_dir
-    run = Run(*folders, args.zone, args.rows, args.layout, args.rules)
+    run = Run(*folders, args.zone, args.rows, args.layout, args.rules, args.keep_ids)
     run.execute(spark, args.resume).report.orderBy("n").show(args.rows, truncate=False)
 
 
+@_command(
+    "cycle --landing --profiles --layout --base-dir --zone --rules --since --before "
+    "--store --run --target --sheet --grain"
+)
+def _cycle(spark: SparkSession, args: Args) -> None:
+    """Make and publish the run --run, and bring the merged table and the sheet up to date."""
+    folders = args.landing, args.profiles, args.base_dir
+    run = Run(*folders, args.zone, layout=args.layout, rules=args.rules)
+    cycle = Cycle(run, args.store, args.target, args.sheet, *_grain(args))
+    cycle.execute(spark, args.run, (args.since, args.before)).orderBy(F.desc("fecha")).show()
+
+
 @_command("ingest --landing --profiles --layout --base-dir --zone")
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Make the raw stage from landed responses."""
@@ -144,17 +170,17 @@ def _ingest(spark: SparkSession, args: Args) -> None:
     ingest_stage(spark, args.landing, args.profiles, *outputs, args.zone, args.layout)
 
 
-@_command("normalise --base-dir --zone --rules")
+@_command("normalise --base-dir --zone --rules --keep-ids")
 def _normalise(spark: SparkSession, args: Args) -> None:
     """Make the normalised stage from the raw one."""
     stages = _path(args, RAW.name), _path(args, NORMALISED.name)
-    normalise_stage(spark, *stages, args.zone, args.rules)
+    normalise_stage(spark, *stages, args.zone, args.rules, args.keep_ids)
 
 
-@_command("curate --base-dir")
+@_command("curate --base-dir --keep-ids")
 def _curate(spark: SparkSession, args: Args) -> None:
     """Make the curated stage from the normalised one."""
-    curate_stage(spark, _path(args, NORMALISED.name), _path(args, CURATED.name))
+    curate_stage(spark, _path(args, NORMALISED.name), _path(args, CURATED.name), args.keep_ids)
 
 
 @_command("curate-files --files --target")
@@ -220,6 +246,12 @@ def _publish(spark: SparkSession, args: Args) -> None:
     RunStore(spark, args.store).publish(_curated(spark, args), run)
 
 
+@_command("withdraw --store --run")
+def _withdraw(spark: SparkSession, args: Args) -> None:
+    """Take a bad run out of the store; the next merge-runs repairs the merged table."""
+    RunStore(spark, args.store).withdraw(args.run)
+
+
 @_command("reclassify --store --keywords --target")
 def _reclassify(spark: SparkSession, args: Args) -> None:
     """Write all stored runs to a new store, with their types by a table of keyword rules."""
@@ -249,7 +281,7 @@ def _export_run(spark: SparkSession, args: Args) -> None:
 @_command("merge-runs --store --target --grain")
 def _merge_runs(spark: SparkSession, args: Args) -> None:
     """Merge the stored runs that are new into a table with one row per incident."""
-    merge_runs(RunStore(spark, args.store), merged_table(spark, args.target, args.grain))
+    merge_runs(RunStore(spark, args.store), merged_table(spark, args.target, *_grain(args)))
 
 
 @_command(

@@ -22,6 +22,10 @@ class MissingColumns(SirenlogError, ValueError):
         self.columns = tuple(columns)
 
 
+class UnconvertibleColumns(SirenlogError, TypeError):
+    """A table has columns whose types can't be turned into the declared ones."""
+
+
 class MissingInput(SirenlogError):
     """A table, stage, run or landing folder is absent, or was never written to the end."""
 

@@ -1,8 +1,11 @@
 """The few file operations that jobs need besides reading and writing tables."""
 
+import io
 import json
 import posixpath
+import zipfile
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +13,9 @@ from pyspark.sql import SparkSession
 from sirenlog.errors import StorageConflict
 from sirenlog.session import checkpoint_root
 
+_LIBRARY = Path(__file__).parent
+_LIBRARY_ARCHIVE = "sirenlog-tasks.zip"
+
 
 class Folder:
     """A folder on whichever Hadoop file system its path names."""
@@ -40,6 +46,10 @@ class Folder:
         joined = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
         return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under the entry `name`."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
     def read_note(self, name: str) -> dict:
         """The content of a small JSON file."""
         stream = self._system.open(self._at(name))
@@ -83,3 +93,16 @@ class Folder:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path on shared storage, for data that need last only as long as the application."""
     return f"{Folder(spark, checkpoint_root(spark)).make_temporary('sirenlog')}/{name}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once, for jobs whose tasks run its Python."""
+    context = spark.sparkContext
+    if _LIBRARY.is_dir() and not any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in _LIBRARY.rglob("*.py"):
+                archive.writestr(str(source.relative_to(_LIBRARY.parent)), source.read_bytes())
+        folder = Folder(spark, scratch_path(spark, "library"))
+        folder.write_bytes(_LIBRARY_ARCHIVE, content.getvalue())
+        context.addPyFile(folder / _LIBRARY_ARCHIVE)

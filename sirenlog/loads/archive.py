@@ -30,7 +30,7 @@ class Archive:
             Stage(self.table.spark, without_id).write(posts.where(F.col("tweet_id").isNull()))
         version = F.lit(self.table.version + 1)
         batch = current_posts(posts).withColumns({"inserted_in": version, "written_in": version})
-        self.table.merge(batch, _later_fetch)
+        self.table.merge(batch, ["tweet_id"], _later_fetch)
 
     def read(self) -> DataFrame:
         """All posts, with the `action` that the last upsert took: inserted, updated or kept."""

@@ -4,7 +4,12 @@ The folder is never written to. A job whose target already holds data works on a
 in a scratch folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlog.folders import scratch_path
@@ -12,16 +17,20 @@ from sirenlog.loads import runs, sheet, warehouse
 from sirenlog.loads.archive import Archive
 from sirenlog.loads.authors import profile_history
 from sirenlog.loads.cursors import account_cursors
+from sirenlog.loads.cycle import Cycle
 from sirenlog.loads.daily_table import DailyTable
+from sirenlog.loads.history import write_history
 from sirenlog.loads.polling import safe_intervals
 from sirenlog.operators.parallelism import spread
-from sirenlog.plans.curate import curate
+from sirenlog.plans.curate import curate, incidents_of
 from sirenlog.plans.facts import facts_of
-from sirenlog.plans.ingest import ingest
+from sirenlog.plans.ingest import ingest, ingest_stage
+from sirenlog.plans.mixed_files import write_curated_files
+from sirenlog.plans.run import Run
 from sirenlog.sources.runs import RunStore
 from sirenlog.sources.sheet import Sheet
 from sirenlog.sources.stages import Stage
-from sirenlog.sources.tables import read_table
+from sirenlog.sources.tables import locate, read_table
 from sirenlog.sources.warehouse import Warehouse
 
 
@@ -33,6 +42,24 @@ def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "api_pages"), read_table(spark, data_dir, "account_profiles")
 
 
+def _landing(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return locate(spark, data_dir, "api_pages"), locate(spark, data_dir, "account_profiles")
+
+
+def _store_to_read(
+    spark: SparkSession, data_dir: str, *wanted: Callable[[str], Column]
+) -> RunStore:
+    """The stored runs where they lie. Of a plain table, the `wanted` ones become a store."""
+    store = RunStore(spark, locate(spark, data_dir, "curated_runs"))
+    if store.runs():
+        return store
+    rows = _runs(spark, data_dir)
+    if wanted:
+        names = rows.agg(*(pick("run_ts") for pick in wanted)).first()
+        rows = rows.where(F.col("run_ts").isin(*names))
+    return RunStore.create(rows, scratch_path(spark, "runs"))
+
+
 def _copy_of_store(spark: SparkSession, data_dir: str) -> RunStore:
     return RunStore.create(_runs(spark, data_dir), scratch_path(spark, "runs"))
 
@@ -61,13 +88,14 @@ def sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_append_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty warehouse table after the newest stored run has been appended."""
     target = Warehouse(scratch_path(spark, "warehouse"))
-    warehouse.append_run(_copy_of_store(spark, data_dir), target)
+    warehouse.append_run(_store_to_read(spark, data_dir, F.max), target)
     return target.read(spark)
 
 
 def warehouse_append_named_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warehouse table with the newest run, after the oldest has been appended by name."""
-    store, target = _copy_of_store(spark, data_dir), Warehouse(scratch_path(spark, "warehouse"))
+    store = _store_to_read(spark, data_dir, F.min, F.max)
+    target = Warehouse(scratch_path(spark, "warehouse"))
     warehouse.append_run(store, target)
     warehouse.append_run(store, target, run=store.runs()[0])
     return target.read(spark)
@@ -75,7 +103,7 @@ def warehouse_append_named_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_merge_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per incident after the earlier runs, and then the newest, have been merged."""
-    store = _copy_of_store(spark, data_dir)
+    store = _store_to_read(spark, data_dir)
     table = warehouse.merged_table(spark, scratch_path(spark, "warehouse"))
     warehouse.merge_runs(store, table, store.runs()[:-1])
     warehouse.merge_runs(store, table)
@@ -93,6 +121,36 @@ def publish_curated_run(
     return runs.list_runs(store)
 
 
+def scheduled_runs_to_exports(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = ("20250801T000000Z", "20250901T000000Z", "20251001T000000Z"),
+) -> DataFrame:
+    """What each scheduled run curates per day, and adds to the warehouse and to the sheet."""
+    store, target = _copy_of_store(spark, data_dir), scratch_path(spark, "warehouse")
+    warehouse.merge_runs(store, warehouse.merged_table(spark, target))
+    run = Run(*_landing(spark, data_dir), scratch_path(spark, "run"))
+    cycle = Cycle(run, store.folder.path, target, _copy_of_sheet(spark, data_dir).folder.path)
+    # A run takes the pages fetched since the run before it; the last takes all that remain.
+    times = [None, *(datetime.strptime(name, "%Y%m%dT%H%M%S%z") for name in names[:-1]), None]
+    accounts = (cycle.execute(spark, name, span) for name, span in zip(names, pairwise(times)))
+    return reduce(DataFrame.union, accounts)
+
+
+def backfill_incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident of the old files, runs, waiting stage, archive and pages, with its origin."""
+    out, files = scratch_path(spark, "history"), read_table(spark, data_dir, "stage_files")
+    landed = ingest_stage(spark, *_landing(spark, data_dir), f"{out}/raw", f"{out}/quarantine")
+    sources = {
+        "files": write_curated_files(files, f"{out}/files", f"{out}/decisions").rows,
+        "runs": warehouse.current_incidents(_runs(spark, data_dir)),
+        "normalised": read_table(spark, data_dir, "normalised_rows"),
+        "raw": incidents_of(spread(read_table(spark, data_dir, "raw_posts"))),
+        "pages": incidents_of(landed.rows),
+    }
+    return write_history(sources, f"{out}/incidents").rows
+
+
 def run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents in which the two newest runs differ."""
     return runs.latest_changes(_runs(spark, data_dir))

@@ -60,21 +60,26 @@ def latest_changes(runs: DataFrame) -> DataFrame:
     )
 
 
+def retyped(runs: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """Stored rows with the type of the first rule that matches, if any, and their `old_tipo`."""
+    old = F.col("tipo_incidente")
+    return (
+        with_first_rule(runs, "texto", rule_table)
+        .withColumns({"old_tipo": old, "tipo_incidente": F.coalesce("rule.label", old)})
+        .select(*CURATED.names, "old_tipo", "run_ts")
+    )
+
+
 def reclassify(runs: DataFrame, rule_table: DataFrame, new_store: str) -> DataFrame:
     """Write all runs to `new_store` with their types by `rule_table`; count how types moved.
 
     A row that no rule matches keeps its type. The given runs stay as they are, and the new ones
     carry the earlier type in a further column, `old_tipo`.
     """
-    old = F.col("tipo_incidente")
-    retyped = (
-        with_first_rule(runs, "texto", rule_table)
-        .withColumns({"old_tipo": old, "tipo_incidente": F.coalesce("rule.label", old)})
-        .select(*CURATED.names, "old_tipo", "run_ts")
-    )
-    RunStore.create(retyped, new_store)
+    rows = retyped(runs, rule_table)
+    RunStore.create(rows, new_store)
     return (
-        runs.sparkSession.read.schema(retyped.schema)
+        runs.sparkSession.read.schema(rows.schema)
         .parquet(new_store)
         .groupBy("run_ts", "old_tipo", F.col("tipo_incidente").alias("new_tipo"))
         .agg(F.count("*").alias("n_rows"))

@@ -2,11 +2,15 @@
 
 from sirenlog.functions import sql
 from sirenlog.plans.sql import (
+    CURATED_FILE_LINES,
     CURATED_INCIDENTS,
     FACTS,
     INCIDENT_KEY,
     JUDGED_PAGES,
+    LANDED_INCIDENTS,
     LANDED_POSTS,
+    NORMALISED_POSTS,
+    READ_LANDED_POSTS,
     READ_POSTS,
     REPORT_COLUMNS,
     latest_versions,
@@ -52,6 +56,41 @@ from (
     union all select '20240701T060000Z', fecha from ({CURATED_INCIDENTS}))
 group by run_ts"""
 
+CYCLE_ACCOUNTS = f"""
+with curated as (
+    select distinct fecha, username, ubicacion, text_clean as texto,
+        case when ingest_ts < '2025-08-01' then '20250801T000000Z'
+            when ingest_ts < '2025-09-01' then '20250901T000000Z'
+            else '20251001T000000Z' end as run_ts
+    from {READ_LANDED_POSTS}
+), offered as (
+    select *, true as to_warehouse, true as to_sheet from curated
+    union all select {INCIDENT_KEY}, '', true, false from curated_runs
+    union all select {INCIDENT_KEY}, '', false, true from sheet_rows
+), judged as (
+    select run_ts, fecha,
+        run_ts = min(run_ts) filter (to_warehouse) over (partition by {INCIDENT_KEY}) as inserted,
+        run_ts = min(run_ts) filter (to_sheet) over (partition by list_transform([{INCIDENT_KEY}],
+            lambda cell: if(coalesce(cell, 'nan') in ('nan', 'NaN', 'NaT'), '', cell))) as appended
+    from offered
+)
+select run_ts, try_cast(fecha as date) as fecha, count(*) as n_curated,
+    count(*) filter (inserted) as n_inserted, count(*) filter (appended) as n_appended
+from judged where run_ts <> '' group by all"""
+
+INCIDENT_HISTORY = f"""
+with held as (
+    select {REPORT_COLUMNS}, texto, 1 as source from ({CURATED_FILE_LINES})
+    union all select {REPORT_COLUMNS}, texto, 2 from ({MERGED_RUNS})
+    union all select {REPORT_COLUMNS}, text_clean, 3 from normalised_rows
+    union all select *, 4 from ({NORMALISED_POSTS})
+    union all select *, 5 from ({LANDED_INCIDENTS})
+)
+select * exclude (source), ['files', 'runs', 'normalised', 'raw', 'pages'][source] as origin,
+    (count(distinct source) over (partition by {INCIDENT_KEY}))::int as n_sources
+from held
+qualify row_number() over (partition by {INCIDENT_KEY} order by source desc, {_GREATEST}) = 1"""
+
 RUN_CHANGES = f"""
 with aged as (
     select *, struct_pack({INCIDENT_KEY}) as incident,

@@ -4,11 +4,21 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from sirenlog.errors import MissingColumns
-from sirenlog.functions.times import read_date
-from sirenlog.schemas import DATE, TEXT
+from sirenlog.errors import MissingColumns, UnconvertibleColumns
+from sirenlog.functions.times import local_date, read_date, utc_stamp
+from sirenlog.schemas import DATE, INSTANT, TEXT
+
+_WITHOUT_PLAIN_VALUE = ("array", "map", "struct", "binary")
+_WITH_DATE = ("string", "timestamp", "timestamp_ntz", "void")
+
+# Where a plain cast would be too lenient, or would depend on the session's time zone.
+_CONVERSIONS = {
+    (TEXT, DATE): read_date,
+    (INSTANT, DATE): lambda instant: local_date(instant, "UTC"),
+    (INSTANT, TEXT): utc_stamp,
+}
 
 
 def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
@@ -23,20 +33,39 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
         raise MissingColumns(table, absent)
 
 
+def drifted(rows: DataFrame, schema: StructType) -> dict[str, DataType]:
+    """The columns of `schema` that `rows` has in another type, each with that type."""
+    found = {field.name: field.dataType for field in rows.schema}
+    return {f.name: found[f.name] for f in schema if found.get(f.name, f.dataType) != f.dataType}
+
+
 def conform(rows: DataFrame, schema: StructType, **defaults: object) -> DataFrame:
     """Exactly the columns of `schema`, with its types; a value that doesn't fit becomes null.
 
-    An absent column is null throughout, or has its value from `defaults`. Defaults never replace
-    the nulls of a column that is there.
+    An instant gives its UTC date, and the NaN with which spreadsheet tools fill blank cells is
+    null. A column whose very type can't be converted is refused by name. An absent column is null
+    throughout, or has its value from `defaults`, which never replace the nulls of one that is
+    there.
     """
-    found = {field.name: field.dataType for field in rows.schema}
+    names, other_types = rows.columns, drifted(rows, schema)
+    refused = [
+        f"{name} is {kind.simpleString()}, not {schema[name].dataType.simpleString()}"
+        for name, kind in other_types.items()
+        if kind.typeName() in _WITHOUT_PLAIN_VALUE
+        or (schema[name].dataType == DATE and kind.typeName() not in _WITH_DATE)
+    ]
+    if refused:
+        raise UnconvertibleColumns(f"columns can't be converted: {'; '.join(refused)}")
 
     def fitted(field: StructField) -> Column:
-        if field.name not in found:
+        column, kind = F.col(field.name), other_types.get(field.name)
+        if field.name not in names:
             return F.lit(defaults.get(field.name)).cast(field.dataType)
-        if (found[field.name], field.dataType) == (TEXT, DATE):
-            return read_date(F.col(field.name))
-        return F.col(field.name).try_cast(field.dataType)
+        if convert := _CONVERSIONS.get((kind, field.dataType)):
+            return convert(column)
+        if kind is not None and kind.typeName() in ("float", "double"):
+            column = F.when(~F.isnan(column), column)
+        return column.try_cast(field.dataType)
 
     return rows.select([fitted(field).alias(field.name) for field in schema])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sirenlog import schemas
 from sirenlog.functions.times import local_date, read_date, read_instant
+from sirenlog.operators.columns import present
 from sirenlog.operators.dedupe import keep_least
 from sirenlog.plans.curate import CONTENT_COLUMNS, ID_COLUMNS, TEXT_COLUMNS
 from sirenlog.rules import ABSENT_TYPE, DEFAULT_ZONE
@@ -71,6 +72,7 @@ def with_duplicate_key(files: DataFrame) -> DataFrame:
     """Add each file's `key_columns`, and the `rejection` of a file that can't be curated."""
     key = F.when(_has(*ID_COLUMNS), _present(ID_COLUMNS)).otherwise(_present(CONTENT_COLUMNS))
     rejection = F.when(F.size("key_columns") == 0, "no key column").when(~_has("fecha"), "no fecha")
+    rejection = F.coalesce(*present(files, ["fault"]), rejection)
     return files.withColumn("key_columns", key).withColumn("rejection", rejection)
 
 

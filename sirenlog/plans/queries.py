@@ -60,6 +60,12 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return Run(*_landed(spark, data_dir), scratch_path(spark, "run")).execute(spark).curated
 
 
+def run_by_post_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated stage of a run that keeps post ids, and so holds an edited post only once."""
+    run = Run(*_landed(spark, data_dir), scratch_path(spark, "run"), keep_ids=True)
+    return run.execute(spark).curated
+
+
 def numbered_incident_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every curated row with a number that is the same on each run, newest first."""
     return report.incident_register(read_table(spark, data_dir, "curated_runs"))

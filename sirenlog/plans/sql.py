@@ -75,6 +75,11 @@ LATEST_INCIDENTS = f"select * replace (n::int as n) from ({INCIDENT_REGISTER}) w
 
 LANDED_INCIDENTS = f"select distinct {REPORT_COLUMNS}, text_clean as texto from {READ_LANDED_POSTS}"
 
+LAST_FETCHED_INCIDENTS = f"""
+select tweet_id, {REPORT_COLUMNS}, text_clean as texto from {READ_LANDED_POSTS}
+qualify row_number() over (partition by tweet_id order by ingest_ts desc,
+    fecha desc nulls last, username desc nulls last, text_clean desc) = 1"""
+
 NEWEST_NORMALISED_POSTS = f"""
 {NORMALISED_POSTS} order by fecha desc nulls last, username, text_clean limit 100000"""
 

@@ -10,10 +10,9 @@ from sirenlog.operators.running import max_before, with_running
 from sirenlog.sources.landing import with_verdict
 
 
-def page_verdicts(pages: DataFrame) -> DataFrame:
+def page_verdicts(judged: DataFrame) -> DataFrame:
     """Each page's verdict and the number of posts that it gives."""
     n_posts = F.when(F.col("verdict") == "ok", F.size("payload.data")).otherwise(0)
-    judged = with_verdict(pages)
     return judged.select("page_id", "source_username", "verdict", n_posts.alias("n_posts"))
 
 

@@ -9,6 +9,7 @@ from sirenlog.quality import pages, posts, rules
 from sirenlog.quality.edits import edited_posts
 from sirenlog.quality.rule_table import audit_rules
 from sirenlog.quality.sheet import reconcile_sheet
+from sirenlog.sources.landing import parsed_once
 from sirenlog.sources.tables import read_table
 
 
@@ -18,9 +19,9 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every landed response; the bad ones are stored apart."""
-    landed = read_table(spark, data_dir, "api_pages")
-    quarantine_pages(landed, scratch_path(spark, "quarantine"))
-    return pages.page_verdicts(landed)
+    judged = parsed_once(read_table(spark, data_dir, "api_pages"))
+    quarantine_pages(judged, scratch_path(spark, "quarantine"))
+    return pages.page_verdicts(judged)
 
 
 def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

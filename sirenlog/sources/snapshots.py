@@ -3,19 +3,22 @@
 Spark can't replace several partitions of a plain folder at once, and a stop in between loses data.
 So a change writes its rows to a new folder under `data/`, and then publishes one small file under
 `snapshots/` that lists the folders which now make up the table. Until then readers see the table as
-it was. Partitions that a change doesn't touch are neither read nor written.
+it was. Partitions that a change doesn't touch are not read, and folders in which it replaces no row
+are not written.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sirenlog.errors import StorageConflict
 from sirenlog.folders import Folder
 from sirenlog.operators.columns import no_rows
-from sirenlog.operators.lineage import checkpointed
+from sirenlog.operators.joins import lookup
+from sirenlog.operators.lineage import checkpointed, written
 from sirenlog.parameters import require_text
 from sirenlog.session import default_settings
 from sirenlog.sources.partitioning import Partitioning
@@ -23,6 +26,8 @@ from sirenlog.sources.partitioning import Partitioning
 # A file takes time however small it is, so even a small change is written by many tasks.
 _WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Appends leave a partition with at most this many folders.
 MAX_FOLDERS = 100
 
@@ -57,11 +62,7 @@ class SnapshotTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of `partitions`, or of the whole table."""
-        chosen = self.folders if partitions is None else partitions
-        paths = [self.folder / name for part in chosen for name in self.folders.get(part, ())]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read(self._folders_of(self.folders if partitions is None else partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which `rows` belong; the partitioning bounds their number."""
@@ -69,37 +70,52 @@ class SnapshotTable:
 
     def write(self, rows: DataFrame, replacing: Collection[str] = (), **notes: object) -> None:
         """Add `rows` to the table, in place of all that the partitions `replacing` hold."""
-        change = f"data/{uuid4().hex}"
-        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-        placed = rows.select(*self.schema.names, self.partitioning.value.alias("part"))
-        with default_settings(placed.sparkSession, _WRITE_IN_PARALLEL):
-            placed.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder / change)
-
-        folders = {part: names for part, names in self.folders.items() if part not in replacing}
-        for name in self.folder.names(change):
-            if name.startswith("part="):
-                part = name.removeprefix("part=")
-                folders[part] = [*folders.get(part, ()), f"{change}/{name}"]
-        self._publish(folders, {**self.notes, **notes})
+        self._change(rows, self._folders_of(replacing), notes)
 
     def append(self, rows: DataFrame, **notes: object) -> None:
-        """Add `rows`. A partition that appends have left in too many pieces is joined up again."""
-        crowded = [part for part, names in self.folders.items() if len(names) >= MAX_FOLDERS]
-        self.write(self.read(crowded).union(rows.select(self.schema.names)), crowded, **notes)
+        """Add `rows`. Where appends have left too many folders, the smaller half is joined up."""
+        small = self._small_folders()
+        self._change(self._read(small).union(rows.select(self.schema.names)), small, notes)
 
     def merge(
-        self, batch: DataFrame, fold: Callable[[DataFrame], DataFrame], **notes: object
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+        **notes: object,
     ) -> None:
-        """Rewrite the partitions touched by `batch`, which has one row per key.
+        """Take in `batch`, which has one row per key, writing only what that changes.
 
-        `fold` is given their stored rows together with the batch, and leaves one row per key again.
+        `fold` is given the batch with the stored rows of its keys, and leaves one row per key
+        again. New keys are appended, a folder is rewritten only if one of its rows loses, and a
+        batch in which nothing wins writes no data at all.
         """
         if not self.folders:
             self.write(batch, **notes)
             return
-        batch = checkpointed(batch.select(self.schema.names))
-        touched = self.partitions_of(batch)
-        self.write(fold(self.read(touched).unionByName(batch)), touched, **notes)
+        # Spark knows the size of a written batch, and sends a small one to the stored rows.
+        batch = written(batch.select(self.schema.names))
+        touched = self._folders_of(self.partitions_of(batch))
+        if not touched:
+            self.append(batch, **notes)
+            return
+        folder = F.regexp_extract("_metadata.file_path", "(data/[^/]+/[^/]+)/[^/]+$", 1)
+        stored = self._read(touched).withColumn("_folder", folder)
+        met = checkpointed(lookup(stored, batch.select(*keys), keys, "semi"))
+        rivals = met.drop("_folder")
+        winners = written(fold(rivals.union(batch)).select(self.schema.names).subtract(rivals))
+        if winners.isEmpty():
+            self.note(**notes)
+            return
+        losers = lookup(met, winners.select(*keys), keys, "semi").select("_folder").distinct()
+        rewritten = sorted({*(row[0] for row in losers.collect()), *self._small_folders()})
+        kept = lookup(self._read(rewritten), winners.select(*keys), keys, "anti")
+        self._change(kept.union(winners), rewritten, notes)
+
+    def note(self, **notes: object) -> None:
+        """Publish `notes`, if they say anything new, and leave the rows as they are."""
+        if (merged := {**self.notes, **notes}) != self.notes:
+            self._publish(self.folders, merged)
 
     def unused_folders(self) -> list[str]:
         """Folders that only earlier snapshots or stopped changes use, for a retention job."""
@@ -112,6 +128,36 @@ class SnapshotTable:
         )
         return [self.folder / name for name in found if name not in used]
 
+    def _folders_of(self, partitions: Iterable[str]) -> list[str]:
+        return [name for part in partitions for name in self.folders.get(part, ())]
+
+    def _small_folders(self) -> list[str]:
+        crowded = (names for names in self.folders.values() if len(names) >= MAX_FOLDERS)
+        halves = (sorted(names, key=self.folder.size)[: len(names) // 2] for names in crowded)
+        return [name for half in halves for name in half]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        # Left to itself, Spark starts a task for each folder that it has to list.
+        tasks = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, tasks):
+            return self.spark.read.schema(self.schema).parquet(*(self.folder / n for n in folders))
+
+    def _change(self, rows: DataFrame, dropping: Iterable[str], notes: dict) -> None:
+        change, dropped = f"data/{uuid4().hex}", set(dropping)
+        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+        placed = rows.select(*self.schema.names, self.partitioning.value.alias("part"))
+        with default_settings(placed.sparkSession, _WRITE_IN_PARALLEL):
+            placed.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder / change)
+
+        added = [f"{change}/{name}" for name in self.folder.names(change) if "part=" in name]
+        folders: dict[str, list[str]] = {}
+        for name in (*self._folders_of(self.folders), *added):
+            if name not in dropped:
+                folders.setdefault(name.rpartition("/part=")[2], []).append(name)
+        self._publish(folders, {**self.notes, **notes})
+
     def _publish(self, folders: dict[str, list[str]], notes: dict) -> None:
         version = self.version + 1
         snapshot = {

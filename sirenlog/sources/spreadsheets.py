@@ -1,49 +1,68 @@
 """Spreadsheet files: old stages coming in, and extracts for people going out."""
 
+import csv
+import zlib
 from collections.abc import Iterator, Sequence
-from io import BytesIO
+from io import StringIO
 from math import ceil
+from xml.etree.ElementTree import ParseError
+from zipfile import BadZipFile
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sirenlog.errors import if_absent
-from sirenlog.schemas import STAGE_FILE
+from sirenlog.folders import ship_library
+from sirenlog.schemas import STAGE_FILE, TEXT, record
 from sirenlog.sources.sheet import CSV_DIALECT
 from sirenlog.sources.stages import Stage
+from sirenlog.sources.workbooks import workbook_lines
 
 # The rows that a spreadsheet can hold below its header.
 MAX_ROWS = 1_048_575
 
+_OPENED_FILE = record(STAGE_FILE, fault=TEXT)
+_DAMAGE = (BadZipFile, LookupError, ParseError, ValueError, csv.Error, zlib.error)
+
+
+def _opened(name: str, content: bytes) -> tuple[list, list, str | None]:
+    """A file's header and cells, or else what is wrong with it."""
+    try:
+        if name.endswith(".xlsx"):
+            read = workbook_lines(content)
+        else:
+            csv.field_size_limit(len(content))
+            read = csv.reader(StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
+        header, *cells = [[cell or None for cell in line] for line in read if line] or [[]]
+    except _DAMAGE as error:
+        return [], [], f"unreadable: {error}"
+    for number, line in enumerate(cells, 1):
+        if any(line[len(header) :]):
+            return header, [], f"line {number} has more cells than the header"
+    return header, cells, None
+
+
+def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_id, name, content in zip(*batch.to_pydict().values()):
+            row = file_id, name, *_opened(name, content)
+            yield pa.record_batch([[value] for value in row], schema=to_arrow_schema(_OPENED_FILE))
+
 
 def read_stage_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per CSV file or Excel workbook under `path`, with its header and its cells as text.
 
     The files may all differ in layout. Neither kind can be split, so each is read whole by one
-    task. Workbooks need the package openpyxl on the executors.
+    task; they are meant to be of a size that spreadsheets open. A damaged or ragged file has no
+    cells, and its `fault` says why.
     """
-
-    def lines_of(name: str, content: bytes) -> list[list[str | None]]:
-        if not content.strip():
-            return []
-        read = pd.read_excel if name.endswith(".xlsx") else pd.read_csv
-        try:
-            grid = read(BytesIO(content), header=None, dtype=str, na_filter=False)
-        except ValueError as error:
-            raise ValueError(f"{name} can't be read: {error}") from error
-        return [[cell or None for cell in line] for line in grid.to_numpy()]
-
-    def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for file_id, name, content in batch.itertuples(index=False):
-                header, *cells = lines_of(name, content) or [[]]
-                yield pd.DataFrame([(file_id, name, header, cells)])
-
+    ship_library(spark)
     reader = spark.read.options(pathGlobFilter="*.{csv,xlsx}", recursiveFileLookup=True)
     with if_absent(f"there are no stage files at {path}"):
         files = reader.load(path, "binaryFile")
-    return files.select(F.xxhash64("path"), "path", "content").mapInPandas(parsed, STAGE_FILE)
+    return files.select(F.xxhash64("path"), "path", "content").mapInArrow(_open_files, _OPENED_FILE)
 
 
 def write_spreadsheets(rows: DataFrame, size: int, order: Sequence[Column], path: str) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from sirenlog import schemas
 from sirenlog.errors import MissingInput, StorageConflict
 from sirenlog.folders import Folder
+from sirenlog.operators.columns import conform, drifted
 from sirenlog.parameters import require_text
 
 log = logging.getLogger(__name__)
@@ -77,9 +78,9 @@ class Stage:
         """The columns that the stage has, with their declared types where `kind` names them."""
         self.require(kind)
         declared = {field.name: field for field in kind.schema}
-        found = self.spark.read.parquet(self.path).schema
-        schema = StructType([declared.get(field.name, field) for field in found])
-        return self.spark.read.schema(schema).parquet(self.path)
+        rows = self.spark.read.parquet(self.path)
+        schema = StructType([declared.get(field.name, field) for field in rows.schema])
+        return conform(rows, schema) if drifted(rows, schema) else rows
 
     @contextmanager
     def replacing(self) -> Iterator[None]:

@@ -1,10 +1,12 @@
 """Filling a streaming job's tables from history that is held as a table."""
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenlog.folders import Folder
 from sirenlog.parameters import require_positive
 from sirenlog.streaming.feed import Feed
 from sirenlog.streaming.job import StreamJob
@@ -23,7 +25,11 @@ def backfill(
     shares = [step / steps for step in range(1, steps + 1)]
     cuts = placed.agg(F.percentile_approx("_arrival", shares)).first()[0] or []
     step_of_row = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    # All parts are written in one pass, to a folder that streams ignore, and land by being moved.
+    source, waiting = Folder(job.spark, feed.source), f"_backfill-{uuid4().hex}"
+    parts = placed.withColumn("backfill_step", F.zeroifnull(step_of_row)).drop("_arrival")
+    parts.write.partitionBy("backfill_step").format(feed.format).save(source / waiting)
     for step in range(steps):
-        part = placed.where(F.zeroifnull(step_of_row) == step).drop("_arrival")
-        part.write.mode("append").format(feed.format).save(feed.source)
+        for name in source.names(part := f"{waiting}/backfill_step={step}"):
+            source.rename(f"{part}/{name}", f"{step}-{name}")
         job.start(replace(feed, interval=None)).awaitTermination()

@@ -50,7 +50,7 @@ class UnitBoard(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         latest = _latest_calls(rows.where(F.col("unidad").isNotNull()))
-        self._board().merge(with_readings(latest, self.rules), _latest_calls)
+        self._board().merge(with_readings(latest, self.rules), _UNIT, _latest_calls)
 
     def result(self) -> DataFrame:
         return self._board().read().select(BOARD.names)

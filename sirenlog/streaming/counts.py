@@ -1,22 +1,16 @@
-"""Live counts of distinct posts.
-
-Spark's state holds the counts and remembers which posts they include. A batch gives out only the
-counts that it changes, however far back those lie, and they replace their stored rows.
-
-That state grows with the posts. A job that is given a `lateness`, such as "60 days", forgets what
-lies further behind the newest post, and ignores posts that arrive later than that.
-"""
+"""Live counts of distinct posts. A batch writes only the days in which it changes a count."""
 
 from dataclasses import dataclass
-from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from sirenlog.errors import InvalidParameter
 from sirenlog.functions.times import HOUR
-from sirenlog.operators.lineage import where_computed
+from sirenlog.operators.joins import lookup
+from sirenlog.operators.lineage import checkpointed, where_computed, written
 from sirenlog.operators.sessions import slot_of
+from sirenlog.parameters import require_positive
 from sirenlog.rules import STANDARD, Rules
 from sirenlog.schemas import INSTANT, LONG, POST, TEXT, record
 from sirenlog.sources.partitioning import by_instant
@@ -25,69 +19,132 @@ from sirenlog.streaming.job import StreamJob
 from sirenlog.streaming.once import thin_out_copies
 from sirenlog.streaming.posts import timed_posts
 
+HOURLY = record(hour_start=INSTANT, tipo_incidente=TEXT, n_posts=LONG)
+ALERT = record(source_username=TEXT, window_start=INSTANT, window_end=INSTANT, n_posts=LONG)
+SLOTTED_POST = record(source_username=TEXT, slot_start=INSTANT, tweet_id=TEXT)
+
+
+def _raise_counts(table: SnapshotTable, counts: DataFrame) -> None:
+    """A count only ever grows, so keeping the greater makes a replay harmless."""
+    keys = [name for name in table.schema.names if name != "n_posts"]
+    greater = F.max("n_posts").alias("n_posts")
+    table.merge(counts, keys, lambda both: both.groupBy(keys).agg(greater))
+
 
 @dataclass(frozen=True)
-class _PostCounts(StreamJob):
-    """Keeps the table `name` with `n_posts` for each `key`, whose column `time` dates it."""
+class HourlyCounts(StreamJob):
+    """Keep the number of distinct posts per UTC hour and incident type in `hourly`.
+
+    Spark's state holds the counts and remembers which posts they include, so it grows with the
+    posts. Given a `lateness`, such as "60 days", the job forgets what lies further behind the
+    newest post, and ignores posts that arrive later than that.
+    """
 
     reads = POST
-    name: ClassVar[str]
-    key: ClassVar[StructType]
-    time: ClassVar[str]
 
     rules: Rules = STANDARD
-    grain: str = "month"
+    grain: str = "day"
     lateness: str | None = None
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        hour = F.timestamp_seconds(slot_of(F.col("second"), HOUR) * HOUR).alias("hour_start")
+        posts = timed_posts(stream, self.rules).select(hour, "tipo_incidente", "tweet_id")
+        posts = thin_out_copies(posts)
+        if self.lateness:
+            posts = posts.withWatermark("hour_start", self.lateness)
+        by_hour = posts.dropDuplicates().groupBy("hour_start", "tipo_incidente")
+        return by_hour.agg(F.count("*").alias("n_posts"))
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        # A count only ever grows, so keeping the greater makes a replay harmless.
-        greater = F.max("n_posts").alias("n_posts")
-        self._counts().merge(rows, lambda both: both.groupBy(self.key.names).agg(greater))
+        _raise_counts(self._hourly(), rows)
 
     def result(self) -> DataFrame:
-        return self._counts().read()
-
-    def _count(self, posts: DataFrame) -> DataFrame:
-        sightings = thin_out_copies(posts.select(*self.key.names, "tweet_id"))
-        if self.lateness:
-            sightings = sightings.withWatermark(self.time, self.lateness)
-        return sightings.dropDuplicates().groupBy(self.key.names).agg(F.count("*").alias("n_posts"))
+        return self._hourly().read()
 
-    def _counts(self) -> SnapshotTable:
-        schema = record(self.key, n_posts=LONG)
-        return self._table(self.name, schema, by_instant(self.time, self.grain))
+    def _hourly(self) -> SnapshotTable:
+        return self._table("hourly", HOURLY, by_instant("hour_start", self.grain))
 
 
 @dataclass(frozen=True)
-class HourlyCounts(_PostCounts):
-    """Keep the number of distinct posts per UTC hour and incident type in `hourly`."""
-
-    name = "hourly"
-    key = record(hour_start=INSTANT, tipo_incidente=TEXT)
-    time = "hour_start"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = F.timestamp_seconds(slot_of(F.col("second"), HOUR) * HOUR)
-        return self._count(timed_posts(stream, self.rules).withColumn("hour_start", hour))
-
+class BurstAlerts(StreamJob):
+    """Keep one row in `alerts` per account and sliding window with `threshold` classified posts.
 
-@dataclass(frozen=True)
-class BurstAlerts(_PostCounts):
-    """Keep one row in `alerts` per account and sliding window with `threshold` classified posts."""
+    Windows are `length` seconds long, and one starts every `slide` seconds. The job has no state in
+    Spark: `slotted_posts` holds each post once per slot of `slide` seconds, and a batch recounts
+    the windows around those of its posts that are new.
+    """
 
-    name = "alerts"
-    key = record(source_username=TEXT, window_start=INSTANT, window_end=INSTANT)
-    time = "window_end"
+    reads = POST
 
+    rules: Rules = STANDARD
+    grain: str = "day"
     threshold: int = 5
-    length: str = "60 minutes"
-    slide: str = "15 minutes"
+    length: int = HOUR
+    slide: int = HOUR // 4
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        require_positive(length=self.length, slide=self.slide)
+        if self.length % self.slide:
+            raise InvalidParameter("length must be a multiple of slide")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = timed_posts(stream, self.rules)
-        windowed = (
-            where_computed(posts, F.col("tipo_incidente") != self.rules.unmatched_type)
-            .withColumn("window", F.window("posted_at", self.length, self.slide))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        start = F.timestamp_seconds(slot_of(F.col("second"), self.slide) * self.slide)
+        classified = where_computed(posts, F.col("tipo_incidente") != self.rules.unmatched_type)
+        return classified.withColumn("slot_start", start).select(SLOTTED_POST.names)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        table = self._table("slotted_posts", SLOTTED_POST, by_instant("slot_start", self.grain))
+        arrived = written(rows.distinct())
+        around = self._slots_around(arrived)
+        known = lookup(table.read(table.partitions_of(around)), around, around.columns, "semi")
+        posts = checkpointed(
+            known.withColumn("is_new", F.lit(False))
+            .union(arrived.withColumn("is_new", F.lit(True)))
+            .groupBy(SLOTTED_POST.names)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        # The alerts go first. After a stop between the two, the posts are still new.
+        if not (new := posts.where("is_new")).isEmpty():
+            _raise_counts(self._alerts(), self._bursts(posts))
+            table.append(new)
+
+    def result(self) -> DataFrame:
+        return self._alerts().read()
+
+    def _alerts(self) -> SnapshotTable:
+        return self._table("alerts", ALERT, by_instant("window_end", self.grain))
+
+    def _slots_around(self, posts: DataFrame) -> DataFrame:
+        """The slots that share a window with one of `posts`."""
+        start, reach = F.unix_seconds("slot_start"), self.length - self.slide
+        nearby = F.explode(F.sequence(start - reach, start + reach, F.lit(self.slide)))
+        return (
+            posts.select("source_username", nearby.alias("second"))
+            .select("source_username", F.timestamp_seconds("second").alias("slot_start"))
+            .distinct()
+        )
+
+    def _bursts(self, posts: DataFrame) -> DataFrame:
+        """The windows with enough of `posts`; one that reaches beyond them may be undercounted.
+
+        Posts are counted by slot before slots are spread over windows. A post with several times
+        counts in a slot only for the windows that its slot before isn't in.
+        """
+        start = F.unix_seconds("slot_start")
+        before = F.lag(start).over(Window.partitionBy("source_username", "tweet_id").orderBy(start))
+        first = F.greatest(start - self.length, before) + self.slide
+        return (
+            posts.select("source_username", first.alias("first"), start.alias("last"))
+            .groupBy("source_username", "first", "last")
+            .count()
+            .withColumn("second", F.explode(F.sequence("first", "last", F.lit(self.slide))))
+            .groupBy(
+                "source_username",
+                F.timestamp_seconds("second").alias("window_start"),
+                F.timestamp_seconds(F.col("second") + self.length).alias("window_end"),
+            )
+            .agg(F.sum("count").alias("n_posts"))
+            .where(F.col("n_posts") >= self.threshold)
         )
-        return self._count(windowed).where(F.col("n_posts") >= self.threshold)

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirenlog.functions.times import DAY
 from sirenlog.operators.joins import lookup
-from sirenlog.operators.lineage import checkpointed, where_computed
+from sirenlog.operators.lineage import where_computed, written
 from sirenlog.operators.sessions import slot_of, slot_spans, with_session_start
 from sirenlog.rules import EPISODE_GAP, STANDARD, Rules
 from sirenlog.schemas import INSTANT, LONG, POST, TEXT, record
@@ -41,7 +42,7 @@ class LiveEpisodes(StreamJob):
 
     gap: int = EPISODE_GAP
     rules: Rules = STANDARD
-    grain: str = "month"
+    grain: str = "day"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = timed_posts(stream, self.rules)
@@ -52,11 +53,11 @@ class LiveEpisodes(StreamJob):
         if not lacks_batch(episodes, batch):
             return
         sightings = self._table("sightings", SIGHTING, by_instant("posted_at", self.grain))
-        arrived = checkpointed(rows.distinct())
+        arrived = written(rows.distinct())
         if lacks_batch(sightings, batch):
             sightings.append(arrived, batch=batch)
 
-        changed = checkpointed(self._changed_slots(arrived, self._within_reach(episodes, arrived)))
+        changed = written(self._changed_slots(arrived, self._within_reach(episodes, arrived)))
         first, last = F.col("slot") * self.gap, (F.col("slot") + 1) * self.gap - 1
         ends = F.explode(F.array(F.timestamp_seconds(first), F.timestamp_seconds(last)))
         touched = sightings.partitions_of(changed.select(ends.alias("posted_at")))
@@ -77,12 +78,18 @@ class LiveEpisodes(StreamJob):
         return self._table("episodes", EPISODE, by_instant("started_at", self.grain))
 
     def _within_reach(self, episodes: SnapshotTable, arrived: DataFrame) -> DataFrame:
-        """The episodes at the batch's places, leaving out periods too early to reach its posts."""
-        earliest_start = F.unix_seconds(F.min("posted_at")) - self.gap - _longest(episodes)
-        earliest = arrived.agg(F.timestamp_seconds(earliest_start).alias("started_at"))
-        [since] = episodes.partitions_of(earliest)
-        recent = episodes.read(period for period in episodes.folders if period >= since)
-        return lookup(recent, arrived.select(_KEYS).distinct(), _KEYS, "semi")
+        """The episodes at the batch's places, from the periods that can reach its posts."""
+        second = F.unix_seconds("posted_at")
+        first, last = F.min(second) - self.gap - _longest(episodes), F.max(second) + self.gap
+        days = F.sequence(slot_of(first, DAY), slot_of(last, DAY)).alias("days")
+        starts = (
+            arrived.groupBy(slot_of(second, DAY))
+            .agg(days)
+            .select(F.explode("days").alias("day"))
+            .select(F.timestamp_seconds(F.col("day") * DAY).alias("started_at"))
+        )
+        nearby = episodes.read(episodes.partitions_of(starts))
+        return lookup(nearby, arrived.select(_KEYS).distinct(), _KEYS, "semi")
 
     def _changed_slots(self, arrived: DataFrame, episodes: DataFrame) -> DataFrame:
         """The new span of each episode that gains a post, once for every time slot that it covers.

@@ -10,7 +10,7 @@ from sirenlog.loads.warehouse import current_incidents
 from sirenlog.operators.lineage import checkpointed
 from sirenlog.plans.readings import with_clean_text, with_readings, with_times
 from sirenlog.rules import DEFAULT_ZONE, STANDARD, Rules
-from sirenlog.schemas import CURATED_RUN, POST
+from sirenlog.schemas import CURATED_RUN, INCIDENT_KEY, POST
 from sirenlog.sources.partitioning import by_date
 from sirenlog.sources.sheet import Sheet
 from sirenlog.sources.snapshots import SnapshotTable
@@ -59,10 +59,10 @@ class WarehouseFeed(StreamJob):
 
     reads = CURATED_RUN
 
-    grain: str = "month"
+    grain: str = "day"
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._warehouse().merge(current_incidents(rows), current_incidents)
+        self._warehouse().merge(current_incidents(rows), INCIDENT_KEY, current_incidents)
 
     def result(self) -> DataFrame:
         return self._warehouse().read().withColumnRenamed("run_ts", "last_run")

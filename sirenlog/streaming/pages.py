@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from sirenlog.folders import Folder
 from sirenlog.operators.columns import no_rows
 from sirenlog.operators.dedupe import keep_least
-from sirenlog.operators.lineage import checkpointed
+from sirenlog.operators.lineage import written
 from sirenlog.parameters import require_text, require_zone
 from sirenlog.plans.ingest import posts_of
 from sirenlog.plans.normalise import normalise
 from sirenlog.rules import DEFAULT_ZONE, STANDARD, Rules
 from sirenlog.schemas import CURATED, INT, LONG, PAGE, RAW, TEXT, record
-from sirenlog.sources.landing import bad_pages, read_profiles, with_verdict
+from sirenlog.sources.landing import bad_pages, parsed_once, read_profiles
 from sirenlog.sources.partitioning import by_post_id
 from sirenlog.sources.snapshots import SnapshotTable
 from sirenlog.streaming.job import StreamJob
@@ -24,6 +24,14 @@ LANDED_POST = record(record(page_id=LONG, position=INT), RAW)
 POSTED_INCIDENT = record(record(tweet_id=TEXT), CURATED)
 
 
+def _known_ids(table: SnapshotTable, ids: DataFrame) -> DataFrame:
+    """Those of `ids` that the table has. The stored ids are filtered where they lie."""
+    ranges = F.collect_set(table.partitioning.value)
+    partitions, least, greatest = ids.agg(ranges, F.min("tweet_id"), F.max("tweet_id")).first()
+    stored = table.read(partitions).select("tweet_id")
+    return stored.where(F.col("tweet_id").between(least, greatest)).join(ids, "tweet_id", "semi")
+
+
 @dataclass(frozen=True)
 class _PageJob(StreamJob):
     reads = PAGE
@@ -37,7 +45,7 @@ class _PageJob(StreamJob):
 
     def _posts(self, pages: DataFrame, batch: int) -> DataFrame:
         """Set the batch's bad pages aside and return its posts, by the profiles as they are now."""
-        judged = with_verdict(pages)
+        judged = parsed_once(pages)
         append_batch(bad_pages(judged), f"{self.target}/quarantine", batch)
         return posts_of(judged, read_profiles(self.spark, self.profiles), self.zone)
 
@@ -61,7 +69,8 @@ class NewIncidents(_PageJob):
     """Append each post to `incidents` once, normalised, as it first landed.
 
     Posts without an id or a readable time go to `rejected`. The table itself remembers which posts
-    it has: a batch reads the id column of the id ranges that it touches, and nothing else.
+    it has: a batch reads the stored ids between its own least and greatest, in the id ranges that
+    it touches, and nothing else.
     """
 
     rules: Rules = STANDARD
@@ -70,12 +79,12 @@ class NewIncidents(_PageJob):
         table = self._incidents()
         if not lacks_batch(table, batch):
             return
-        posts = checkpointed(self._posts(rows, batch))
+        posts = written(self._posts(rows, batch))
         usable = F.col("tweet_id").isNotNull() & F.col("fecha").isNotNull()
         append_batch(posts.where(~usable), f"{self.target}/rejected", batch)
 
         copies = posts.where(usable)
-        known = table.read(table.partitions_of(copies)).select("tweet_id")
+        known = _known_ids(table, copies.select("tweet_id").distinct())
         first = keep_least(copies, ["tweet_id"], by=["page_id", "position"])
         new = normalise(first.join(known, "tweet_id", "anti"), rules=self.rules, keep=["tweet_id"])
         table.append(new.withColumnRenamed("text_clean", "texto"), batch=batch)

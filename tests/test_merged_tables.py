@@ -14,7 +14,7 @@ from sirenlog.schemas import CURATED, POST
 from sirenlog.sources import snapshots
 from sirenlog.sources.partitioning import by_date
 from tests.compare import column, rows_of
-from tests.rows import frame, incident, post, stamp
+from tests.rows import files_under, frame, incident, post, stamp
 from tests.stops import Stopped, stopped_at_publishing
 
 
@@ -34,13 +34,13 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
     open_table(spark, tmp_path).write(frame(spark, CURATED, [incident("uno")]), loaded=1)
     batch = frame(spark, CURATED, [incident("uno"), incident("dos")])
     with pytest.raises(Stopped), stopped_at_publishing():
-        open_table(spark, tmp_path).merge(batch, lambda rows: rows.distinct(), loaded=2)
+        open_table(spark, tmp_path).merge(batch, ["texto"], lambda rows: rows.distinct(), loaded=2)
 
     table = open_table(spark, tmp_path)
     assert (column(table.read(), "texto"), table.notes) == (["uno"], {"loaded": 1})
-    table.merge(batch, lambda rows: rows.distinct())
+    table.merge(batch, ["texto"], lambda rows: rows.distinct())
     assert column(table.read(), "texto") == ["dos", "uno"]
-    assert [Path(path).name for path in table.unused_folders()] == ["part=2025-01-15"] * 2
+    assert [Path(path).name for path in table.unused_folders()] == ["part=2025-01-15"]
 
 
 def test_a_second_writer_or_another_partitioning_is_refused(spark, tmp_path):
@@ -61,6 +61,40 @@ def test_appends_do_not_pile_up_folders(spark, tmp_path, monkeypatch):
     assert column(table.read(), "texto") == list("abcde")
 
 
+def test_joining_folders_up_leaves_the_large_ones_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 2)
+    table = open_table(spark, tmp_path)
+    table.append(frame(spark, CURATED, [incident(str(n)) for n in range(500)]))
+    [large] = table.folders["2025-01-15"]
+    for text in "abc":
+        table.append(frame(spark, CURATED, [incident(text)]))
+    assert large in table.folders["2025-01-15"] and table.read().count() == 503
+
+
+def test_a_merge_writes_only_where_a_row_wins_and_a_replay_writes_nothing(spark, tmp_path):
+    ids = {name: str(number * 10**17) for number, name in enumerate(["lost", "won", "joined"], 1)}
+    archive = Archive(spark, str(tmp_path))
+    archive.upsert(frame(spark, POST, [post(name) for name in ids.values()]))
+    lost, won, joined = (archive.table.folders[name[:3]] for name in ids.values())
+
+    batch = [post(ids["lost"]), post(ids["won"], at=5), post(ids["joined"][:-1] + "1")]
+    archive.upsert(frame(spark, POST, batch))
+    folders = archive.table.folders
+    assert folders["100"] == lost
+    assert len(folders["200"]) == 1 and folders["200"] != won
+    assert folders["300"][:-1] == joined
+
+    files = files_under(tmp_path)
+    archive.upsert(frame(spark, POST, batch))
+    assert files_under(tmp_path) == files
+    assert column(archive.read(), "action") == ["inserted", "kept", "kept", "updated"]
+
+
+def test_ids_that_are_not_numbers_do_not_share_one_partition(spark, tmp_path):
+    odd = frame(spark, POST, [post(f"x{n}") for n in range(40)])
+    assert len(Archive(spark, str(tmp_path)).table.partitions_of(odd)) > 10
+
+
 def test_a_refresh_rewrites_only_the_days_that_gain_incidents(spark, tmp_path):
     stored = [post("1", "uno"), post("2", "dos", at=DAY), post("3", "tres", at=2 * DAY)]
     batch = [post("4", "tarde"), post("5", "dos", at=DAY), post("6", created_at=None)]

@@ -1,9 +1,9 @@
 """Old stage files of differing layouts, read from disk and curated together."""
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
+from zipfile import ZipFile
 
-import pandas as pd
 import pytest
 
 from sirenlog.plans.mixed_files import curate_files, load_complete_files, write_curated_files
@@ -51,9 +51,38 @@ def test_the_warehouse_takes_complete_files_only_and_their_columns_by_name(spark
     assert loaded == [(date(2023, 1, 1), "u", "i", "l", "B-1", "t")]
 
 
+def test_a_ragged_or_damaged_file_is_rejected_and_the_others_are_curated(spark, tmp_path):
+    # The damage is made up for the test.
+    contents = {"ragged.csv": "fecha\n2023-01-01\n2023-01-02,spare\n", "cut.xlsx": "PK"}
+    (tmp_path / "old").mkdir()
+    for name, content in {**contents, "whole.csv": FILES["whole.csv"]}.items():
+        (tmp_path / "old" / name).write_text(content)
+    files = read_stage_files(spark, f"{tmp_path}/old")
+    stored = write_curated_files(files, f"{tmp_path}/curated", f"{tmp_path}/decisions")
+    assert column(stored.rows, "texto") == ["t"]
+    assert column(spark.read.parquet(f"{tmp_path}/decisions"), "rejection") == [
+        None,
+        "line 2 has more cells than the header",
+        "unreadable: File is not a zip file",
+    ]
+
+
+WORKBOOK = {
+    "workbook.xml": '<sheets><sheet xmlns:r="links" name="Hoja" r:id="rId7"/></sheets>',
+    "_rels/workbook.xml.rels": '<Relationship Id="rId7" Target="worksheets/one.xml"/>',
+    "sharedStrings.xml": "<si><t>fecha</t></si><si><r><t>te</t></r><r><t>xt</t></r></si>",
+    "styles.xml": """<numFmts><numFmt numFmtId="164" formatCode="YYYY-MM-DD"/></numFmts>
+        <cellXfs><xf numFmtId="0"/><xf numFmtId="164"/></cellXfs>""",
+    "worksheets/one.xml": """<sheetData>
+        <row><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>ubicacion</t></is></c>
+            <c r="C1" t="s"><v>1</v></c></row>
+        <row><c r="A2" s="1"><v>44927</v></c><c r="C2" s="0"><v>12</v></c></row></sheetData>""",
+}
+
+
 def test_a_workbook_is_read_like_a_text_file(spark, tmp_path):
-    pytest.importorskip("openpyxl")
-    stage = pd.DataFrame({"fecha": [datetime(2023, 1, 1)], "ubicacion": [None], "text": ["uno"]})
-    stage.to_excel(tmp_path / "stage.xlsx", index=False)
+    with ZipFile(tmp_path / "stage.xlsx", "w") as book:
+        for name, content in WORKBOOK.items():
+            book.writestr(f"xl/{name}", f'<part xmlns="sheets">{content}</part>')
     [row] = curate_files(read_stage_files(spark, str(tmp_path))).collect()
-    assert (row.fecha, row.ubicacion, row.texto) == (date(2023, 1, 1), None, "uno")
+    assert (row.fecha, row.ubicacion, row.texto) == (date(2023, 1, 1), None, "12")

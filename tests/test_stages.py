@@ -6,11 +6,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from sirenlog.errors import InvalidParameter, MissingColumns, MissingInput, StorageConflict
+from sirenlog.errors import (
+    InvalidParameter,
+    MissingColumns,
+    MissingInput,
+    StorageConflict,
+    UnconvertibleColumns,
+)
 from sirenlog.plans.curate import curate, curate_stage, duplicate_key, incidents_of
 from sirenlog.plans.facts import write_facts
 from sirenlog.plans.normalise import normalise, normalise_stage
-from sirenlog.plans.report import latest_incidents, write_extract
+from sirenlog.plans.report import latest_incidents, report_stage, write_extract
 from sirenlog.quality.posts import screen_posts
 from sirenlog.schemas import CURATED, NORMALISED, POST, RAW
 from sirenlog.sources.stages import Stage
@@ -43,6 +49,26 @@ def test_a_stage_whose_write_failed_is_not_read(spark, tmp_path):
         normalise_stage(spark, raw.path, f"{tmp_path}/normalised")
 
 
+@pytest.mark.parametrize(
+    "day",
+    ["timestamp'2025-01-15 23:59:00Z'", "timestamp_ntz'2025-01-15 23:59:00'", "'2025-01-15 00:00'"],
+)
+def test_a_stage_with_drifted_types_is_curated_and_reported(spark, tmp_path, day):
+    drift = {"fecha": F.expr(day), "unidades": F.lit(float("nan")), "username": F.lit(7)}
+    frame(spark, NORMALISED, [incident("nan")]).withColumns(drift).write.parquet(f"{tmp_path}/old")
+    wanted = (date(2025, 1, 15), "7", "Incendio", "SUR 12, Chile", None)
+    curated = curate_stage(spark, f"{tmp_path}/old", f"{tmp_path}/curated").rows
+    assert curated.collect() == [(*wanted, "nan")]
+    assert report_stage(spark, f"{tmp_path}/old").collect() == [(1, *wanted)]
+
+
+def test_a_type_that_cannot_be_converted_is_refused_by_its_column(spark, tmp_path):
+    drift = {"fecha": F.lit(True), "unidades": F.array("unidades")}
+    frame(spark, NORMALISED, [incident()]).withColumns(drift).write.parquet(f"{tmp_path}/old")
+    with pytest.raises(UnconvertibleColumns, match="fecha is boolean.*unidades is array<string>"):
+        curate_stage(spark, f"{tmp_path}/old", f"{tmp_path}/curated")
+
+
 def test_a_step_never_replaces_its_input_or_foreign_data(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a stage")
     with pytest.raises(StorageConflict):

@@ -1,6 +1,7 @@
 """Streams that are stopped in the middle of a batch, and posts that come late."""
 
 from dataclasses import replace
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from sirenlog.errors import StorageConflict
 from sirenlog.functions.times import DAY, HOUR
 from sirenlog.schemas import CURATED_RUN, PAGE, POST, PROFILE
+from sirenlog.sources.snapshots import SnapshotTable
 from sirenlog.streaming.board import UnitBoard
 from sirenlog.streaming.counts import BurstAlerts, HourlyCounts
 from sirenlog.streaming.episodes import LiveEpisodes
@@ -134,6 +136,35 @@ def test_an_alert_is_stored_with_its_fifth_post(spark, tmp_path):
     assert column(catch_up(job, post("5", at=HOUR - 1), post("6", at=HOUR)), "n_posts") == [6]
 
 
+def test_a_post_with_two_times_counts_once_in_each_window(spark, tmp_path):
+    job = BurstAlerts(spark, str(tmp_path), threshold=1)
+    catch_up(job, post("1"), post("2"))
+    assert column(catch_up(job, post("1", at=HOUR // 2)), "n_posts") == [1, 1, 2, 2, 2, 2]
+
+
+def one_day(job, day, number):
+    """Enough input to leave a row for one day of January, under ids of that day."""
+    if job.reads is CURATED_RUN:
+        return [incident(fecha=date(2025, 1, day), run_ts=str(number))]
+    posts = [post(str(day * 10**15 + number + n), at=(day - 15) * DAY) for n in range(3)]
+    return [page(day, body(*posts))] if job.reads is PAGE else posts
+
+
+@pytest.mark.parametrize("kind", [BurstAlerts, LiveEpisodes, NewIncidents, WarehouseFeed])
+def test_a_small_late_batch_reads_and_writes_only_its_own_day(spark, tmp_path, kind):
+    job = make_job(spark, kind, tmp_path)
+    catch_up(job, *(row for day in range(10, 20) for row in one_day(job, day, 0)))
+    before = files_under(tmp_path)
+    read = patch.object(SnapshotTable, "_read", autospec=True, side_effect=SnapshotTable._read)
+    with read as reads, patch.object(kind, "result"):
+        catch_up(job, *one_day(job, 12, 1))
+
+    touched = {name.rpartition("/")[2] for call in reads.call_args_list for name in call.args[1]}
+    written = {path.parent.name for path in files_under(tmp_path).keys() - before.keys()}
+    own = {"part=12" if kind is NewIncidents else "part=2025-01-12"}
+    assert touched == {name for name in written if name.startswith("part=")} == own
+
+
 def test_a_late_post_joins_two_episodes_across_partitions(spark, tmp_path):
     job = LiveEpisodes(spark, str(tmp_path), grain="day")
     three_days = [post(str(hour), at=hour * HOUR) for hour in range(72)]
