@@ -38,7 +38,7 @@ _OPENS_WORD = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in
 
 # In the fold an array of tokens is a string, which Spark edits several times faster. A single byte
 # is the character of its value, and a merged token the character of its rank plus _MERGED.
-_MERGED, _EDGE, _NO_MERGE = 0x10000, "￿", "\U0010ffff"
+_MERGED, _EDGE, _NO_MERGE = 0x10000, "\uffff", "\U0010ffff"
 # Spark searches a map from its start, so the ranks are spread over this many by their hash.
 _RANK_MAPS, _SPARK_HASH_SEED = 1 << 14, 42
 # The fold copies its state at each merge, so its time grows with the square of a word's length.
@@ -68,9 +68,9 @@ class Vocabulary:
 
         def offer(start: int) -> None:
             if start >= 0 and ends[start] < len(word):
-                pair = word[start : ends[ends[start]]]
-                if pair in self.ranks and len(pair) < len(word):
-                    heapq.heappush(waiting, (self.ranks[pair], start, ends[start], start + len(pair)))
+                end = ends[ends[start]]
+                if (pair := word[start:end]) in self.ranks and len(pair) < len(word):
+                    heapq.heappush(waiting, (self.ranks[pair], start, ends[start], end))
 
         for start in range(len(word)):
             offer(start)
@@ -141,7 +141,8 @@ def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     for token in vocabulary.ranks:
         parts = "".join(map(sign, vocabulary.cut(token)))
         if len(parts) == 2:
-            maps[xxh64_intdigest(parts.encode(), _SPARK_HASH_SEED) % _RANK_MAPS][parts] = sign(token)
+            home = xxh64_intdigest(parts.encode(), _SPARK_HASH_SEED) % _RANK_MAPS
+            maps[home][parts] = sign(token)
         elif len(parts) > 2:
             unreached[token.decode("latin-1")] = sign(token)
     byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<int>")
@@ -199,7 +200,8 @@ class _Slots(dict):
     def of_texts(self, texts: list[bytes]) -> pa.Array:
         """The packed slots of each text.
 
-        The usual pattern runs only on the distinct stretches between spaces that aren't known words.
+        The usual pattern runs only on the distinct stretches between spaces that aren't known
+        words.
         """
         codes = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = np.cumsum([0, *map(len, texts)])
@@ -215,8 +217,8 @@ class _Slots(dict):
             for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)
         ]
         in_order = pa.array(slots, pa.binary()).take(stretches.indices)
-        by_text = pa.ListArray.from_arrays(bounds.searchsorted(text_bounds).astype(np.int32), in_order)
-        return pc.binary_join(by_text, b"")
+        firsts = bounds.searchsorted(text_bounds).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(firsts, in_order), b"")
 
 
 def _as_one_row(values: pa.Array) -> pa.Array:
@@ -238,10 +240,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, remembered_bytes: int = 14 <
     """One row per row of `docs`: its `doc_id` and the `ids` of its whole text.
 
     Each match of the split pattern is encoded on its own, and there are no special tokens. A word
-    of hundreds of bytes is cut at its token boundaries before the fold. Null and empty texts have no
-    ids, and bytes that aren't UTF-8 count as U+FFFD. Null and repeated ids pass through, and other
-    columns are ignored. A task that has seen `remembered_bytes` of distinct words starts afresh,
-    which bounds its memory and changes no result.
+    of hundreds of bytes is cut at its token boundaries before the fold. Null and empty texts have
+    no ids, and bytes that aren't UTF-8 count as U+FFFD. Null and repeated ids pass through, and
+    other columns are ignored. A task that has seen `remembered_bytes` of distinct words starts
+    afresh, which bounds its memory and changes no result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

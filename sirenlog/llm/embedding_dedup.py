@@ -1,10 +1,11 @@
 """Near-duplicate vectors by cosine, found in passes over sorted random projections.
 
-Each pass sorts the vectors of a label by the signs of their projections on fresh random hyperplanes,
-and compares each with the `window` vectors before it (Charikar, 2002; Ravichandran et al., 2005).
-Where more vectors than that share their leading signs, the window widens to the whole run. So a
-pair is certainly compared if its leading signs agree in some pass, however crowded its region, and
-each label gets enough passes to miss a pair at the threshold with probability below `miss_rate`.
+Each pass sorts the vectors of a label by the signs of their projections on fresh random
+hyperplanes, and compares each with the `window` vectors before it (Charikar, 2002; Ravichandran et
+al., 2005). Where more vectors than that share their leading signs, the window widens to the whole
+run. So a pair is certainly compared if its leading signs agree in some pass, however crowded its
+region, and each label gets enough passes to miss a pair at the threshold with probability below
+`miss_rate`.
 
 Equal vectors are one point. The sorted order is cut into blocks, and a task holds at most two. No
 pair leaves a task: the first pass that compares it adds it to the two counts, and passes on only
@@ -107,8 +108,8 @@ class SortedPasses:
         a, b = np.concatenate(links, axis=1)
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         reached = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-        linked = reached > 0
-        return nodes[linked], reached[linked].astype(int), nodes[local_roots(len(tile), a, b)[linked]]
+        linked, roots = reached > 0, local_roots(len(tile), a, b)
+        return nodes[linked], reached[linked].astype(int), nodes[roots[linked]]
 
 
 def _windows(points: DataFrame, method: SortedPasses) -> DataFrame:
@@ -129,7 +130,7 @@ def _windows(points: DataFrame, method: SortedPasses) -> DataFrame:
 
 
 def _findings(points: DataFrame, method: SortedPasses) -> DataFrame:
-    """Send each point to every tile, a pair of blocks, that its windows touch, and compare there."""
+    """Compare each point in every tile, a pair of blocks, that its windows touch."""
 
     def block(place: str) -> Column:
         return F.expr(f"{place} div {method.block_rows}")
@@ -158,10 +159,11 @@ def near_duplicate_vectors(
     """One row per row of `embeddings`: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Vectors link only if they have one length and, unless `within` is None, one value in that column
-    which is not null. `n_links` counts the other rows linked directly, the component is the smallest
-    id reachable, and a row is kept if that is its own. Repeated rows link with one another. Vectors
-    that are null, zero or not finite throughout link with nothing and are kept, as are rows without
-    an id, whose component is null. Other columns are ignored, and no rows give no rows.
+    which is not null. `n_links` counts the other rows linked directly, the component is the
+    smallest id reachable, and a row is kept if that is its own. Repeated rows link with one
+    another. Vectors that are null, zero or not finite throughout link with nothing and are kept, as
+    are rows without an id, whose component is null. Other columns are ignored, and no rows give no
+    rows.
     """
     label = F.col(within).cast("string") if within else F.lit("")
     group = F.when(usable(), F.concat(F.size("embedding"), F.lit(" "), label)).alias("group")
@@ -177,8 +179,9 @@ def near_duplicate_vectors(
     reached = findings.groupBy("node").agg(F.sum("reached").alias("reached"))
     judged = with_leader(points, findings.select("node", "other")).join(reached, "node", "left")
     n_links = F.coalesce("reached", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    component = F.coalesce("leader", "vec_id")
     return (
         lookup(rows, judged, _POINT)
-        .select("vec_id", n_links.alias("n_links"), F.coalesce("leader", "vec_id").alias("component_id"))
+        .select("vec_id", n_links.alias("n_links"), component.alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )

@@ -1,7 +1,7 @@
 """Finding personal data and credentials in one text.
 
-Each mention has a `value` that is the same for all spellings of its entity, such as a phone number's
-digits or an address in lower case.
+Each mention has a `value` that is the same for all spellings of its entity, such as a phone
+number's digits or an address in lower case.
 """
 
 from collections.abc import Callable, Iterator

@@ -1,7 +1,8 @@
 """Language identification by averaged subword embeddings and a linear softmax.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017. It is
-fitted on a bounded sample; its size is fixed, and every whole text is then scored without a shuffle.
+fitted on a bounded sample; its size is fixed, and every whole text is then scored without a
+shuffle.
 
 Part of the sample calibrates two reasons to reject a text. Its probability is scaled to match how
 often texts with as few subwords are right, and must reach a least confidence. And the share of its
@@ -44,7 +45,7 @@ def _word_characters() -> np.ndarray:
 
 
 def subwords(text: str) -> np.ndarray:
-    """A 32-bit hash for each run of up to four characters in a lower-cased word, its edges included.
+    """A 32-bit hash for each run of up to four characters of a lower-cased word and its edges.
 
     A text without a letter has none.
     """
@@ -160,7 +161,7 @@ class LanguageModel:
         return np.count_nonzero(self.seen.take(hashes >> (32 - _SEEN_BITS))) / len(hashes)
 
     def predict(self, text: str, least_confidence: float = 0.5) -> tuple[str, float, bool]:
-        """The likeliest language of a text, its calibrated probability, and whether to reject it."""
+        """A text's likeliest language, its calibrated probability, and whether to reject it."""
         hashes = subwords(text)
         if not (len(hashes) and self.languages):
             return UNDETERMINED, 0.0, True

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, with a permutation index.
 
 Vectors that lie close see a set of pivots in a similar order. Each vector is posted in the inverted
-files of its nearest pivots, with the pivot's place in that order. A query reads the files of its own
-nearest pivots, ranks the vectors by Spearman's footrule, and measures the best of them exactly
+files of its nearest pivots, with the pivot's place in that order. A query reads the files of its
+own nearest pivots, ranks the vectors by Spearman's footrule, and measures the best of them exactly
 (Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files", 2008).
 
 The index is split into shards by vector id, so a popular pivot or a mass of copies spreads over all
@@ -30,7 +30,7 @@ _FIRST_DEPTH, _FIRST_SHARE = 16, 1 / 32
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Stored `vectors` and inverted `files` by `shard`. A posting's slot is the vector's rank by id."""
+    """Stored `vectors` and inverted `files` by `shard`. Slots number its vectors by id."""
 
     pivots: Broadcast
     posted: int
@@ -59,7 +59,8 @@ def _with_order(rows: DataFrame, pivots: Broadcast, posted: int) -> DataFrame:
         return [order for part in parts for order in nearest_pivots(part, pivots.value, posted)]
 
     alike = rows.where(F.size("embedding") == pivots.value.shape[1])
-    return alike.withColumn("order", per_batch(rows.sparkSession, orders, "array<int>")("embedding"))
+    order_of = per_batch(rows.sparkSession, orders, "array<int>")
+    return alike.withColumn("order", order_of("embedding"))
 
 
 def _dealt(parts: int) -> Column:
@@ -174,13 +175,14 @@ def search(
     asked = _distinct(queries)
     blocks = asked.count() // block_rows + 1
     asked = _with_order(asked, index.pivots, index.posted).withColumn("block", _dealt(blocks))
-    asked = asked.withColumnRenamed("vec_id", "query_id").withColumn("shard", _each_of(index.shards))
+    asked = asked.withColumn("shard", _each_of(index.shards))
     cells = (
         index.vectors.unionByName(index.files, allowMissingColumns=True)
         .withColumn("block", _each_of(blocks))
-        .unionByName(asked, allowMissingColumns=True)
+        .unionByName(asked.withColumnRenamed("vec_id", "query_id"), allowMissingColumns=True)
     )
     in_shard = partial(_search_shard, k=k, exclude_own=exclude_own)
-    found = per_group(cells, ["shard", "block"], in_shard, "query_id long, vec_id long, score double")
+    schema = "query_id long, vec_id long, score double"
+    found = per_group(cells, ["shard", "block"], in_shard, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -55,7 +55,7 @@ class Packer:
         return min(self.tokens, isqrt(self.capacity[2]))
 
     def place(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sequence and the offset of each piece. A sequence has the index of its first piece."""
+        """Each piece's sequence and offset. A sequence has the index of its first piece."""
         if not np.all((lengths >= 0) & (lengths <= self.longest_piece)):
             raise InvalidParameter(f"every piece must have 0 to {self.longest_piece} tokens")
         capacity = np.array(self.capacity, float)

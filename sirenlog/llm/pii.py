@@ -47,8 +47,8 @@ def _corpus_key(distinct: DataFrame) -> bytes:
 def assign_surrogates(mentions: DataFrame, key: bytes | None = None) -> DataFrame:
     """One `surrogate` for each distinct `value` of `mentions`, by its `kind`.
 
-    Entities propose candidates until each has one that is free. Of rival claims the earliest attempt
-    wins, and then the least value, so the result doesn't depend on partitioning.
+    Entities propose candidates until each has one that is free. Of rival claims the earliest
+    attempt wins, and then the least value, so the result doesn't depend on partitioning.
     """
     waiting = stored(mentions.groupBy("value").agg(F.min("kind").alias("kind")))
     key = key or _corpus_key(waiting)

@@ -41,8 +41,8 @@ def _sorted_batches(batches):
 def repeated_keys(rows: DataFrame, range_postings: int = 500_000) -> DataFrame:
     """One row for each occurrence of a `key` but its first: its `holder`, and an `earlier` one.
 
-    `rows` is a stored table of a number `holder` and its evenly spread `keys`. The earlier holder is
-    a smaller number, or the same if that has the key twice.
+    `rows` is a stored table of a number `holder` and its evenly spread `keys`. The earlier holder
+    is a smaller number, or the same if that has the key twice.
     """
     rows = rows.select("holder", "keys")
     ranges = (rows.agg(F.sum(F.size("keys"))).first()[0] or 0) // range_postings + 1

@@ -161,8 +161,8 @@ class QualityModel:
 
     def _forward(self, bag: Bag, sizes: np.ndarray) -> tuple:
         """The score of each text, the attention of each passage, and the layers in between."""
-        w, firsts = self.weights, sizes.cumsum() - sizes
-        summed = (np.bincount(bag.passage_of_word, row[bag.words], sizes.sum()) for row in w["words"])
+        w, firsts, count = self.weights, sizes.cumsum() - sizes, sizes.sum()
+        summed = (np.bincount(bag.passage_of_word, row[bag.words], count) for row in w["words"])
         inputs = np.column_stack([bag.shapes, *(total * _WORD_SCALE for total in summed)])
         encoded = np.tanh(inputs @ w["encoder"] + w["encoder_bias"])
         signal, gate = np.tanh(encoded @ w["signal"]), _sigmoid(encoded @ w["gate"])
@@ -198,14 +198,17 @@ class QualityModel:
         }
 
     def judge(self, text: bytes) -> tuple[float, np.ndarray]:
-        """The probability that a text has the label 1, and the attention on each of its passages."""
+        """The probability that a text has the label 1, and the attention on each passage."""
         bag = bag_of(text)
         scores, attention, _ = self._forward(bag, np.array([len(bag.shapes)]))
         return float(scores[0]), attention
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, target: str = "quality", sample: Sample = Sample(4000, 16 << 20)
+    docs: DataFrame,
+    labels: DataFrame,
+    target: str = "quality",
+    sample: Sample = Sample(4000, 16 << 20),
 ) -> QualityModel:
     """Fit a model on a `sample` of the documents that `labels` marks 0 or 1 in the column `target`.
 

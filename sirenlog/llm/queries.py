@@ -62,7 +62,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it is read back from WARC archives, in which large copies are revisits."""
     path = scratch_path(spark, "archives")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), path)
-    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("long")
+    digests = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     records = warc.read_archives(spark, path).withColumns(digests)
     records = records.select("page_id", "record_id", "record_type", "refers_to_record", *digests)
     resolved = warc.resolve_revisits(records, *digests)

@@ -18,7 +18,7 @@ def described(docs: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sample:
-    """The most labelled texts, and the most bytes in all of them, that are collected for fitting."""
+    """The most labelled texts, and the most bytes in all of them, that a fit may collect."""
 
     texts: int
     size: int

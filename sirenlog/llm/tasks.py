@@ -1,9 +1,6 @@
 """Running this package's Python on executors, and keeping what a job has computed."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from sirenlog.folders import Folder, scratch_path
+from sirenlog.folders import ship_library
 from sirenlog.operators.lineage import written
 from sirenlog.operators.parallelism import fan_out
 from sirenlog.session import default_settings
 
-_LIBRARY = Path(__file__).parents[1]
-_LIBRARY_ARCHIVE = "sirenlog-tasks.zip"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -30,15 +25,7 @@ def prepare(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
-    context = spark.sparkContext
-    if _LIBRARY.is_dir() and not any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in _LIBRARY.rglob("*.py"):
-                archive.writestr(str(source.relative_to(_LIBRARY.parent)), source.read_bytes())
-        folder = Folder(spark, scratch_path(spark, "library"))
-        folder.write_bytes(_LIBRARY_ARCHIVE, content.getvalue())
-        context.addPyFile(folder / _LIBRARY_ARCHIVE)
+    ship_library(spark)
 
 
 def stored(rows: DataFrame) -> DataFrame:

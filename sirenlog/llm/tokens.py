@@ -138,8 +138,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int, end_id: int
 
     def cut(batches):
         for batch in batches:
-            pieces = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"])):
+            pieces, encoded = [], encoder.value.encode(batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids) // width, longest)):
                     part = ids[start * width : (start + longest) * width]

@@ -82,7 +82,8 @@ def _lines(batches, date: str):
     """Runs of gzip members, each without its last byte, which is zero.
 
     Spark's text writer ends each row with a separator, and a zero separator puts that byte back. It
-    is the top byte of a member's length, so a record of 16 MiB or more needs an empty member behind.
+    is the top byte of a member's length, so a record of 16 MiB or more needs an empty member
+    behind.
     """
     members = (_member(page, date) for batch in batches for page in batch.to_pylist())
     for run in _mebibytes(members, len):
