@@ -14,7 +14,7 @@ from sirenlog.llm.tasks import stored
 
 
 def _with_new_text(rewritten: DataFrame) -> DataFrame:
-    """The wrapped documents with the operator's `text`, and `n_chars` recounted where it changed."""
+    """The wrapped documents with the operator's `text`, and `n_chars` recounted if it changed."""
     columns = {"text": F.col("text")}
     row = rewritten.schema["row"].dataType
     if "n_chars" in row.names:
