@@ -164,7 +164,7 @@ class LanguageModel:
         """A text's likeliest language, its calibrated probability, and whether to reject it."""
         hashes = subwords(text)
         if not (len(hashes) and self.languages):
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0, not len(hashes)
         evidence = np.sqrt(len(hashes) / (len(hashes) + self.saturation))
         chances = _softmax(self._logits(hashes) * self.sharpness * evidence)
         best = chances.argmax()
@@ -184,8 +184,8 @@ def identify(docs: DataFrame, model: LanguageModel, least_confidence: float = 0.
     """`docs` with `lang_pred`, its `score` from 0 to 1, and whether the text is `rejected`.
 
     Only the text is read, and each row is judged alone; a tie goes to the first language by name.
-    A text that is null or has no letter is `und`, scores 0 and is rejected. So is every text if the
-    model was given no labels. No rows give no rows.
+    A text that is null or has no letter is `und`, scores 0 and is rejected. A model that was given
+    no labels calls every text `und`, and has no ground to reject any other. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
