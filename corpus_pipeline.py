@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 last return the columns of `docs`. Odd rows get the results that the stage's operator documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from sirenlog.llm import language, packing, pii, simhash, substrings, tokens
 from sirenlog.llm.documents import unwrapped, wrapped
 from sirenlog.llm.queries import WORD_TOKENIZER, read_corpus_table, surrogate_key
 from sirenlog.llm.tasks import stored
+from sirenlog.session import start_session
 
 
 def _with_new_text(rewritten: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def _with_new_text(rewritten: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from their own `lang` column rejects.
 
-    Null and letterless texts go, and so does everything if no document has a `lang`.
+    Null and letterless texts always go, and only those if no document has a `lang`.
     """
     identified = language.identify(wrapped(docs, "text"), language.train(docs))
     return unwrapped(identified.where(~F.col("rejected")))
@@ -70,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="data folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(start_session("corpus pipeline"), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
