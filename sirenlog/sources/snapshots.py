@@ -104,11 +104,12 @@ class SnapshotTable:
         met = checkpointed(lookup(stored, batch.select(*keys), keys, "semi"))
         rivals = met.drop("_folder")
         winners = written(fold(rivals.union(batch)).select(self.schema.names).subtract(rivals))
-        if winners.isEmpty():
+        beaten = lookup(winners.select(*keys), met.select(*keys, "_folder"), keys)
+        folders = {row[0] for row in beaten.select("_folder").distinct().collect()}
+        if not folders:
             self.note(**notes)
             return
-        losers = lookup(met, winners.select(*keys), keys, "semi").select("_folder").distinct()
-        rewritten = sorted({*(row[0] for row in losers.collect()), *self._small_folders()})
+        rewritten = sorted({*folders, *self._small_folders()} - {None})
         kept = lookup(self._read(rewritten), winners.select(*keys), keys, "anti")
         self._change(kept.union(winners), rewritten, notes)
 

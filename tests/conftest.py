@@ -24,13 +24,16 @@ property_settings.load_profile("spark")
 def spark(tmp_path_factory):
     """A session in a zone that is neither UTC nor Chile's, since no result may depend on it.
 
-    A task that fails is tried once more, as on a cluster.
+    A task that fails is tried once more, as on a cluster. Tables are tiny, so the time goes into
+    starting tasks and creating files: there are few partitions, and no checksum files.
     """
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
