@@ -41,6 +41,10 @@ def _checked(valid: Callable[[str], bool]) -> Callable[[str], str | None]:
     return lambda found: _compact(found) if valid(_compact(found)) else None
 
 
+def _is_card(digits: str) -> bool:
+    return bool(regex.fullmatch(_CARD_ISSUERS, digits)) and luhn_remainder(digits) == 0
+
+
 def _address(found: str) -> str | None:
     try:
         return str(ip_address(found))
@@ -48,6 +52,11 @@ def _address(found: str) -> str | None:
         return None
 
 
+# The leading digits and lengths that the large card networks issue.
+_CARD_ISSUERS = (
+    r"4.{12}(...){0,2}|(5[1-5].|22[2-9]|2[3-6].|27[0-2]|35[2-8]).{13}|3[47].{13}|3[068].{12}"
+    r"|(6011|64[4-9].|6[25]..).{12,15}"
+)
 _SECRET_WORDS = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
 _KEY_PREFIXES = r"gh[pousr]_|xox[abprs]-|sk-|[sr]k_live_|AIza|Bearer "
 _SIGN = r"""[^\s\p{C}"'`,;&<>]"""
@@ -84,7 +93,7 @@ _RULES = [
         ("secret", _PREFIXED_KEY, str),
         ("secret", _ASSIGNED_SECRET, str),
         ("iban", _alone(_IBAN), _checked(lambda account: iban_remainder(account) == 1)),
-        ("card", _alone(_CARD), _checked(lambda digits: luhn_remainder(digits) == 0)),
+        ("card", _alone(_CARD), _checked(_is_card)),
         ("ssn", _alone(_SSN), _compact),
         ("ip", _alone(_IPV4), _address),
         ("ip", _IPV6, _address),

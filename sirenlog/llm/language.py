@@ -31,8 +31,8 @@ UNDETERMINED = "und"
 _LONGEST_SUBWORD = 4
 _BUCKET_BITS, _SEEN_BITS, _DIMENSIONS = 17, 22, 16
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-_SUMMED_AT_ONCE = 1 << 14
-_PASSAGE_LENGTHS = (24, 96, 384)
+# In characters. Training sees short passages too, and scoring sums a long text in bounded memory.
+_TRAINING_PASSAGES, _SCORING_PASSAGES, _LONGEST_UNCUT_WORD = (24, 96, 384), (8192,), 24
 _LEAST_STEPS, _EMBEDDING_RATE, _OUTPUT_RATE = 4000, 20.0, 0.02
 _CALIBRATING_ONE_IN = 8
 
@@ -68,13 +68,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _passages(text: str) -> Iterator[np.ndarray]:
-    """The subwords of a whole text, cut at spaces into passages of changing length."""
+def _passages(text: str, lengths: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """The subwords of a whole text, cut at spaces into passages of these lengths in turn."""
     start, turn = 0, len(text)
     while start < len(text):
         turn += 1
-        end = start + _PASSAGE_LENGTHS[turn % len(_PASSAGE_LENGTHS)]
-        end = max(end, text.find(" ", end, end + _PASSAGE_LENGTHS[0]))
+        end = start + lengths[turn % len(lengths)]
+        end = max(end, text.find(" ", end, end + _LONGEST_UNCUT_WORD))
         if len(hashes := subwords(text[start:end])):
             yield hashes
         start = end
@@ -111,7 +111,7 @@ class LanguageModel:
         for text, language in examples:
             met[language] += 1
             part = training if met[language] % _CALIBRATING_ONE_IN else calibrating
-            part.extend(product(_passages(text), [languages.index(language)]))
+            part.extend(product(_passages(text, _TRAINING_PASSAGES), [languages.index(language)]))
         if training:
             model._descend(training, random)
         if calibrating:
@@ -135,8 +135,9 @@ class LanguageModel:
             self.output -= mean[:, None] * error * (rate * _OUTPUT_RATE)
 
     def _calibrate(self, passages: tuple[np.ndarray], labels: tuple[int]) -> None:
-        labels, logits = np.array(labels), np.array(list(map(self._logits, passages)))
-        sizes = np.array([[len(hashes)] for hashes in passages])
+        sums = np.array(list(map(self._sums, passages)))
+        labels, sizes = np.array(labels), sums[:, :1]
+        familiar, logits = sums[:, 1] / sums[:, 0], sums[:, 2:] / sizes @ self.output
 
         def loss(setting: tuple[float, float]) -> float:
             chances = _softmax(logits * setting[0] * np.sqrt(sizes / (sizes + setting[1])))
@@ -146,29 +147,25 @@ class LanguageModel:
 
         settings = product(np.geomspace(1 / 8, 16, 22), (0, 50, 200, 800))
         self.sharpness, self.saturation = min(settings, key=loss)
-        familiar = np.array(list(map(self._familiar, passages)))
         for label in np.unique(labels):
             self.least_familiar[label] = np.quantile(familiar[labels == label], 0.05) / 2
 
-    def _logits(self, hashes: np.ndarray) -> np.ndarray:
-        total = np.zeros(_DIMENSIONS)
-        for at in range(0, len(hashes), _SUMMED_AT_ONCE):
-            rows = self.embeddings.take(hashes[at : at + _SUMMED_AT_ONCE] >> (32 - _BUCKET_BITS), 0)
-            total += np.ones(len(rows), np.float32) @ rows
-        return total / len(hashes) @ self.output
-
-    def _familiar(self, hashes: np.ndarray) -> float:
-        return np.count_nonzero(self.seen.take(hashes >> (32 - _SEEN_BITS))) / len(hashes)
+    def _sums(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of subwords, how many of them training saw, and their summed embeddings."""
+        seen = np.count_nonzero(self.seen.take(hashes >> (32 - _SEEN_BITS)))
+        rows = self.embeddings.take(hashes >> (32 - _BUCKET_BITS), 0)
+        return np.concatenate([[len(rows), seen], np.ones(len(rows), np.float32) @ rows])
 
     def predict(self, text: str, least_confidence: float = 0.5) -> tuple[str, float, bool]:
         """A text's likeliest language, its calibrated probability, and whether to reject it."""
-        hashes = subwords(text)
-        if not (len(hashes) and self.languages):
-            return UNDETERMINED, 0.0, not len(hashes)
-        evidence = np.sqrt(len(hashes) / (len(hashes) + self.saturation))
-        chances = _softmax(self._logits(hashes) * self.sharpness * evidence)
+        sums = sum(map(self._sums, _passages(text, _SCORING_PASSAGES)), np.zeros(2 + _DIMENSIONS))
+        size, seen = sums[:2]
+        if not (size and self.languages):
+            return UNDETERMINED, 0.0, not size
+        evidence = np.sqrt(size / (size + self.saturation))
+        chances = _softmax(sums[2:] / size @ self.output * self.sharpness * evidence)
         best = chances.argmax()
-        foreign = self._familiar(hashes) < self.least_familiar[best]
+        foreign = seen / size < self.least_familiar[best]
         rejected = foreign or chances[best] < least_confidence
         return self.languages[best], float(chances[best]), bool(rejected)
 
