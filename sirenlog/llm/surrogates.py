@@ -17,6 +17,8 @@ from sirenlog.llm.names import FAMILY, FEMALE, GIVEN, MALE, SCRIPTS
 
 _NAME_KINDS = (FEMALE, MALE, GIVEN, FAMILY)
 _GROUPED_KINDS = ("card", "iban", "phone", "ssn")
+# A card keeps the digits that tell its network.
+_NETWORK_DIGITS = 4
 # After each run of this many attempts, candidates are given more room.
 _PATIENCE = 21
 
@@ -103,7 +105,7 @@ def candidate(key: bytes, kind: str, value: str, attempt: int) -> str:
         address, _, top_level = value.rpartition(".")
         return f"{_scrambled('b' * room + address, dice)}.{top_level}"
     if kind == "card":
-        body = value[0] + _scrambled(widened[2:], dice)
+        body = value[:_NETWORK_DIGITS] + _scrambled(widened[_NETWORK_DIGITS:-1], dice)
         return body + str(-luhn_remainder(body + "0") % 10)
     if kind == "iban":
         account = _scrambled(widened[4:], dice)
