@@ -84,7 +84,8 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     id and text, any one stays.
     """
     leaders = _leaders(_fingerprints(docs, method), method).where(F.col("first") == F.col("leader"))
-    staying = leaders.select("leader.*").select(F.struct(*IDENTITY).alias("document"))
-    # Repeated rows are thinned out before the shuffle, which the join then shares.
-    distinct = wrapped(docs, F.struct(*identity()).alias("document")).dropDuplicates(["document"])
+    # Repeated rows are thinned out before the shuffle, and a plain key lets the join share that.
+    key = F.concat_ws(" ", *IDENTITY).alias("document")
+    staying = leaders.select("leader.*").select(key)
+    distinct = wrapped(docs, *identity()).select("row", key).dropDuplicates(["document"])
     return unwrapped(distinct.join(staying, "document", "semi"))

@@ -11,6 +11,7 @@ from sirenlog.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_g
 from tests.compare import rows_of
 from tests.llm import plain
 from tests.llm.corpus import documents, prose, supplied_rows, table
+from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize(
@@ -81,3 +82,10 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     staying = [(3, ""), (7, LONG), (7, "another text"), (None, "without any id")]
     kept = drop_near_duplicates(documents(spark, ODD))
     assert rows_of(kept) == rows_of(documents(spark, staying))
+
+
+def test_dropping_shuffles_the_texts_only_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(drop_near_duplicates(documents(session, [(1, "text")])))
+    assert plan.count("Exchange hashpartitioning(document") == len(["texts", "leaders"])
