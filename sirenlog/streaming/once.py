@@ -3,23 +3,37 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sirenlog.folders import Folder
 from sirenlog.sources.snapshots import SnapshotTable
 
+# How many of its commonest rows a task remembers from one Arrow batch to the next.
+_REMEMBERED_ROWS = 256
+
 
 def thin_out_copies(stream: DataFrame) -> DataFrame:
-    """`stream` without the copies that lie close together in one task; other copies stay.
+    """`stream` without the copies that are common or close together in one task; others stay.
 
     On a stream, `dropDuplicates` shuffles its rows as they are, and all copies of a row end up in
-    one task. After this, only one copy per Arrow batch of some thousand rows gets that far.
+    one task. After this a common row leaves each task once, as it would after a partial aggregate.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = []
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            names = batch.schema.names
+            fresh = pa.table(batch).append_column("_seen", pa.repeat(0, len(batch)))
+            groups = (
+                pa.concat_tables([*common, fresh], promote_options="default")
+                .group_by(names, use_threads=False)
+                .aggregate([("_seen", "sum"), ("_seen", "count")])
+            )
+            rows, seen = groups.select(names), pc.add(groups["_seen_sum"], groups["_seen_count"])
+            yield from rows.filter(pc.equal(groups["_seen_sum"], 0)).to_batches()
+            commonest = pc.array_sort_indices(seen, order="descending")[:_REMEMBERED_ROWS]
+            common = [rows.append_column("_seen", seen).take(commonest)]
 
     return stream.mapInArrow(distinct, stream.schema)
 

@@ -116,6 +116,12 @@ def test_copies_are_thinned_out_within_each_task(spark):
     assert rows_of(thin_out_copies(rows)) == {(None, "x"): 2, (1, "x"): 2}
 
 
+def test_a_common_row_leaves_a_task_once_however_many_batches_it_spans(spark):
+    rows = spark.range(0, 90_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) as key")
+    others = {(key,): 1 for key in range(90_000) if key % 3}
+    assert rows_of(thin_out_copies(rows)) == {(-1,): 2, **others}
+
+
 def test_a_post_stays_as_it_first_landed_and_a_restart_adds_nothing(spark, tmp_path):
     job = make_job(spark, NewIncidents, tmp_path)
     unreadable = post("1", "sin hora", created_at="ayer")
