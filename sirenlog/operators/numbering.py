@@ -13,6 +13,9 @@ from sirenlog.operators.lineage import checkpointed
 # monotonically_increasing_id() holds the partition above these bits and the position below them.
 _POSITION_BITS = 33
 
+# The longest list for which one task may merge the best rows of all the others.
+SHORT_LIST = 1000
+
 
 class Numbered(NamedTuple):
     """Numbered rows, and how many there are."""
@@ -51,6 +54,12 @@ def number_in_order(rows: DataFrame, name: str, order: Sequence[Column]) -> Numb
 
 
 def top(rows: DataFrame, name: str, order: Sequence[Column], size: int) -> DataFrame:
-    """The first `size` rows in `order`, numbered from 1 in a column `name`; for short lists."""
+    """The first `size` rows in `order`, numbered from 1 in a column `name`.
+
+    A short list needs no sort. A longer one is numbered in ranges, so no task holds all of it.
+    """
+    if size > SHORT_LIST:
+        first = number_in_order(rows, name, order).rows.where(F.col(name) <= size)
+        return first.withColumn(name, F.col(name).cast("int")).orderBy(name)
     number = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(size).select(number.alias(name), "*")

@@ -12,7 +12,7 @@ from sirenlog.operators.dedupe import keep_greatest, keep_least
 from sirenlog.operators.graphs import connected_components, hops_from_leader
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.keywords import with_all_rules, with_first_rule
-from sirenlog.operators.numbering import number_as_found, number_in_order
+from sirenlog.operators.numbering import SHORT_LIST, number_as_found, number_in_order, top
 from sirenlog.operators.running import max_before, min_after, sum_before, with_running
 from sirenlog.operators.sessions import slot_spans, with_session_start
 from sirenlog.operators.spelling import STRETCH, one_slip_edges
@@ -169,3 +169,12 @@ def test_keywords_match_literally_and_in_order(spark):
 def test_without_usable_rules_nothing_matches(spark):
     table = spark.createDataFrame([(1, 1, "", "tipo")], KEYWORD_RULE)
     assert with_all_rules(spark.sql("select 'gas' text"), "text", table).collect() == [("gas", [])]
+
+
+@pytest.mark.parametrize("size", [SHORT_LIST, SHORT_LIST + 1])
+def test_a_top_list_is_the_same_whether_one_task_makes_it_or_many(spark, capsys, size):
+    listed = top(spark.range(0, 5000, numPartitions=4), "n", [F.desc("id")], size)
+    assert listed.dtypes == [("n", "int"), ("id", "bigint")]
+    assert listed.collect() == [(n, 5000 - n) for n in range(1, size + 1)]
+    listed.explain()
+    assert ("Window" in capsys.readouterr().out) == (size <= SHORT_LIST)
