@@ -5,6 +5,8 @@ number's digits or an address in lower case.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from datetime import datetime
 from ipaddress import ip_address
 from typing import NamedTuple
 
@@ -33,6 +35,20 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97
 
 
+def date_layout(found: str) -> str | None:
+    """The first layout in which this is a real date. The day precedes the month if it can."""
+    for layout in ("%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y", "%m/%d/%Y"):
+        with suppress(ValueError):
+            datetime.strptime(found, layout)
+            return layout
+    return None
+
+
+def _date(found: str) -> str | None:
+    layout = date_layout(found)
+    return layout and datetime.strptime(found, layout).date().isoformat()
+
+
 def _compact(found: str) -> str:
     return "".join(filter(str.isalnum, found))
 
@@ -59,7 +75,22 @@ _CARD_ISSUERS = (
 )
 _SECRET_WORDS = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
 _KEY_PREFIXES = r"gh[pousr]_|xox[abprs]-|sk-|[sr]k_live_|AIza|Bearer "
+_BIRTH_WORDS = (
+    r"(?i:born(?: on)?|date of birth|birth ?date|dob|geboren am|geburtsdatum|née? le"
+    r"|date de naissance|nacid[ao] el|fecha de nacimiento)"
+)
+# The words for a street, by language, since each puts them elsewhere in an address.
+STREET_WORDS = {
+    "en": "Street|Avenue|Road|Lane|Boulevard",
+    "es": "Calle|Avenida|Pasaje",
+    "fr": "rue|avenue|boulevard|impasse",
+    "de": "straße|strasse|gasse|allee",
+}
+STREET_PARTICLES = "de la|de los|de las|del|des|de|du"
 _SIGN = r"""[^\s\p{C}"'`,;&<>]"""
+_YEAR, _HOUSE, _CAPITALISED = "(?:19|20)[0-9]{2}", "[1-9][0-9]{0,4}", r"\p{Lu}\p{Ll}{2,30}"
+_STREET_NAME = rf"(?:(?:{STREET_PARTICLES}) )?{_CAPITALISED}"
+_STREET_NAME += rf"(?: {_STREET_NAME}){{0,2}}"
 
 # What stands before \K, such as a key's prefix or a country code, is context and is not replaced.
 _EMAIL = r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}"
@@ -78,6 +109,14 @@ _AMERICAN_PHONE = (
     r"(?:\+1[ .-]?\K\(?\d{3}\)?[ .-]?\d{3}[ .-]?|\(\d{3}\) ?\d{3}[ .-]|\d{3}([.-])\d{3}\1)\d{4}"
 )
 _INTERNATIONAL_PHONE = r"\+(?:\d{1,3}[ .-]|\d\d)\K\(?\d(?:(?:[ .-]|\) ?| \()?\d){6,12}"
+_DATE = f"{_YEAR}(?:-[0-9][0-9]){{2}}|(?:[0-9][0-9][./]){{2}}{_YEAR}"
+_BIRTH_DATE = rf"\b{_BIRTH_WORDS}:? +\K(?:{_DATE})\b"
+_STREET = (
+    rf"(?<![\w.,])(?:{_HOUSE} {_STREET_NAME} (?:{STREET_WORDS['en']})"
+    rf"|(?:{STREET_WORDS['es']}) {_STREET_NAME},? {_HOUSE}"
+    rf"|{_HOUSE},? (?:{STREET_WORDS['fr']}) {_STREET_NAME}"
+    rf"|{_CAPITALISED}(?:{STREET_WORDS['de']}) {_HOUSE})\b(?![.,][0-9])"
+)
 
 
 def _alone(number: str) -> str:
@@ -92,6 +131,7 @@ _RULES = [
         ("secret", _CLOUD_KEY, str),
         ("secret", _PREFIXED_KEY, str),
         ("secret", _ASSIGNED_SECRET, str),
+        ("birth_date", _BIRTH_DATE, _date),
         ("iban", _alone(_IBAN), _checked(lambda account: iban_remainder(account) == 1)),
         ("card", _alone(_CARD), _checked(_is_card)),
         ("ssn", _alone(_SSN), _compact),
@@ -99,6 +139,7 @@ _RULES = [
         ("ip", _IPV6, _address),
         ("phone", _alone(_AMERICAN_PHONE), _compact),
         ("phone", _alone(_INTERNATIONAL_PHONE), _compact),
+        ("street", _STREET, str.lower),
     )
 ]
 
@@ -122,7 +163,8 @@ _PERSON = regex.compile(
 CUE = (
     rf"""@|AKIA|ASIA|{_KEY_PREFIXES}|{_SECRET_WORDS}["']? *[=:]|[A-Z]{{2}}[0-9]{{2}}"""
     r"|[0-9](?:[ .()-]{0,2}[0-9]){6}|[0-9]\.[0-9]{1,3}\.[0-9]|[0-9A-Fa-f]{4}:[0-9A-Fa-f:]"
-    rf"|(?:{_ANY_TITLE}|{_ANY_GIVEN}) "
+    rf"|(?:{_ANY_TITLE}|{_ANY_GIVEN}) |[0-9]/[0-9]{{2}}/[0-9]"
+    + "| (?:{en})|(?:{es}) |[0-9],? (?:{fr}) |(?:{de}) [0-9]".format_map(STREET_WORDS)
 )
 
 

@@ -89,8 +89,9 @@ def _rewrite(content: bytes, mentions: list[dict], chosen: list[dict]) -> tuple[
 def replace_entities(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """`docs` with surrogates in `text`, and their character `spans` in the new text.
 
-    Found are e-mail and IP addresses, phone, card, bank account and social security numbers, keys
-    and passwords, and names that follow a title or a known given name.
+    Found are e-mail, IP and street addresses, phone, card, bank account and social security
+    numbers, keys and passwords, dates that are said to be of birth, and names that follow a title
+    or a known given name.
 
     Keep `key` secret: with it, a guess at an original can be tested. Without one, a key is derived
     from all entities of the corpus, so a rerun gives the same text but another corpus doesn't.

@@ -8,11 +8,18 @@ import hmac
 import re
 import string
 import unicodedata
+from datetime import date, timedelta
 from functools import cache
 from ipaddress import ip_address
 from itertools import count
 
-from sirenlog.llm.entities import iban_remainder, luhn_remainder
+from sirenlog.llm.entities import (
+    STREET_PARTICLES,
+    STREET_WORDS,
+    date_layout,
+    iban_remainder,
+    luhn_remainder,
+)
 from sirenlog.llm.names import FAMILY, FEMALE, GIVEN, MALE, SCRIPTS
 
 _NAME_KINDS = (FEMALE, MALE, GIVEN, FAMILY)
@@ -21,6 +28,12 @@ _GROUPED_KINDS = ("card", "iban", "phone", "ssn")
 _NETWORK_DIGITS = 4
 # After each run of this many attempts, candidates are given more room.
 _PATIENCE = 21
+# A date moves by up to a year at first, and never so far that its year loses a digit.
+_FIRST_SHIFT_DAYS, _WIDEST_SHIFT_DAYS = 365, 300_000
+# What stays of a street address, since it identifies nobody.
+_STREET_FRAME = re.compile(
+    rf"((?:{'|'.join(STREET_WORDS.values())})\b|\b(?:{STREET_PARTICLES}) )", re.IGNORECASE
+)
 
 
 class _Dice:
@@ -82,6 +95,17 @@ def _address(value: str, room: int, dice: _Dice) -> str:
     return ".".join(str(dice.pick(octets)) for octets in choices)
 
 
+def _street(value: str, room: int, dice: _Dice) -> str:
+    parts = _STREET_FRAME.split(re.sub("[0-9]+", lambda house: house[0] + "0" * room, value))
+    parts[::2] = (_scrambled(part, dice) for part in parts[::2])
+    return re.sub(r"\b0", dice.pick("123456789"), "".join(parts))
+
+
+def _birth_date(value: str, room: int, dice: _Dice) -> str:
+    reach = min(_FIRST_SHIFT_DAYS * 4**room, _WIDEST_SHIFT_DAYS)
+    return str(date.fromisoformat(value) + timedelta(dice.pick(range(-reach, reach + 1))))
+
+
 def _secret(value: str, dice: _Dice) -> str:
     # Decimal, hexadecimal and base 32 secrets stay within their alphabets.
     for alphabet in ("[0-9]", "[0-9a-f]", "[0-9A-F]", "[A-Z2-7]"):
@@ -99,6 +123,10 @@ def candidate(key: bytes, kind: str, value: str, attempt: int) -> str:
         return _name(kind, value, attempt, dice)
     if kind == "ip":
         return _address(value, room, dice)
+    if kind == "street":
+        return _street(value, room, dice)
+    if kind == "birth_date":
+        return _birth_date(value, room, dice)
     if kind == "secret":
         return _secret(widened, dice)
     if kind == "email":
@@ -114,7 +142,12 @@ def candidate(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 
 def spelt_like(original: str, kind: str, surrogate: str) -> str:
-    """A surrogate with the grouping or the capitals that one mention of its entity has."""
+    """A surrogate with the layout or the capitals that one mention of its entity has."""
+    if kind == "birth_date":
+        return date.fromisoformat(surrogate).strftime(date_layout(original))
+    if kind == "street":
+        words = zip(original.split(), surrogate.split())
+        return " ".join(new.capitalize() if old.istitle() else new for old, new in words)
     if kind in _GROUPED_KINDS:
         signs = iter(surrogate)
         return "".join([*(next(signs, "") if c.isalnum() else c for c in original), *signs])
