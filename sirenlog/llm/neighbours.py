@@ -24,8 +24,8 @@ from sirenlog.llm.vectors import matrix, usable
 from sirenlog.parameters import require_positive
 
 _ORDERED_AT_ONCE = 1024
-# Reranking starts with this many candidates per wanted neighbour, or this share of the shard.
-_FIRST_DEPTH, _FIRST_SHARE = 16, 1 / 32
+# Reranking starts with at least this many candidates per wanted neighbour.
+_FIRST_DEPTH = 16
 
 
 @dataclass(frozen=True)
@@ -119,10 +119,12 @@ def footrule(order: np.ndarray, files: dict[int, tuple], size: int) -> np.ndarra
     return length * (length + 1) - 2 * np.bincount(slots, length - later, size)
 
 
-def _rerank(query: np.ndarray, vectors: np.ndarray, ranked: np.ndarray, k: int) -> tuple:
+def _rerank(
+    query: np.ndarray, vectors: np.ndarray, ranked: np.ndarray, k: int, least_share: float
+) -> tuple:
     """The `k` nearest slots and their distances. The depth doubles until it brings none nearer."""
     slots, distances = np.empty(0, int), np.empty(0)
-    done, depth = 0, max(_FIRST_DEPTH * k, int(_FIRST_SHARE * len(ranked)))
+    done, depth = 0, max(_FIRST_DEPTH * k, int(least_share * len(ranked)))
     while done < len(ranked):
         kept, further = len(slots), ranked[done:depth]
         slots = np.append(slots, further)
@@ -134,7 +136,7 @@ def _rerank(query: np.ndarray, vectors: np.ndarray, ranked: np.ndarray, k: int)
     return slots, distances
 
 
-def _search_shard(cell: pa.Table, k: int, exclude_own: bool) -> list:
+def _search_shard(cell: pa.Table, k: int, exclude_own: bool, least_share: float) -> list:
     queries, members, postings = (
         cell.filter(pc.is_valid(cell[name])) for name in ("query_id", "vec_id", "pivot")
     )
@@ -152,7 +154,7 @@ def _search_shard(cell: pa.Table, k: int, exclude_own: bool) -> list:
     ):
         ranked = footrule(order, files, len(ids)).argsort(kind="stable")
         others = ranked[ids[ranked] != query_id] if exclude_own else ranked
-        slots, distances = _rerank(query, vectors, others, k)
+        slots, distances = _rerank(query, vectors, others, k, least_share)
         found.append((np.full(len(slots), query_id), ids[slots], distances))
     return [np.concatenate(column) for column in zip(*found)]
 
@@ -163,6 +165,7 @@ def search(
     k: int = 10,
     exclude_own: bool = True,
     block_rows: int = 8192,
+    least_share: float = 1 / 32,
 ) -> DataFrame:
     """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -170,6 +173,8 @@ def search(
     than `k` candidates, all are returned; with `exclude_own`, the query's id is none. Queries are
     read like the indexed rows, and those that take no part have no result. Other columns are
     ignored, and an empty index or no queries give no rows.
+
+    At least `least_share` of each shard is measured exactly, so 1 makes the search exhaustive.
     """
     require_positive(k=k, block_rows=block_rows)
     asked = _distinct(queries)
@@ -181,8 +186,15 @@ def search(
         .withColumn("block", _each_of(blocks))
         .unionByName(asked.withColumnRenamed("vec_id", "query_id"), allowMissingColumns=True)
     )
-    in_shard = partial(_search_shard, k=k, exclude_own=exclude_own)
+    in_shard = partial(_search_shard, k=k, exclude_own=exclude_own, least_share=least_share)
     schema = "query_id long, vec_id long, score double"
     found = per_group(cells, ["shard", "block"], in_shard, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def measure_recall(index: PermutationIndex, queries: DataFrame, k: int = 10) -> float | None:
+    """The share of the true `k` nearest that `search` finds, by brute force; None if none exist."""
+    found = search(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    true = search(index, queries, k, least_share=1).join(found, ["query_id", "vec_id"], "left")
+    return true.agg(F.avg(F.zeroifnull("hit"))).first()[0]

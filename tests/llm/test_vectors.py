@@ -7,7 +7,7 @@ import pytest
 
 from sirenlog.llm import queries
 from sirenlog.llm.embedding_dedup import SortedPasses, near_duplicate_vectors
-from sirenlog.llm.neighbours import build_index, footrule, search
+from sirenlog.llm.neighbours import build_index, footrule, measure_recall, search
 from tests.compare import rows_of, supplied
 from tests.llm import plain
 from tests.llm.corpus import supplied_rows, table
@@ -65,6 +65,16 @@ def test_recall_holds_over_shards_and_blocks_with_copies_and_uneven_lengths(spar
     assert recall(found.collect(), vectors, range(0, 4000, 20)) >= 0.9
 
 
+def test_measured_recall_exposes_an_index_with_too_few_pivots(spark):
+    vectors = np.random.default_rng(0).normal(size=(3000, 32)).astype(np.float32).astype(float)
+    rows = table(spark, VECTOR, enumerate(vectors.tolist()))
+    index, asked = build_index(rows, pivots=2), rows.where("vec_id % 20 = 0")
+    nearest = {row.query_id: row.vec_id for row in search(index, asked, k=1).collect()}
+    true = {n: np.linalg.norm(vectors - vectors[n], axis=1).argsort()[1] for n in nearest}
+    wanted = len(nearest.items() & true.items()) / len(true)
+    assert wanted < 0.9 and measure_recall(index, asked, k=1) == pytest.approx(wanted)
+
+
 def test_odd_vectors_take_no_part_in_a_search_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (1, [1.0, 0.0])]
     rows += [(None, [1.0, 0.0]), (4, [1.0, 0.0, 0.0]), *enumerate(UNUSABLE, 5)]
