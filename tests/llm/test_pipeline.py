@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sirenlog.llm import queries
 from sirenlog.llm.tasks import stored
+from tests.compare import rows_of
 from tests.llm.corpus import prose, table
+from tests.stops import failing_once
 
 DOCUMENT = "doc_id long, text string, lang string"
 
@@ -40,6 +42,15 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_leaves_the_rest_alone(s
     assert private[:-1] == cut[:-1] and "ana@x.test" not in private[-1][1]
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_a_stage_gives_the_same_rows_when_the_tasks_that_read_its_input_fail_once(spark, stage):
+    # The addresses are made up for the test.
+    texts = (f"{prose(n % 9, 200)} {prose('shared', 30)} a{n % 3}@x.test" for n in range(12))
+    docs = table(spark, DOCUMENT, [(n, text, "xx") for n, text in enumerate(texts)])
+    docs = stored(docs.select("doc_id", "text", "lang"))
+    assert rows_of(stage(spark, failing_once(docs), "")) == rows_of(stage(spark, docs, ""))
+
+
 def test_a_run_packs_each_surviving_document(spark, tmp_path):
     rows = [(n, prose(n % 6, 500), "xx") for n in range(9)]
     table(spark, DOCUMENT, rows).write.parquet(f"{tmp_path}/documents.parquet")
