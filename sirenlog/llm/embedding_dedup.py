@@ -9,7 +9,8 @@ region, and each label gets enough passes to miss a pair at the threshold with p
 
 Equal vectors are one point. The sorted order is cut into blocks, and a task holds at most two. No
 pair leaves a task: the first pass that compares it adds it to the two counts, and passes on only
-enough links to connect the groups.
+enough links to connect the groups. Two blocks that one earlier run held whole are not brought
+together again, so a crowd of near copies is not compared anew in every pass.
 """
 
 from dataclasses import dataclass
@@ -64,6 +65,10 @@ class SortedPasses:
         sweeps = F.when(leading > 0, F.ceil(log(self.miss_rate) / F.log1p(-agreeing))).otherwise(1)
         return [leading.alias("leading"), sweeps.cast("int").alias("sweeps")]
 
+    def block(self, place: str) -> Column:
+        """The block in which the column `place` lies."""
+        return F.expr(f"{place} div {self.block_rows}")
+
     def sort_keys(self, batches):
         """For each point and pass, its signs as one number, and the leading ones as its run."""
         weights = 1 << np.arange(_SIGNS)[::-1]
@@ -129,14 +134,38 @@ def _windows(points: DataFrame, method: SortedPasses) -> DataFrame:
     return lookup(placed, runs, run, "inner").groupBy("node").agg(windows.alias("windows"))
 
 
-def _findings(points: DataFrame, method: SortedPasses) -> DataFrame:
-    """Compare each point in every tile, a pair of blocks, that its windows touch."""
+def _settled_tiles(windows: DataFrame, method: SortedPasses) -> DataFrame:
+    """The tiles of crowded runs whose points have all met one another in one earlier pass."""
+    block = method.block
+    spans = (
+        windows.select("windows", F.inline("windows"))
+        .withColumn("before", F.explode(F.slice("windows", 1, "sweep")))
+        .where(F.col("until") - F.col("since") > method.block_rows + 2 * method.window)
+        .groupBy("sweep", block("place").alias("block"), F.col("before.sweep").alias("during"))
+        .agg(
+            F.count("*").alias("points"),
+            F.min(block("since")).alias("reach"),
+            F.max("before.since").alias("since"),
+            F.min("before.place").alias("place"),
+        )
+    )
+    whole = spans.where((F.col("points") == method.block_rows) & (F.col("since") <= F.col("place")))
+    early = whole.select("sweep", "during", F.col("block").alias("early"), F.struct("*").alias("a"))
+    facing = F.explode(F.sequence("reach", "block")).alias("early")
+    late = whole.select("sweep", "during", facing, F.struct("*").alias("b"))
+    return (
+        early.join(late, ["sweep", "during", "early"])
+        .where(F.greatest("a.since", "b.since") <= F.least("a.place", "b.place"))
+        .select("sweep", "early", F.col("b.block").alias("late"))
+        .distinct()
+    )
 
-    def block(place: str) -> Column:
-        return F.expr(f"{place} div {method.block_rows}")
 
+def _tiles(points: DataFrame, method: SortedPasses) -> DataFrame:
+    """Each point in every unsettled tile, a pair of blocks, that its windows touch."""
+    block, windows = method.block, stored(_windows(points, method))
     tiles = (
-        points.join(_windows(points, method), "node")
+        points.join(windows, "node")
         .select("*", F.inline("windows"))
         .withColumn("facing", F.explode(F.sequence(block("since"), block("until"))))
         .select(
@@ -149,7 +178,12 @@ def _findings(points: DataFrame, method: SortedPasses) -> DataFrame:
             F.col("windows.since").alias("sinces"),
         )
     )
-    tile = ["sweep", "group", "early", "late"]
+    settled = stored(_settled_tiles(windows, method))
+    return lookup(tiles, settled, settled.columns, "anti")
+
+
+def _findings(points: DataFrame, method: SortedPasses) -> DataFrame:
+    tiles, tile = _tiles(points, method), ["sweep", "group", "early", "late"]
     return stored(per_group(tiles, tile, method.compare, "node long, reached long, other long"))
 
 

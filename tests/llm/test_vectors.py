@@ -1,11 +1,12 @@
 """Nearest neighbours and near-duplicate vectors, against comparing every pair."""
 
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from sirenlog.llm import queries
+from sirenlog.llm import embedding_dedup, queries
 from sirenlog.llm.embedding_dedup import SortedPasses, near_duplicate_vectors
 from sirenlog.llm.neighbours import build_index, footrule, measure_recall, search
 from tests.compare import rows_of, supplied
@@ -106,6 +107,23 @@ def test_links_equal_comparing_every_pair_with_crowds_chains_and_borderline_pair
     assert rows_of(near_duplicate_vectors(rows, method=method)) == Counter(wanted)
 
 
+def test_a_tight_crowd_is_counted_exactly_without_meeting_again_in_every_pass(spark):
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(1500, 24))
+    vectors[:1000] = vectors[0] + draw.normal(size=(1000, 24)) * 0.03
+    vectors[1000:1100] = vectors[0] + draw.normal(size=(100, 24)) * 0.35
+    vectors = vectors.astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (units @ units.T >= 0.93).sum(axis=1) - 1
+
+    rows = table(spark, VECTOR, enumerate(vectors.tolist()))
+    with patch.object(embedding_dedup, "per_group", wraps=embedding_dedup.per_group) as compared:
+        found = near_duplicate_vectors(rows, None, SortedPasses(window=16, block_rows=50))
+    assert [row.n_links for row in sorted(found.collect())] == wanted.tolist()
+    shuffled = dict(compared.call_args.args[0].groupBy("sweep").count().collect())
+    assert sum(shuffled.values()) < len(shuffled) * shuffled[0] / 2
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     alone = [(n, vector, 1) for n, vector in enumerate(UNUSABLE * 2, 10)]
     alone += [(4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0, 0.0], 2), (7, [1.0] * 3, 1)]
