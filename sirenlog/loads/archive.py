@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlog.operators.lineage import checkpointed
+from sirenlog.operators.lineage import written
 from sirenlog.plans.facts import current_posts
 from sirenlog.schemas import INT, POST, record
 from sirenlog.sources.partitioning import by_post_id
@@ -13,6 +13,9 @@ from sirenlog.sources.stages import Stage
 # Each row also says in which version of the archive it first came and was last replaced.
 ARCHIVED = record(POST, inserted_in=INT, written_in=INT)
 
+# These settle which of a post's two rows stays, so texts need not be read to compare them.
+_RECENCY = ("ingest_ts", "inserted_in", "written_in")
+
 
 class Archive:
     """The archive at `path`, in ranges of ids, so that a batch of recent posts rewrites few."""
@@ -26,11 +29,11 @@ class Archive:
         Rows without an id can't be archived; they are stored at `without_id` if that is given.
         """
         if without_id is not None:
-            posts = checkpointed(posts)
+            posts = written(posts)
             Stage(self.table.spark, without_id).write(posts.where(F.col("tweet_id").isNull()))
         version = F.lit(self.table.version + 1)
         batch = current_posts(posts).withColumns({"inserted_in": version, "written_in": version})
-        self.table.merge(batch, ["tweet_id"], _later_fetch)
+        self.table.merge(batch, ["tweet_id"], _later_fetch, by=_RECENCY)
 
     def read(self) -> DataFrame:
         """All posts, with the `action` that the last upsert took: inserted, updated or kept."""

@@ -1,7 +1,9 @@
 """Tables that are merged into: changes appear whole, and touch no more than they have to."""
 
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -10,7 +12,9 @@ from sirenlog.folders import Folder
 from sirenlog.functions.times import DAY
 from sirenlog.loads.archive import Archive
 from sirenlog.loads.daily_table import DailyTable
+from sirenlog.operators.dedupe import keep_greatest
 from sirenlog.schemas import CURATED, POST
+from sirenlog.session import default_settings
 from sirenlog.sources import snapshots
 from sirenlog.sources.partitioning import by_date
 from tests.compare import column, rows_of
@@ -22,6 +26,17 @@ def open_table(spark, path, grain="day"):
     return snapshots.SnapshotTable(spark, str(path), CURATED, by_date("fecha", grain))
 
 
+def shuffle_files(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in blocks.localDirsString():
+        for path in Path(folder).rglob("shuffle_*.data"):
+            # Spark frees the files of earlier jobs at any time.
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 def test_a_folder_lists_odd_names_and_nothing_if_it_is_empty_or_absent(spark, tmp_path):
     names = ["a, b", "run_ts=x%2Fy", "z*"]
     for name in names:
@@ -90,6 +105,39 @@ def test_a_merge_writes_only_where_a_row_wins_and_a_replay_writes_nothing(spark,
     assert column(archive.read(), "action") == ["inserted", "kept", "kept", "updated"]
 
 
+def test_a_batch_too_large_to_broadcast_moves_the_archived_texts_only_once(spark, tmp_path):
+    # The texts are noise made up for the test, so that they don't compress.
+    noise = Random(0)
+    stored = [post(str(n), noise.randbytes(2000).hex()) for n in range(300)]
+    archive = Archive(spark, str(tmp_path))
+    archive.upsert(frame(spark, POST, stored))
+
+    earlier = shuffle_files(spark)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        archive.upsert(frame(spark, POST, [post("0", "editado", at=5), post("300", "nuevo")]))
+    shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+
+    assert shuffled < 1.5 * sum(len(row["text"]) for row in stored)
+    kept = [(row["tweet_id"], row["text"], "kept") for row in stored[1:]]
+    assert sorted(archive.read().select("tweet_id", "text", "action").collect()) == sorted(
+        [("0", "editado", "updated"), ("300", "nuevo", "inserted"), *kept]
+    )
+
+
+@pytest.mark.parametrize("by", [None, ["tipo_incidente"]])
+def test_a_merge_matches_null_keys_and_leaves_the_rows_of_other_keys(spark, tmp_path, by):
+    def rows(*cells):
+        made = (incident(text, tipo_incidente=kind, unidades=units) for text, kind, units in cells)
+        return frame(spark, CURATED, made)
+
+    table = open_table(spark, tmp_path)
+    table.write(rows((None, "a", "B-1"), ("", "b", "B-2"), *[("doble", "a", "B-3")] * 2))
+    batch = rows((None, "b", None), ("", "a", "B-4"), ("nuevo", None, "B-5"))
+    table.merge(batch, ["texto"], lambda both: keep_greatest(both, ["texto"]), by=by)
+    merged = (None, "b", None), ("", "b", "B-2"), ("nuevo", None, "B-5")
+    assert rows_of(table.read()) == rows_of(rows(*merged, *[("doble", "a", "B-3")] * 2))
+
+
 def test_ids_that_are_not_numbers_do_not_share_one_partition(spark, tmp_path):
     odd = frame(spark, POST, [post(f"x{n}") for n in range(40)])
     assert len(Archive(spark, str(tmp_path)).table.partitions_of(odd)) > 10
