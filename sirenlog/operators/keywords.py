@@ -3,39 +3,75 @@
 The table has the columns rule_id, priority, keyword and label; lower priorities go first, then
 lower ids. Keywords are literal and match in any case, also inside words. An empty one matches
 nothing. A match is a struct of the rule's `priority`, `rule_id` and `label`.
+
+A table of at most `short_table` rules is sent to the texts, which then need no shuffle. A longer
+one is joined with them. The result is the same either way.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+import logging
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sirenlog.operators.joins import lookup
 from sirenlog.operators.lineage import checkpointed
 from sirenlog.schemas import INT, LONG, TEXT, record
 
+log = logging.getLogger(__name__)
+
+# The join looks up several hundred pieces of each text, so trying this many keywords is no dearer.
+SHORT_TABLE = 500
+
 # A keyword is looked up by its start: the longest of these widths that it fills.
 _ANCHOR_WIDTHS = (16, 8, 4, 2, 1)
 
 _MATCH = record(priority=INT, rule_id=LONG, label=TEXT)
+_RULE_LIST = ArrayType(record(match=_MATCH, keyword=TEXT))
 
 
-def with_first_rule(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
+def with_first_rule(
+    rows: DataFrame, text: str, rules: DataFrame, short_table: int = SHORT_TABLE
+) -> DataFrame:
     """Add `rule`: the first rule whose keyword is in the column `text`, or null."""
-    return _with_matches(rows, text, rules, F.min("match").alias("rule"))
+    matched = _with_matches(rows, text, rules, F.array(F.min("match")), short_table)
+    return matched.withColumn("rule", F.get("_matches", 0)).drop("_matches")
 
 
-def with_all_rules(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
+def with_all_rules(
+    rows: DataFrame, text: str, rules: DataFrame, short_table: int = SHORT_TABLE
+) -> DataFrame:
     """Add `rules`: all rules whose keyword is in the column `text`, in order."""
-    matched = _with_matches(rows, text, rules, F.collect_list("match").alias("rules"))
-    return matched.withColumn("rules", F.sort_array(F.coalesce("rules", F.array())))
+    matched = _with_matches(rows, text, rules, F.sort_array(F.collect_list("match")), short_table)
+    return matched.withColumn("rules", F.coalesce("_matches", F.array())).drop("_matches")
 
 
-def _with_matches(rows: DataFrame, text: str, rules: DataFrame, gathered: Column) -> DataFrame:
-    usable = rules.where(F.col("keyword") != "").withColumn("keyword", F.upper("keyword"))
+def _with_matches(
+    rows: DataFrame, text: str, rules: DataFrame, gathered: Column, short_table: int
+) -> DataFrame:
+    """Add the list `_matches`, in order. A join keeps only those that are `gathered`."""
+    usable = rules.where(F.col("keyword") != "").select(
+        F.struct(*_MATCH.names).cast(_MATCH).alias("match"), F.upper("keyword").alias("keyword")
+    )
     upper = rows.withColumn("_upper", F.upper(text))
-    found = _joined(upper, usable).groupBy("_upper").agg(gathered)
+    listed = usable.take(short_table + 1)
+    if len(listed) <= short_table:
+        return upper.withColumn("_matches", _matches_among(listed)).drop("_upper")
+    log.info("joining the keyword table, as it has more than %d rules", short_table)
+    found = _joined(upper, usable).groupBy("_upper").agg(gathered.alias("_matches"))
     return lookup(upper, found, ["_upper"]).drop("_upper")
 
 
+def _matches_among(listed: list[Row]) -> Column:
+    """Test each of the `listed` rules on a row's own text."""
+    as_json = json.dumps([rule.asDict(recursive=True) for rule in listed])
+    in_order, upper = F.sort_array(F.from_json(F.lit(as_json), _RULE_LIST)), F.col("_upper")
+    held = F.filter(in_order, lambda rule: upper.contains(rule["keyword"]))
+    # If only the filter read the text, Spark would clean it there, once for every rule.
+    return F.when(upper.isNotNull(), held["match"])
+
+
 def _joined(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each distinct text with the rules whose start it holds, then test the whole keyword."""
     width = F.coalesce(*(F.when(F.length("keyword") >= n, n) for n in _ANCHOR_WIDTHS))
@@ -50,5 +86,5 @@ def _joined(rows: DataFrame, rules: DataFrame) -> DataFrame:
         held.join(anchored, "anchor")
         .join(texts, "text_id")
         .where(F.col("_upper").contains(F.col("keyword")))
-        .select("_upper", F.struct(*_MATCH.names).cast(_MATCH).alias("match"))
+        .select("_upper", "match")
     )

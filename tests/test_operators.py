@@ -11,7 +11,7 @@ from sirenlog.errors import InvalidParameter
 from sirenlog.operators.dedupe import keep_greatest, keep_least
 from sirenlog.operators.graphs import connected_components, hops_from_leader
 from sirenlog.operators.joins import lookup
-from sirenlog.operators.keywords import with_all_rules, with_first_rule
+from sirenlog.operators.keywords import SHORT_TABLE, with_all_rules, with_first_rule
 from sirenlog.operators.numbering import SHORT_LIST, number_as_found, number_in_order, top
 from sirenlog.operators.running import max_before, min_after, sum_before, with_running
 from sirenlog.operators.sessions import slot_spans, with_session_start
@@ -166,6 +166,28 @@ def test_keywords_match_literally_and_in_order(spark):
         assert (first, every) == (min(wanted, default=None), wanted)
 
 
+@pytest.mark.parametrize("fillers", [0, SHORT_TABLE])
+def test_short_and_long_rule_tables_treat_nulls_and_repeats_alike(spark, fillers):
+    odd = [(4, 2, "gas", "a"), (4, 2, "gas", "a"), (3, None, "de gas", None), (2, 2, "GAS", "b")]
+    odd += [(1, 0, None, "c"), (5, 0, "", "d"), (2**62 + 1, 1, 'ß"\\\x00🔥', 'ñ"\n')]
+    unmatched = [(10 + n, 0, f"palabra ausente {n}", "e") for n in range(fillers)]
+    table = spark.createDataFrame(unmatched + odd, KEYWORD_RULE)
+    wanted = {
+        None: [],
+        "": [],
+        "humo": [],
+        "fuga de gas": [(None, 3, None), (2, 2, "b"), (2, 4, "a"), (2, 4, "a")],
+        'ss"\\\x00🔥': [(1, 2**62 + 1, 'ñ"\n')],
+    }
+    rows = spark.createDataFrame(zip([*wanted] * 2), "text string")
+
+    found = with_all_rules(with_first_rule(rows, "text", table), "text", table).collect()
+    assert sorted((row.text for row in found), key=str) == sorted([*wanted] * 2, key=str)
+    for text, first, every in found:
+        assert (first, every) == (next(iter(wanted[text]), None), wanted[text])
+    assert with_first_rule(rows.limit(0), "text", table).isEmpty()
+
+
 def test_without_usable_rules_nothing_matches(spark):
     table = spark.createDataFrame([(1, 1, "", "tipo")], KEYWORD_RULE)
     assert with_all_rules(spark.sql("select 'gas' text"), "text", table).collect() == [("gas", [])]

@@ -19,6 +19,7 @@ from sirenlog.operators.numbering import number_in_order
 from sirenlog.operators.parallelism import spread
 from sirenlog.plans import queries as plans
 from sirenlog.plans.curate import curate
+from sirenlog.plans.features import types_by_rule_table
 from sirenlog.plans.ingest import ingest
 from sirenlog.plans.normalise import normalise
 from sirenlog.quality import queries as quality
@@ -116,6 +117,13 @@ def test_texts_are_cleaned_once_in_the_jvm_and_never_gathered(spark, odd_dir, qu
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_a_short_rule_table_is_applied_in_one_scan_without_a_shuffle(spark, odd_dir, posts):
+    plan = plan_of(types_by_rule_table(posts, read_table(spark, odd_dir, "class_rules")))
+    assert "Exchange" not in plan and plan.count("Scan") == 1
+    [matching] = [step for step in plan.splitlines() if "lambdafunction" in step]
+    assert matching.count("lambdafunction") == 1 and "upper(" not in matching
+
+
 def test_closings_work_on_stored_readings_and_gather_nothing(spark, odd_dir):
     plan = plan_of(analytics.closing_outcomes_by_type(spark, odd_dir))
     assert not re.search(r"https\?|Python|SinglePartition|Cartesian|NestedLoop", plan)
