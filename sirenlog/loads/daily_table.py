@@ -35,7 +35,7 @@ class DailyTable:
         stored = self.table.read(self.table.partitions_of(batch))
         added = checkpointed(lookup(batch, stored, ["fecha", "username", "texto"], "anti"))
         if days := self.table.partitions_of(added):
-            kept = stored.where(self.table.partitioning.value.isin(days))
+            kept = stored.where(self.table.partitioning.value.isin(*days))
             self.table.write(kept.unionByName(added), replacing=days)
         return added
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sirenlog.errors import StorageConflict
 from sirenlog.folders import Folder
@@ -13,6 +14,7 @@ from sirenlog.functions.times import DAY
 from sirenlog.loads.archive import Archive
 from sirenlog.loads.daily_table import DailyTable
 from sirenlog.operators.dedupe import keep_greatest
+from sirenlog.operators.ranges import in_even_ranges
 from sirenlog.schemas import CURATED, POST
 from sirenlog.session import default_settings
 from sirenlog.sources import snapshots
@@ -124,6 +126,42 @@ def test_a_batch_too_large_to_broadcast_moves_the_archived_texts_only_once(spark
     )
 
 
+def test_a_merge_reads_the_archived_texts_only_once(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, str(tmp_path))
+    archive.upsert(frame(spark, POST, [post(str(n)) for n in range(50)]))
+    texts_read, read = spark.sparkContext.accumulator(0), archive.table._read
+
+    @F.udf("string")
+    def counted(text):
+        texts_read.add(1)
+        return text
+
+    monkeypatch.setattr(
+        archive.table, "_read", lambda folders: read(folders).withColumn("text", counted("text"))
+    )
+    archive.upsert(frame(spark, POST, [post("0", None, at=5), post(None), *[post("50", "")] * 2]))
+    assert texts_read.value == 50
+    changed = archive.read().where("action != 'kept'").select("tweet_id", "text", "action")
+    assert rows_of(changed) == {("0", None, "updated"): 1, ("50", "", "inserted"): 1}
+
+
+def test_even_ranges_split_a_large_group_and_keep_a_small_one_together(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id < 100, 'small', 'large') as part")
+    dealt = in_even_ranges(rows, "part", {"large": 39 * 10**6, "small": 10**6}, ["id"])
+    placed = dealt.withColumn("task", F.spark_partition_id())
+    counts = column(placed.groupBy("task").count(), "count")
+    assert len(counts) == 4 and max(counts) < 1100
+    assert len({row.task for row in placed.collect() if row.part == "small"}) == 1
+
+
+def test_even_ranges_keep_null_keys_repeats_and_groups_without_a_size(spark):
+    cells = [("a", None), ("a", "1"), ("empty", "2"), ("unknown", "3"), (None, None)] * 2
+    rows = spark.createDataFrame(cells, "part string, id string")
+    dealt = in_even_ranges(rows, "part", {"a": 10**8, "empty": 0}, ["id"])
+    assert rows_of(dealt.drop("_range")) == rows_of(rows)
+    assert set(rows_of(dealt).values()) == {2}
+
+
 @pytest.mark.parametrize("by", [None, ["tipo_incidente"]])
 def test_a_merge_matches_null_keys_and_leaves_the_rows_of_other_keys(spark, tmp_path, by):
     def rows(*cells):
